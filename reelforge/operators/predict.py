@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.sources.sinks import work_root
+
 
 @dataclass
 class BiasModel:
@@ -45,6 +47,7 @@ def fit_bias_model(
     settle.  The bias tables are checkpointed so that later rounds and the
     prediction do not recompute the whole lineage.
     """
+    work_root(train.sparkSession)
     mean = float(train.agg(F.avg("rating")).collect()[0][0])
     user_bias = train.select("userId").limit(0).withColumn("b_user", F.lit(0.0))
     film_bias = None

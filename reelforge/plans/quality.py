@@ -37,7 +37,7 @@ def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -
 
 def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = W.parsed_records(spark, tables_dir)
-    f = W.FIELDS
+    f = W.fields_col()
     box = J.value_of(f, BOX_OFFICE_KEY)
     budget = J.value_of(f, BUDGET_KEY)
     release = W.release_date_value(f)

@@ -20,7 +20,10 @@ from reelforge.plans import wiki_fields as W
 from reelforge.sources import sinks
 from reelforge.sources.tables import wiki_records
 
-FIELDS = F.col(records.FIELDS)
+
+def fields_col() -> Column:
+    """The parsed ``fields`` map column."""
+    return F.col(records.FIELDS)
 
 
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def running_time_value(fields: Column) -> Column:
 
 def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records that describe films (with ``fields``)."""
-    return parsed_records(spark, tables_dir).filter(is_film(FIELDS))
+    return parsed_records(spark, tables_dir).filter(is_film(fields_col()))
 
 
 def filter_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,16 +79,16 @@ def filter_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_wiki_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that do not describe films, with every reason each fails."""
     parsed = parsed_records(spark, tables_dir)
-    return parsed.filter(~is_film(FIELDS)).select("ordinal", "record", film_failure_reasons(FIELDS).alias("reasons"))
+    return parsed.filter(~is_film(fields_col())).select("ordinal", "record", film_failure_reasons(fields_col()).alias("reasons"))
 
 
 def split_wiki_records(spark: SparkSession, tables_dir: str, kept: sinks.Target, quarantine: sinks.Target) -> list[sinks.WriteResult]:
     """Write film records and quarantined records to separate tables."""
     parsed = parsed_records(spark, tables_dir)
     return [
-        sinks.replace_table(parsed.filter(is_film(FIELDS)).select("ordinal", "record"), kept, "wiki_films"),
+        sinks.replace_table(parsed.filter(is_film(fields_col())).select("ordinal", "record"), kept, "wiki_films"),
         sinks.replace_table(
-            parsed.filter(~is_film(FIELDS)).select("ordinal", "record", film_failure_reasons(FIELDS).alias("reasons")),
+            parsed.filter(~is_film(fields_col())).select("ordinal", "record", film_failure_reasons(fields_col()).alias("reasons")),
             quarantine,
             "wiki_quarantine",
         ),
@@ -102,12 +105,12 @@ def quarantine_wiki_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film-database id of every record, from its link."""
-    return parsed_records(spark, tables_dir).select("ordinal", imdb_id_of(FIELDS).alias("imdb_id"))
+    return parsed_records(spark, tables_dir).select("ordinal", imdb_id_of(fields_col()).alias("imdb_id"))
 
 
 def deduplicated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film records, one per imdb_id (the lowest ordinal); null ids form one group."""
-    films = film_records(spark, tables_dir).withColumn("imdb_id", imdb_id_of(FIELDS))
+    films = film_records(spark, tables_dir).withColumn("imdb_id", imdb_id_of(fields_col()))
     return tables.dedup_keep_first(films, ["imdb_id"], "ordinal")
 
 
@@ -121,7 +124,7 @@ def dedup_wiki_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_alt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and alternative-title key present in it, value as JSON text."""
     parsed = parsed_records(spark, tables_dir)
-    _, folded = records.fold_keys(FIELDS, W.ALT_TITLE_KEYS)
+    _, folded = records.fold_keys(fields_col(), W.ALT_TITLE_KEYS)
     return parsed.select("ordinal", F.explode(folded).alias("alt_key", "value")).select(
         "ordinal", "alt_key", J.value_json(F.col("value")).alias("alt_value")
     )
@@ -132,7 +135,7 @@ def merge_wiki_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_records(spark, tables_dir)
     return parsed.select(
         "ordinal",
-        *[J.field_text(merged_value(FIELDS, t)).alias(name) for t, name in W.MERGED_NAMES.items()],
+        *[J.field_text(merged_value(fields_col(), t)).alias(name) for t, name in W.MERGED_NAMES.items()],
     )
 
 
@@ -149,7 +152,7 @@ def cleaned_fields(fields: Column) -> Column:
 
 def drop_sparse_wiki_columns(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     """Which cleaned fields survive the rule that a field null in 90% or more of the films is dropped."""
-    films = deduplicated_films(spark, tables_dir).select("imdb_id", cleaned_fields(FIELDS).alias("f"))
+    films = deduplicated_films(spark, tables_dir).select("imdb_id", cleaned_fields(fields_col()).alias("f"))
     n = F.count(F.lit(1))
     per_key = films.select(F.explode("f").alias("key", "value")).groupBy("key").agg(
         F.count_if(~J.is_json_null(F.col("value"))).alias("non_null")
@@ -183,7 +186,7 @@ def _raw_field_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and raw money/date/duration key present (exact keys, no synonyms)."""
     parsed = parsed_records(spark, tables_dir)
     entries = F.array(
-        *[F.when(J.has_key(FIELDS, k), F.struct(F.lit(k).alias("field"), J.value_of(FIELDS, k).alias("value"))) for k in W.RAW_VALUE_KEYS]
+        *[F.when(J.has_key(fields_col(), k), F.struct(F.lit(k).alias("field"), J.value_of(fields_col(), k).alias("value"))) for k in W.RAW_VALUE_KEYS]
     )
     return parsed.select("ordinal", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select(
         "ordinal", "e.field", "e.value"
@@ -208,10 +211,10 @@ def _field_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per record: the four parse inputs as joined text, plus whether each value is present."""
     parsed = parsed_records(spark, tables_dir)
     values = {
-        "box_office": J.value_of(FIELDS, W.BOX_OFFICE_KEY),
-        "budget": J.value_of(FIELDS, W.BUDGET_KEY),
-        "release_date": release_date_value(FIELDS),
-        "running_time": running_time_value(FIELDS),
+        "box_office": J.value_of(fields_col(), W.BOX_OFFICE_KEY),
+        "budget": J.value_of(fields_col(), W.BUDGET_KEY),
+        "release_date": release_date_value(fields_col()),
+        "running_time": running_time_value(fields_col()),
     }
     cols = []
     for name, v in values.items():
@@ -307,7 +310,7 @@ CLEAN_COLUMNS = (
 
 def clean_films(films: DataFrame) -> DataFrame:
     """Typed columns of deduplicated film records (input has ``ordinal``, ``imdb_id``, ``fields``)."""
-    f = FIELDS
+    f = fields_col()
     text = {out: J.field_text(J.value_of(f, key)) for key, out in W.PLAIN_KEYS.items()}
     merged = {name: J.field_text(merged_value(f, t)) for t, name in W.MERGED_NAMES.items()}
     box = J.joined_text(J.value_of(f, W.BOX_OFFICE_KEY))
@@ -349,7 +352,7 @@ def wiki_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of language values among deduplicated films; a list is one whole value."""
     films = deduplicated_films(spark, tables_dir)
-    lang = J.field_text(J.value_of(FIELDS, "Language"))
+    lang = J.field_text(J.value_of(fields_col(), "Language"))
     return profile.value_counts(films, lang, "language", "records")
 
 

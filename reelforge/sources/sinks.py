@@ -70,17 +70,26 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, staging and stream state.
 
-    The checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) is the shared, durable location every
-    executor can reach; each call gets its own sub-folder.
+    This is the cluster's checkpoint directory (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).  Where none is set, a folder under the
+    session's warehouse directory (the shared table location) is registered as
+    the checkpoint directory and used.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("no shared work folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir")
-    return f"{base.rstrip('/')}/reelforge/{name}-{uuid.uuid4().hex}"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_reelforge_work")
+        base = sc.getCheckpointDir()
+    return base.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh sub-folder of the shared work folder, one per call."""
+    return f"{work_root(spark)}/reelforge/{name}-{uuid.uuid4().hex}"
 
 
 def read_target(spark: SparkSession, target: Target) -> DataFrame:
@@ -132,7 +141,7 @@ def write_counted(df: DataFrame, target: Target, mode: str, table_name: str, bat
     _write(observed, target, mode, batch_rows)
     elapsed = time.monotonic() - started
     rows = int(obs.get.get("rows", 0))
-    return WriteResult(table_name, mode, rows, elapsed, datetime.now(timezone.utc).replace(tzinfo=None))
+    return WriteResult(table_name, mode, rows, elapsed, datetime.now(timezone.utc))
 
 
 def replace_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:
@@ -201,7 +210,7 @@ def append_in_batches(
             raise LoadError(f"appending batch {b} to {name} failed after {appended} rows were appended", appended) from exc
         appended += result.rows_written
     elapsed = time.monotonic() - started
-    return WriteResult(name, "append", appended, elapsed, datetime.now(timezone.utc).replace(tzinfo=None))
+    return WriteResult(name, "append", appended, elapsed, datetime.now(timezone.utc))
 
 
 def audit_table(spark: SparkSession, results: list[WriteResult]) -> DataFrame:
