@@ -37,20 +37,29 @@ def money_match(text: Column) -> Column:
     return text.rlike(_MONEY_EITHER)
 
 
-def parse_money(text: Column) -> Column:
-    """Dollar amount of the leftmost money match, or null.
+def money_text(text: Column) -> Column:
+    """The leftmost money match (form A preferred at the same start), or null."""
+    return F.regexp_substr(text, F.lit(_MONEY_EITHER))
+
+
+def money_from_match(match: Column) -> Column:
+    """Dollar amount of a money match.
 
     Form A ("$4.1 million", "$1.2 billion") keeps the digits and dots of the
     match and scales by 10^6 when it says "mill", else by 10^9.  Form B
     ("$1,234,567") drops "$", commas and spaces; dots stay, so "$1.234.567"
     does not read as a number and gives null.
     """
-    form_a = _nonempty(F.regexp_extract(text, _MONEY_EITHER, 1))
-    form_b = _nonempty(F.regexp_extract(text, _MONEY_EITHER, 2))
-    a_number = F.regexp_replace(form_a, P.UNICODE + r"[^\d.]", "").try_cast("double")
-    a_scale = F.when(F.lower(form_a).contains("mill"), F.lit(1e6)).otherwise(F.lit(1e9))
-    b_number = F.regexp_replace(form_b, P.UNICODE + r"[$,\s]", "").try_cast("double")
-    return F.when(form_a.isNotNull(), a_number * a_scale).otherwise(b_number)
+    is_a = match.rlike(P.UNICODE_IGNORE_CASE + "^(?:" + P.MONEY_FORM_A + ")$")
+    a_number = F.regexp_replace(match, P.UNICODE + r"[^\d.]", "").try_cast("double")
+    a_scale = F.when(F.lower(match).contains("mill"), F.lit(1e6)).otherwise(F.lit(1e9))
+    b_number = F.regexp_replace(match, P.UNICODE + r"[$,\s]", "").try_cast("double")
+    return F.when(is_a, a_number * a_scale).otherwise(b_number)
+
+
+def parse_money(text: Column) -> Column:
+    """Dollar amount of the leftmost money match in the text, or null."""
+    return money_from_match(money_text(text))
 
 
 def prepare_box_office(text: Column) -> Column:
@@ -68,45 +77,53 @@ def date_match(text: Column) -> Column:
     return text.rlike(_DATE_ANY)
 
 
-def parse_date(text: Column, single_digit_days: bool = False) -> Column:
-    """Date of the leftmost of four forms; impossible dates give null.
-
-    "July 14, 1995" and "1995/07/14" give that day, "July 1995" the first of
-    the month, "1995" the first of January.  Form 1 needs a two-digit day from
-    10 to 39, so "July 4, 1995" falls through to the bare year.  With
-    ``single_digit_days`` form 1 also accepts days 1 to 9.
-    """
-    pattern = _DATE_ANY
+def _date_pattern(single_digit_days: bool) -> str:
     if single_digit_days:
-        pattern = pattern.replace(r"\s[123]\d,", r"\s[123]?\d,")
-    form1 = _nonempty(F.regexp_extract(text, pattern, 1))
-    form2 = _nonempty(F.regexp_extract(text, pattern, 2))
-    form3 = _nonempty(F.regexp_extract(text, pattern, 3))
-    form4 = _nonempty(F.regexp_extract(text, pattern, 4))
-    months = F.array(*[F.lit(m) for m in P.MONTH_NAMES])
+        return _DATE_ANY.replace(r"\s[123]\d,", r"\s[123]?\d,")
+    return _DATE_ANY
+
+
+def date_text(text: Column, single_digit_days: bool = False) -> Column:
+    """The leftmost match of the four date forms (the earlier form at the same start), or null."""
+    return F.regexp_substr(text, F.lit(_date_pattern(single_digit_days)))
+
 
-    def month_number(s: Column) -> Column:
-        return F.array_position(months, F.regexp_extract(s, r"^(\w+)", 1)).cast("int")
+def date_from_match(match: Column, single_digit_days: bool = False) -> Column:
+    """Date of a date-form match; impossible dates give null.
 
-    year = (
-        F.when(form1.isNotNull(), F.regexp_extract(form1, r"(\d{4})$", 1))
-        .when(form2.isNotNull(), F.substring(form2, 1, 4))
-        .when(form3.isNotNull(), F.regexp_extract(form3, r"(\d{4})$", 1))
-        .otherwise(form4)
-    ).try_cast("int")
+    The form is recognised from the match's shape: "July 14, 1995" and
+    "1995/07/14" give that day, "July 1995" the first of the month, "1995"
+    the first of January.
+    """
+    day_digits = r"[123]?\d" if single_digit_days else r"[123]\d"
+    is1 = match.rlike(P.UNICODE + "^" + P.DATE_FORM_1.replace(r"[123]\d", day_digits) + "$")
+    is2 = match.rlike(P.UNICODE + "^" + P.DATE_FORM_2 + "$")
+    is3 = match.rlike(P.UNICODE + "^" + P.DATE_FORM_3 + "$")
+    months = F.array(*[F.lit(m) for m in P.MONTH_NAMES])
+    month_of_name = F.array_position(months, F.regexp_extract(match, r"^(\w+)", 1)).cast("int")
+    year = F.when(is2, F.substring(match, 1, 4)).otherwise(F.regexp_extract(match, r"(\d{4})$", 1)).try_cast("int")
     month = (
-        F.when(form1.isNotNull(), month_number(form1))
-        .when(form2.isNotNull(), F.substring(form2, 6, 2).try_cast("int"))
-        .when(form3.isNotNull(), month_number(form3))
-        .when(form4.isNotNull(), F.lit(1))
+        F.when(is2, F.substring(match, 6, 2).try_cast("int"))
+        .when(is1 | is3, month_of_name)
+        .otherwise(F.lit(1))
     )
     day = (
-        F.when(form1.isNotNull(), F.regexp_extract(form1, P.UNICODE + r"\s(\d+),", 1).try_cast("int"))
-        .when(form2.isNotNull(), F.substring(form2, 9, 2).try_cast("int"))
-        .when(form3.isNotNull() | form4.isNotNull(), F.lit(1))
+        F.when(is1, F.regexp_extract(match, P.UNICODE + r"\s(\d+),", 1).try_cast("int"))
+        .when(is2, F.substring(match, 9, 2).try_cast("int"))
+        .otherwise(F.lit(1))
     )
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year >= 1, iso.try_cast("date"))
+    return F.when(match.isNotNull() & (year >= 1), iso.try_cast("date"))
+
+
+def parse_date(text: Column, single_digit_days: bool = False) -> Column:
+    """Date of the leftmost of four forms; impossible dates give null.
+
+    Form 1 needs a two-digit day from 10 to 39, so "July 4, 1995" falls
+    through to the bare year.  With ``single_digit_days`` form 1 also accepts
+    days 1 to 9.
+    """
+    return date_from_match(date_text(text, single_digit_days), single_digit_days)
 
 
 def duration_match(text: Column) -> Column:
@@ -114,18 +131,32 @@ def duration_match(text: Column) -> Column:
     return text.rlike(_DURATION)
 
 
-def parse_duration_minutes(text: Column) -> Column:
-    """Minutes from "1 hour 42 minutes", "1h 42m" or "102 minutes".
+def duration_text(text: Column) -> Column:
+    """The leftmost running-time match, or null."""
+    return F.regexp_substr(text, F.lit(_DURATION))
 
-    Missing groups count as 0; when the minutes-only group is 0 the result is
-    hours * 60 + minutes.  Text with no match gives 0.0; null stays null.
+
+def minutes_from_match(match: Column, text: Column) -> Column:
+    """Minutes of a running-time match; no match gives 0.0 and a null text stays null.
+
+    Re-reading the groups from the match alone gives the same groups as in
+    the full text, because the pattern has no anchors or lookarounds.
     """
     def group(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(text, _DURATION, i).try_cast("double"), F.lit(0.0))
+        return F.coalesce(F.regexp_extract(match, _DURATION, i).try_cast("double"), F.lit(0.0))
 
     hours, minutes, only_minutes = group(1), group(2), group(3)
     minutes_total = F.when(only_minutes == 0, hours * 60 + minutes).otherwise(only_minutes)
-    return F.when(text.isNotNull(), minutes_total)
+    return F.when(text.isNotNull(), F.coalesce(minutes_total, F.lit(0.0)))
+
+
+def parse_duration_minutes(text: Column) -> Column:
+    """Minutes from "1 hour 42 minutes", "1h 42m" or "102 minutes".
+
+    Missing groups count as 0; when the minutes-only group is 0 the result is
+    hours * 60 + minutes.  Text with no match gives 0.0; null stays null.
+    """
+    return minutes_from_match(duration_text(text), text)
 
 
 def extract_first(text: Column, pattern: str) -> Column:

@@ -207,43 +207,74 @@ def wiki_non_string_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PARSED_FIELDS = ("box_office", "budget", "release_date", "running_time")
+
+
+def field_values(fields: Column) -> dict[str, Column]:
+    """The raw values behind the four parsed fields."""
+    return {
+        "box_office": J.value_of(fields, W.BOX_OFFICE_KEY),
+        "budget": J.value_of(fields, W.BUDGET_KEY),
+        "release_date": release_date_value(fields),
+        "running_time": running_time_value(fields),
+    }
+
+
 def _field_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per record: the four parse inputs as joined text, plus whether each value is present."""
+    """Per record: the four parse inputs as joined text, plus whether each value is present.
+
+    Values are staged as columns first so that each later expression reads a
+    column instead of repeating the map lookups.
+    """
     parsed = parsed_records(spark, tables_dir)
-    values = {
-        "box_office": J.value_of(fields_col(), W.BOX_OFFICE_KEY),
-        "budget": J.value_of(fields_col(), W.BUDGET_KEY),
-        "release_date": release_date_value(fields_col()),
-        "running_time": running_time_value(fields_col()),
-    }
+    values = parsed.select("ordinal", *[v.alias(f"{k}_value") for k, v in field_values(fields_col()).items()])
     cols = []
-    for name, v in values.items():
+    for name in PARSED_FIELDS:
+        v = F.col(f"{name}_value")
         cols += [(~J.is_json_null(v)).alias(f"{name}_present"), J.joined_text(v).alias(f"{name}_text")]
-    return parsed.select("ordinal", *cols)
+    return values.select("ordinal", *cols)
+
+
+def _parsed(texts: DataFrame, name: str) -> DataFrame:
+    """Typed value of one parsed field, staged as text -> leftmost match -> value."""
+    text = F.col(f"{name}_text")
+    if name == "box_office":
+        match = N.money_text(N.prepare_box_office(text))
+    elif name == "budget":
+        match = N.money_text(N.prepare_budget(text))
+    elif name == "release_date":
+        match = N.date_text(text)
+    else:
+        match = N.duration_text(text)
+    staged = texts.select("ordinal", text.alias("text"), match.alias("match"))
+    m = F.col("match")
+    if name in ("box_office", "budget"):
+        value = N.money_from_match(m)
+    elif name == "release_date":
+        value = N.date_from_match(m)
+    else:
+        value = N.minutes_from_match(m, F.col("text"))
+    return staged.select("ordinal", value.alias(name))
 
 
 def parse_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box office in dollars for every record with a box-office value."""
-    t = _field_texts(spark, tables_dir).filter("box_office_present")
-    return t.select("ordinal", N.parse_money(N.prepare_box_office(F.col("box_office_text"))).alias("box_office"))
+    return _parsed(_field_texts(spark, tables_dir).filter("box_office_present"), "box_office")
 
 
 def parse_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget in dollars for every record with a budget value (citations removed first)."""
-    t = _field_texts(spark, tables_dir).filter("budget_present")
-    return t.select("ordinal", N.parse_money(N.prepare_budget(F.col("budget_text"))).alias("budget"))
+    return _parsed(_field_texts(spark, tables_dir).filter("budget_present"), "budget")
 
 
 def parse_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release date for every record with a release-date value."""
-    t = _field_texts(spark, tables_dir).filter("release_date_present")
-    return t.select("ordinal", N.parse_date(F.col("release_date_text")).alias("release_date"))
+    return _parsed(_field_texts(spark, tables_dir).filter("release_date_present"), "release_date")
 
 
 def parse_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running time in minutes for every record with a running-time value (unknown text gives 0)."""
-    t = _field_texts(spark, tables_dir).filter("running_time_present")
-    return t.select("ordinal", N.parse_duration_minutes(F.col("running_time_text")).alias("running_time"))
+    return _parsed(_field_texts(spark, tables_dir).filter("running_time_present"), "running_time")
 
 
 def unmatched_money_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,26 +340,46 @@ CLEAN_COLUMNS = (
 
 
 def clean_films(films: DataFrame) -> DataFrame:
-    """Typed columns of deduplicated film records (input has ``ordinal``, ``imdb_id``, ``fields``)."""
+    """Typed columns of deduplicated film records (input has ``ordinal``, ``imdb_id``, ``fields``).
+
+    Built in stages (raw values, texts, leftmost pattern matches, typed
+    values) so that each stage reads the previous one's columns and no
+    expression is repeated.
+    """
     f = fields_col()
-    text = {out: J.field_text(J.value_of(f, key)) for key, out in W.PLAIN_KEYS.items()}
-    merged = {name: J.field_text(merged_value(f, t)) for t, name in W.MERGED_NAMES.items()}
-    box = J.joined_text(J.value_of(f, W.BOX_OFFICE_KEY))
-    budget = J.joined_text(J.value_of(f, W.BUDGET_KEY))
-    release = J.joined_text(release_date_value(f))
-    running = J.joined_text(running_time_value(f))
-    cols = {
-        "ordinal": F.col("ordinal"),
-        "imdb_id": F.col("imdb_id"),
-        **text,
-        **{k: v for k, v in merged.items() if k not in ("running_time_text", "release_date_text")},
-        "alt_titles": records.folded_object_text(f, W.ALT_TITLE_KEYS),
-        "box_office": N.parse_money(N.prepare_box_office(box)),
-        "budget": N.parse_money(N.prepare_budget(budget)),
-        "release_date": N.parse_date(release),
-        "running_time": N.parse_duration_minutes(running),
+    text_values = {out: J.value_of(f, key) for key, out in W.PLAIN_KEYS.items()}
+    text_values.update(
+        {name: merged_value(f, t) for t, name in W.MERGED_NAMES.items() if name not in ("running_time_text", "release_date_text")}
+    )
+    values = films.select(
+        "ordinal",
+        "imdb_id",
+        records.folded_object_text(f, W.ALT_TITLE_KEYS).alias("alt_titles"),
+        *[v.alias(f"{k}__v") for k, v in text_values.items()],
+        *[v.alias(f"{k}_value") for k, v in field_values(f).items()],
+    )
+    texts = values.select(
+        "ordinal",
+        "imdb_id",
+        "alt_titles",
+        *[J.field_text(F.col(f"{k}__v")).alias(k) for k in text_values],
+        *[J.joined_text(F.col(f"{k}_value")).alias(f"{k}_text") for k in PARSED_FIELDS],
+    )
+    matches = texts.select(
+        *[c for c in texts.columns if not c.endswith("_text")],
+        N.money_text(N.prepare_box_office(F.col("box_office_text"))).alias("box_office_m"),
+        N.money_text(N.prepare_budget(F.col("budget_text"))).alias("budget_m"),
+        N.date_text(F.col("release_date_text")).alias("release_date_m"),
+        N.duration_text(F.col("running_time_text")).alias("running_time_m"),
+        F.col("running_time_text"),
+    )
+    typed = {
+        "box_office": N.money_from_match(F.col("box_office_m")),
+        "budget": N.money_from_match(F.col("budget_m")),
+        "release_date": N.date_from_match(F.col("release_date_m")),
+        "running_time": N.minutes_from_match(F.col("running_time_m"), F.col("running_time_text")),
     }
-    return films.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    return matches.select(*[typed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS])
 
 
 def clean_wiki_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
