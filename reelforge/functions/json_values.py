@@ -1,19 +1,39 @@
-"""Column expressions over JSON records held as text.
+"""Expressions over JSON records held as text.
 
 A record is parsed once into ``MAP<STRING, VARIANT>`` so that keys keep their
 exact spelling (case, trailing spaces, dashes) and every value keeps its JSON
 type: a string in one record may be a list in the next, and JSON ``null`` is
 not the same as an absent key.
+
+The helpers build Spark SQL expression text (``str``) from SQL expression
+text, so a large per-record expression costs one parse in the JVM instead of
+thousands of calls from Python; :func:`column` turns the text into a Column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS_TYPE = "map<string,variant>"
 
 
+def column(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def lit(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def enable_last_duplicate_key(spark: SparkSession) -> None:
     """Let a key written twice in one JSON object keep its last value.
 
@@ -23,88 +43,86 @@ def enable_last_duplicate_key(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def record_fields(record: Column, ordinal: Column) -> Column:
+def record_fields(record: str, ordinal: str) -> str:
     """Parse JSON object text into ``MAP<STRING, VARIANT>``.
 
     Anything that is not a JSON object (malformed text, an array, a scalar,
     SQL null) fails the job with an error naming the record's ordinal.
     """
-    fields = F.try_variant_get(F.try_parse_json(record), "$", FIELDS_TYPE)
-    failure = F.raise_error(
-        F.concat(F.lit("record at ordinal "), ordinal.cast("string"), F.lit(" is not a JSON object"))
-    )
-    return F.when(fields.isNull(), failure).otherwise(fields)
+    fields = f"try_variant_get(try_parse_json({record}), '$', '{FIELDS_TYPE}')"
+    failure = f"raise_error(concat('record at ordinal ', cast({ordinal} as string), ' is not a JSON object'))"
+    return f"(CASE WHEN {fields} IS NULL THEN {failure} ELSE {fields} END)"
 
 
-def has_key(fields: Column, key: str) -> Column:
+def has_key(fields: str, key: str) -> str:
     """True when the key is present, even if it holds JSON null."""
-    return F.map_contains_key(fields, F.lit(key))
+    return f"map_contains_key({fields}, {lit(key)})"
 
 
-def value_of(fields: Column, key: str) -> Column:
+def value_of(fields: str, key: str) -> str:
     """The VARIANT value of a key; SQL null when the key is absent."""
-    return F.element_at(fields, F.lit(key))
+    return f"element_at({fields}, {lit(key)})"
 
 
-def is_json_null(value: Column) -> Column:
+def is_json_null(value: str) -> str:
     """True for an absent value or an explicit JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
 
-def value_type(value: Column) -> Column:
+def value_type(value: str) -> str:
     """JSON type name: string, array, object, boolean, number or null."""
-    schema = F.schema_of_variant(value)
+    schema = f"schema_of_variant({value})"
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
+        f"(CASE WHEN {value} IS NULL THEN CAST(NULL AS STRING) WHEN is_variant_null({value}) THEN 'null' "
+        f"WHEN {schema} = 'STRING' THEN 'string' WHEN startswith({schema}, 'ARRAY') THEN 'array' "
+        f"WHEN startswith({schema}, 'OBJECT') THEN 'object' WHEN {schema} = 'BOOLEAN' THEN 'boolean' "
+        f"ELSE 'number' END)"
     )
 
 
-def value_json(value: Column) -> Column:
+def value_json(value: str) -> str:
     """Compact JSON text of a value, non-ASCII characters left unescaped."""
-    return F.to_json(value)
+    return f"to_json({value})"
 
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def is_string(value: str) -> str:
+    return f"(schema_of_variant({value}) = 'STRING')"
 
 
-def as_string(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
+def as_string(value: str) -> str:
+    return f"try_variant_get({value}, '$', 'string')"
 
 
-def is_string_list(value: Column) -> Column:
+def is_string_list(value: str) -> str:
     """True for a JSON array whose elements are all strings (an empty array counts)."""
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return elements.isNotNull() & F.forall(elements, lambda e: F.schema_of_variant(e) == "STRING")
+    elements = f"try_variant_get({value}, '$', 'array<variant>')"
+    return f"({elements} IS NOT NULL AND forall({elements}, e -> schema_of_variant(e) = 'STRING'))"
 
 
-def field_text(value: Column) -> Column:
+def field_text(value: str) -> str:
     """A string as is; any other JSON value as its compact JSON text; null for JSON null."""
     return (
-        F.when(is_json_null(value), F.lit(None).cast("string"))
-        .when(is_string(value), as_string(value))
-        .otherwise(value_json(value))
+        f"(CASE WHEN {is_json_null(value)} THEN CAST(NULL AS STRING) "
+        f"WHEN {is_string(value)} THEN {as_string(value)} ELSE {value_json(value)} END)"
     )
 
 
-def joined_text(value: Column, sep: str = " ") -> Column:
+def joined_text(value: str, sep: str = " ") -> str:
     """A string as is; a list of strings joined with ``sep``; anything else null."""
     return (
-        F.when(is_json_null(value), F.lit(None).cast("string"))
-        .when(is_string(value), as_string(value))
-        .when(is_string_list(value), F.array_join(F.try_variant_get(value, "$", "array<string>"), sep))
+        f"(CASE WHEN {is_json_null(value)} THEN CAST(NULL AS STRING) "
+        f"WHEN {is_string(value)} THEN {as_string(value)} "
+        f"WHEN {is_string_list(value)} THEN array_join(try_variant_get({value}, '$', 'array<string>'), {lit(sep)}) "
+        f"ELSE CAST(NULL AS STRING) END)"
     )
 
 
-def first_present(fields: Column, keys: list[str] | tuple[str, ...]) -> Column:
+def first_present(fields: str, keys: Sequence[str]) -> str:
     """The value of the first key present, in order; presence counts even for JSON null."""
-    expr = F.lit(None).cast("variant")
-    for key in reversed(keys):
-        expr = F.when(has_key(fields, key), value_of(fields, key)).otherwise(expr)
-    return expr
+    branches = " ".join(f"WHEN {has_key(fields, k)} THEN {value_of(fields, k)}" for k in keys)
+    return f"(CASE {branches} ELSE CAST(NULL AS VARIANT) END)"
+
+
+def any_key(fields: str, keys: Sequence[str]) -> str:
+    """True when any of the keys is present."""
+    return "(" + " OR ".join(has_key(fields, k) for k in keys) + ")" if keys else "false"

@@ -2,7 +2,8 @@
 
 Records are parsed once into a ``fields`` column of ``MAP<STRING, VARIANT>``.
 Key presence, synonym precedence and alternative-title folding are all map
-expressions evaluated per row, so none of them shuffles.
+expressions evaluated per row, so none of them shuffles.  Expressions are
+written as Spark SQL text (see :mod:`reelforge.functions.json_values`).
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions import json_values as J
@@ -21,27 +22,22 @@ FIELDS = "fields"
 def parse_records(df: DataFrame, record: str = "record", ordinal: str = "ordinal") -> DataFrame:
     """Add the parsed ``fields`` map; a record that is not a JSON object fails the job."""
     J.enable_last_duplicate_key(df.sparkSession)
-    return df.withColumn(FIELDS, J.record_fields(F.col(record), F.col(ordinal)))
+    return df.withColumn(FIELDS, J.column(J.record_fields(J.ident(record), J.ident(ordinal))))
 
 
 def key_checks(
-    fields: Column,
+    fields: str,
     any_of: Sequence[str] = (),
     all_of: Sequence[str] = (),
     none_of: Sequence[str] = (),
-) -> Column:
+) -> str:
     """True when the record has one of ``any_of``, all of ``all_of`` and none of ``none_of``."""
-    cond = F.lit(True)
+    parts = []
     if any_of:
-        has_any = F.lit(False)
-        for k in any_of:
-            has_any = has_any | J.has_key(fields, k)
-        cond = cond & has_any
-    for k in all_of:
-        cond = cond & J.has_key(fields, k)
-    for k in none_of:
-        cond = cond & ~J.has_key(fields, k)
-    return cond
+        parts.append(J.any_key(fields, any_of))
+    parts += [J.has_key(fields, k) for k in all_of]
+    parts += [f"NOT {J.has_key(fields, k)}" for k in none_of]
+    return "(" + " AND ".join(parts) + ")" if parts else "true"
 
 
 def filter_by_keys(
@@ -51,15 +47,13 @@ def filter_by_keys(
     none_of: Sequence[str] = (),
 ) -> DataFrame:
     """Keep records by key presence; a key holding JSON null counts as present."""
-    return df.filter(key_checks(F.col(FIELDS), any_of, all_of, none_of))
+    return df.filter(J.column(key_checks(FIELDS, any_of, all_of, none_of)))
 
 
-def failure_reasons(fields: Column, checks: Sequence[tuple[str, Column]]) -> Column:
+def failure_reasons(checks: Sequence[tuple[str, str]]) -> str:
     """Array of the names whose failure condition holds, in the given order."""
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-        lambda x: x.isNotNull(),
-    )
+    items = ", ".join(f"CASE WHEN {cond} THEN {J.lit(name)} END" for name, cond in checks)
+    return f"filter(array({items}), x -> x IS NOT NULL)"
 
 
 def explode_fields(df: DataFrame, keep: Sequence[str] = ("ordinal",)) -> DataFrame:
@@ -67,28 +61,30 @@ def explode_fields(df: DataFrame, keep: Sequence[str] = ("ordinal",)) -> DataFra
     return df.select(*keep, F.explode(F.col(FIELDS)).alias("key", "value"))
 
 
-def fold_keys(fields: Column, keys: Sequence[str]) -> tuple[Column, Column]:
+def _key_array(keys: Sequence[str]) -> str:
+    return "array(" + ", ".join(J.lit(k) for k in keys) + ")"
+
+
+def fold_keys(fields: str, keys: Sequence[str]) -> tuple[str, str]:
     """Split fields into (remaining fields, folded fields) by key membership."""
-    key_array = F.array(*[F.lit(k) for k in keys])
-    folded = F.map_filter(fields, lambda k, v: F.array_contains(key_array, k))
-    remaining = F.map_filter(fields, lambda k, v: ~F.array_contains(key_array, k))
+    arr = _key_array(keys)
+    folded = f"map_filter({fields}, (k, v) -> array_contains({arr}, k))"
+    remaining = f"map_filter({fields}, (k, v) -> NOT array_contains({arr}, k))"
     return remaining, folded
 
 
-def folded_object_text(fields: Column, keys: Sequence[str]) -> Column:
+def folded_object_text(fields: str, keys: Sequence[str]) -> str:
     """JSON object text of the folded keys present, in ``keys`` order; null when none is present."""
-    parts = [
-        F.when(
-            J.has_key(fields, k),
-            F.concat(F.lit(json.dumps(k, ensure_ascii=False) + ":"), J.value_json(J.value_of(fields, k))),
-        )
+    parts = ", ".join(
+        f"CASE WHEN {J.has_key(fields, k)} THEN concat({J.lit(json.dumps(k, ensure_ascii=False) + ':')}, "
+        f"{J.value_json(J.value_of(fields, k))}) END"
         for k in keys
-    ]
-    members = F.filter(F.array(*parts), lambda x: x.isNotNull())
-    return F.when(F.size(members) > 0, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+    )
+    members = f"filter(array({parts}), x -> x IS NOT NULL)"
+    return f"(CASE WHEN {J.any_key(fields, keys)} THEN concat('{{', array_join({members}, ','), '}}') END)"
 
 
-def merge_synonyms(fields: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
+def merge_synonyms(fields: str, synonyms: Mapping[str, Sequence[str]]) -> str:
     """Rename synonym keys onto their targets.
 
     ``synonyms`` maps a target key to its source keys, highest precedence
@@ -100,16 +96,13 @@ def merge_synonyms(fields: Column, synonyms: Mapping[str, Sequence[str]]) -> Col
     for target, sources in synonyms.items():
         order = list(sources) + [target]
         names.update(order)
-        present = F.lit(False)
-        for k in order:
-            present = present | J.has_key(fields, k)
         entries.append(
-            F.when(present, F.struct(F.lit(target).alias("key"), J.first_present(fields, order).alias("value")))
+            f"CASE WHEN {J.any_key(fields, order)} THEN "
+            f"named_struct('key', {J.lit(target)}, 'value', {J.first_present(fields, order)}) END"
         )
-    name_array = F.array(*[F.lit(n) for n in sorted(names)])
-    rest = F.map_filter(fields, lambda k, v: ~F.array_contains(name_array, k))
-    merged = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    return F.map_concat(rest, merged)
+    rest = f"map_filter({fields}, (k, v) -> NOT array_contains({_key_array(sorted(names))}, k))"
+    merged = f"map_from_entries(filter(array({', '.join(entries)}), e -> e IS NOT NULL))"
+    return f"map_concat({rest}, {merged})"
 
 
 def distinct_keys(df: DataFrame, max_keys: int = 10_000) -> list[str]:
@@ -149,5 +142,5 @@ def widen_records(df: DataFrame, keys: Sequence[str] | None = None, keep: Sequen
     if keys is None:
         keys = distinct_keys(df)
     names = column_names_for_keys(keys)
-    cols = [J.field_text(J.value_of(F.col(FIELDS), k)).alias(n) for k, n in zip(keys, names)]
-    return df.select(*keep, *cols)
+    values = df.select(*keep, *[J.column(J.value_of(FIELDS, k)).alias(f"__v{i}") for i, k in enumerate(keys)])
+    return values.select(*keep, *[J.column(J.field_text(f"__v{i}")).alias(n) for i, n in enumerate(names)])

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.functions import casts as C
 from reelforge.functions import json_values as J
 from reelforge.functions import normalize as N
 from reelforge.operators import profile
 from reelforge.plans import metadata as M
 from reelforge.plans import wiki as W
 from reelforge.plans.movies import build_movies, join_wiki_metadata
-from reelforge.plans.wiki_fields import BOX_OFFICE_KEY, BUDGET_KEY, DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
+from reelforge.plans.wiki_fields import DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
 from reelforge.sources.tables import film_metadata, user_ratings, wiki_records
 
 
@@ -37,21 +36,36 @@ def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -
 
 def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = W.parsed_records(spark, tables_dir)
-    f = W.fields_col()
-    box = J.value_of(f, BOX_OFFICE_KEY)
-    budget = J.value_of(f, BUDGET_KEY)
-    release = W.release_date_value(f)
-    running = W.running_time_value(f)
-    per_record = parsed.agg(
+    f = W.FIELDS
+    staged = parsed.select(
+        W.sql(f"NOT {J.has_key(f, LINK_KEY)}").alias("no_imdb_link"),
+        W.sql(f"NOT {J.any_key(f, DIRECTOR_KEYS)}").alias("no_director"),
+        W.sql(J.has_key(f, SERIES_KEY)).alias("series"),
+        W.sql(W.is_film(f)).alias("film"),
+        *[W.sql(v).alias(f"{k}_value") for k, v in W.field_values(f).items()],
+    )
+    texts = staged.select(
+        "no_imdb_link", "no_director", "series", "film",
+        *[W.sql(f"NOT {J.is_json_null(f'{k}_value')}").alias(f"{k}_present") for k in W.PARSED_FIELDS],
+        *[W.sql(J.joined_text(f"{k}_value")).alias(f"{k}_text") for k in W.PARSED_FIELDS],
+    )
+    parsed_values = texts.select(
+        "no_imdb_link", "no_director", "series", "film", *[f"{k}_present" for k in W.PARSED_FIELDS],
+        N.parse_money(N.prepare_box_office(F.col("box_office_text"))).alias("box_office"),
+        N.parse_money(N.prepare_budget(F.col("budget_text"))).alias("budget"),
+        N.parse_date(F.col("release_date_text")).alias("release_date"),
+        N.parse_duration_minutes(F.col("running_time_text")).alias("running_time"),
+    )
+    per_record = parsed_values.agg(
         F.count(F.lit(1)).alias("__total"),
-        F.count_if(~J.has_key(f, LINK_KEY)).alias("no_imdb_link"),
-        F.count_if(~(J.has_key(f, DIRECTOR_KEYS[0]) | J.has_key(f, DIRECTOR_KEYS[1]))).alias("no_director"),
-        F.count_if(J.has_key(f, SERIES_KEY)).alias("series"),
-        F.count_if(W.is_film(f)).alias("__films"),
-        F.count_if(~J.is_json_null(box) & N.parse_money(N.prepare_box_office(J.joined_text(box))).isNull()).alias("unparsed_box_office"),
-        F.count_if(~J.is_json_null(budget) & N.parse_money(N.prepare_budget(J.joined_text(budget))).isNull()).alias("unparsed_budget"),
-        F.count_if(~J.is_json_null(release) & N.parse_date(J.joined_text(release)).isNull()).alias("unparsed_release_date"),
-        F.count_if(~J.is_json_null(running) & (N.parse_duration_minutes(J.joined_text(running)) == 0)).alias("zero_running_time"),
+        F.count_if("no_imdb_link").alias("no_imdb_link"),
+        F.count_if("no_director").alias("no_director"),
+        F.count_if("series").alias("series"),
+        F.count_if("film").alias("__films"),
+        F.count_if(F.col("box_office_present") & F.col("box_office").isNull()).alias("unparsed_box_office"),
+        F.count_if(F.col("budget_present") & F.col("budget").isNull()).alias("unparsed_budget"),
+        F.count_if(F.col("release_date_present") & F.col("release_date").isNull()).alias("unparsed_release_date"),
+        F.count_if(F.col("running_time_present") & (F.col("running_time") == 0)).alias("zero_running_time"),
     )
     dedup = W.deduplicated_films(spark, tables_dir).agg(F.count(F.lit(1)).alias("__dedup"))
     counts = per_record.crossJoin(dedup).withColumn("duplicate_imdb_id", F.col("__films") - F.col("__dedup"))

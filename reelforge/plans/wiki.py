@@ -21,54 +21,55 @@ from reelforge.sources import sinks
 from reelforge.sources.tables import wiki_records
 
 
-def fields_col() -> Column:
-    """The parsed ``fields`` map column."""
-    return F.col(records.FIELDS)
+FIELDS = records.FIELDS
 
 
-def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All records with their parsed ``fields`` map."""
-    return records.parse_records(wiki_records(spark, tables_dir))
+def sql(text: str) -> Column:
+    return J.column(text)
 
 
-def is_film(fields: Column) -> Column:
+def is_film(fields: str = FIELDS) -> str:
     return records.key_checks(fields, any_of=W.DIRECTOR_KEYS, all_of=(W.LINK_KEY,), none_of=(W.SERIES_KEY,))
 
 
-def film_failure_reasons(fields: Column) -> Column:
+def film_failure_reasons(fields: str = FIELDS) -> str:
     return records.failure_reasons(
-        fields,
         [
-            ("no_imdb_link", ~J.has_key(fields, W.LINK_KEY)),
-            ("no_director", ~records.key_checks(fields, any_of=W.DIRECTOR_KEYS)),
+            ("no_imdb_link", f"NOT {J.has_key(fields, W.LINK_KEY)}"),
+            ("no_director", f"NOT {J.any_key(fields, W.DIRECTOR_KEYS)}"),
             ("series", J.has_key(fields, W.SERIES_KEY)),
-        ],
+        ]
     )
 
 
-def imdb_id_of(fields: Column) -> Column:
+def imdb_id_of(fields: str = FIELDS) -> str:
     """tt plus seven digits from the link, if the link is a string; else null."""
     link = J.value_of(fields, W.LINK_KEY)
-    return F.when(J.is_string(link), N.extract_first(J.as_string(link), P.IMDB_ID))
+    return f"(CASE WHEN {J.is_string(link)} THEN regexp_substr({J.as_string(link)}, {J.lit(P.IMDB_ID)}) END)"
 
 
-def merged_value(fields: Column, target: str) -> Column:
+def merged_value(fields: str, target: str) -> str:
     return J.first_present(fields, W.precedence(target))
 
 
-def release_date_value(fields: Column) -> Column:
+def release_date_value(fields: str = FIELDS) -> str:
     return merged_value(fields, "Release date")
 
 
-def running_time_value(fields: Column) -> Column:
+def running_time_value(fields: str = FIELDS) -> str:
     return merged_value(fields, "Running time")
 
 
+def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All records with their parsed ``fields`` map."""
+    return records.parse_records(wiki_records(spark, tables_dir))
+
+
 # --- record selection -------------------------------------------------------
 
 def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records that describe films (with ``fields``)."""
-    return parsed_records(spark, tables_dir).filter(is_film(fields_col()))
+    return parsed_records(spark, tables_dir).filter(sql(is_film()))
 
 
 def filter_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,22 +77,21 @@ def filter_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return film_records(spark, tables_dir).select("ordinal", "record")
 
 
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(sql(f"NOT {is_film()}")).select("ordinal", "record", sql(film_failure_reasons()).alias("reasons"))
+
+
 def quarantined_wiki_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that do not describe films, with every reason each fails."""
-    parsed = parsed_records(spark, tables_dir)
-    return parsed.filter(~is_film(fields_col())).select("ordinal", "record", film_failure_reasons(fields_col()).alias("reasons"))
+    return _quarantined(parsed_records(spark, tables_dir))
 
 
 def split_wiki_records(spark: SparkSession, tables_dir: str, kept: sinks.Target, quarantine: sinks.Target) -> list[sinks.WriteResult]:
     """Write film records and quarantined records to separate tables."""
     parsed = parsed_records(spark, tables_dir)
     return [
-        sinks.replace_table(parsed.filter(is_film(fields_col())).select("ordinal", "record"), kept, "wiki_films"),
-        sinks.replace_table(
-            parsed.filter(~is_film(fields_col())).select("ordinal", "record", film_failure_reasons(fields_col()).alias("reasons")),
-            quarantine,
-            "wiki_quarantine",
-        ),
+        sinks.replace_table(parsed.filter(sql(is_film())).select("ordinal", "record"), kept, "wiki_films"),
+        sinks.replace_table(_quarantined(parsed), quarantine, "wiki_quarantine"),
     ]
 
 
@@ -105,12 +105,12 @@ def quarantine_wiki_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film-database id of every record, from its link."""
-    return parsed_records(spark, tables_dir).select("ordinal", imdb_id_of(fields_col()).alias("imdb_id"))
+    return parsed_records(spark, tables_dir).select("ordinal", sql(imdb_id_of()).alias("imdb_id"))
 
 
 def deduplicated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film records, one per imdb_id (the lowest ordinal); null ids form one group."""
-    films = film_records(spark, tables_dir).withColumn("imdb_id", imdb_id_of(fields_col()))
+    films = film_records(spark, tables_dir).withColumn("imdb_id", sql(imdb_id_of()))
     return tables.dedup_keep_first(films, ["imdb_id"], "ordinal")
 
 
@@ -124,41 +124,38 @@ def dedup_wiki_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_alt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and alternative-title key present in it, value as JSON text."""
     parsed = parsed_records(spark, tables_dir)
-    _, folded = records.fold_keys(fields_col(), W.ALT_TITLE_KEYS)
-    return parsed.select("ordinal", F.explode(folded).alias("alt_key", "value")).select(
-        "ordinal", "alt_key", J.value_json(F.col("value")).alias("alt_value")
+    _, folded = records.fold_keys(FIELDS, W.ALT_TITLE_KEYS)
+    return parsed.select("ordinal", F.explode(sql(folded)).alias("alt_key", "value")).select(
+        "ordinal", "alt_key", sql(J.value_json("value")).alias("alt_value")
     )
 
 
 def merge_wiki_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's ten merged fields, as text, by fixed key precedence."""
     parsed = parsed_records(spark, tables_dir)
-    return parsed.select(
-        "ordinal",
-        *[J.field_text(merged_value(fields_col(), t)).alias(name) for t, name in W.MERGED_NAMES.items()],
-    )
+    values = parsed.select("ordinal", *[sql(merged_value(FIELDS, t)).alias(name) for t, name in W.MERGED_NAMES.items()])
+    return values.select("ordinal", *[sql(J.field_text(J.ident(name))).alias(name) for name in W.MERGED_NAMES.values()])
 
 
-def cleaned_fields(fields: Column) -> Column:
+def cleaned_fields(fields: str = FIELDS) -> str:
     """Fields after alternative titles are folded into ``alt_titles`` and synonyms renamed."""
-    remaining, folded = records.fold_keys(fields, W.ALT_TITLE_KEYS)
+    remaining, _ = records.fold_keys(fields, W.ALT_TITLE_KEYS)
     merged = records.merge_synonyms(remaining, W.SYNONYMS)
-    alt_entry = F.when(
-        F.size(folded) > 0,
-        F.map_from_arrays(F.array(F.lit("alt_titles")), F.array(F.parse_json(F.lit("{}")))),
-    ).otherwise(F.create_map().cast(J.FIELDS_TYPE))
-    return F.map_concat(merged, alt_entry)
+    alt_entry = (
+        f"(CASE WHEN {J.any_key(fields, W.ALT_TITLE_KEYS)} THEN map('alt_titles', parse_json('{{}}')) "
+        f"ELSE CAST(map() AS {J.FIELDS_TYPE}) END)"
+    )
+    return f"map_concat({merged}, {alt_entry})"
 
 
 def drop_sparse_wiki_columns(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     """Which cleaned fields survive the rule that a field null in 90% or more of the films is dropped."""
-    films = deduplicated_films(spark, tables_dir).select("imdb_id", cleaned_fields(fields_col()).alias("f"))
-    n = F.count(F.lit(1))
+    films = deduplicated_films(spark, tables_dir).select("imdb_id", sql(cleaned_fields()).alias("f"))
     per_key = films.select(F.explode("f").alias("key", "value")).groupBy("key").agg(
-        F.count_if(~J.is_json_null(F.col("value"))).alias("non_null")
+        F.count_if(sql(f"NOT {J.is_json_null('value')}")).alias("non_null")
     )
     id_row = films.agg(F.count("imdb_id").alias("non_null")).select(F.lit("imdb_id").alias("key"), "non_null")
-    total = films.agg(n.alias("__n"))
+    total = films.agg(F.count(F.lit(1)).alias("__n"))
     out = per_key.unionByName(id_row).crossJoin(total)
     return out.select(
         F.col("key").alias("column_name"),
@@ -176,7 +173,7 @@ def read_wiki_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of the records: ordinal, exact key, JSON type and compact JSON value."""
     long = records.explode_fields(parsed_records(spark, tables_dir))
     return long.select(
-        "ordinal", "key", J.value_type(F.col("value")).alias("value_type"), J.value_json(F.col("value")).alias("value_json")
+        "ordinal", "key", sql(J.value_type("value")).alias("value_type"), sql(J.value_json("value")).alias("value_json")
     )
 
 
@@ -185,32 +182,33 @@ def read_wiki_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _raw_field_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and raw money/date/duration key present (exact keys, no synonyms)."""
     parsed = parsed_records(spark, tables_dir)
-    entries = F.array(
-        *[F.when(J.has_key(fields_col(), k), F.struct(F.lit(k).alias("field"), J.value_of(fields_col(), k).alias("value"))) for k in W.RAW_VALUE_KEYS]
+    entries = ", ".join(
+        f"CASE WHEN {J.has_key(FIELDS, k)} THEN named_struct('field', {J.lit(k)}, 'value', {J.value_of(FIELDS, k)}) END"
+        for k in W.RAW_VALUE_KEYS
     )
-    return parsed.select("ordinal", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select(
+    return parsed.select("ordinal", F.explode(sql(f"filter(array({entries}), e -> e IS NOT NULL)")).alias("e")).select(
         "ordinal", "e.field", "e.value"
     )
 
 
 def join_list_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money, date and duration values as single strings, lists joined with spaces."""
-    rows = _raw_field_rows(spark, tables_dir).filter(~J.is_json_null(F.col("value")))
-    return rows.select("ordinal", "field", J.joined_text(F.col("value")).alias("value_text"))
+    rows = _raw_field_rows(spark, tables_dir).filter(sql(f"NOT {J.is_json_null('value')}"))
+    return rows.select("ordinal", "field", sql(J.joined_text("value")).alias("value_text"))
 
 
 def wiki_non_string_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money, date and duration values that are not plain strings, with their JSON type."""
-    rows = _raw_field_rows(spark, tables_dir).filter(~J.is_json_null(F.col("value")) & ~J.is_string(F.col("value")))
+    rows = _raw_field_rows(spark, tables_dir).filter(sql(f"NOT {J.is_json_null('value')} AND NOT {J.is_string('value')}"))
     return rows.select(
-        "ordinal", "field", J.value_type(F.col("value")).alias("value_type"), J.value_json(F.col("value")).alias("value_json")
+        "ordinal", "field", sql(J.value_type("value")).alias("value_type"), sql(J.value_json("value")).alias("value_json")
     )
 
 
 PARSED_FIELDS = ("box_office", "budget", "release_date", "running_time")
 
 
-def field_values(fields: Column) -> dict[str, Column]:
+def field_values(fields: str = FIELDS) -> dict[str, str]:
     """The raw values behind the four parsed fields."""
     return {
         "box_office": J.value_of(fields, W.BOX_OFFICE_KEY),
@@ -227,11 +225,11 @@ def _field_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     column instead of repeating the map lookups.
     """
     parsed = parsed_records(spark, tables_dir)
-    values = parsed.select("ordinal", *[v.alias(f"{k}_value") for k, v in field_values(fields_col()).items()])
+    values = parsed.select("ordinal", *[sql(v).alias(f"{k}_value") for k, v in field_values().items()])
     cols = []
     for name in PARSED_FIELDS:
-        v = F.col(f"{name}_value")
-        cols += [(~J.is_json_null(v)).alias(f"{name}_present"), J.joined_text(v).alias(f"{name}_text")]
+        v = f"{name}_value"
+        cols += [sql(f"NOT {J.is_json_null(v)}").alias(f"{name}_present"), sql(J.joined_text(v)).alias(f"{name}_text")]
     return values.select("ordinal", *cols)
 
 
@@ -346,7 +344,7 @@ def clean_films(films: DataFrame) -> DataFrame:
     values) so that each stage reads the previous one's columns and no
     expression is repeated.
     """
-    f = fields_col()
+    f = FIELDS
     text_values = {out: J.value_of(f, key) for key, out in W.PLAIN_KEYS.items()}
     text_values.update(
         {name: merged_value(f, t) for t, name in W.MERGED_NAMES.items() if name not in ("running_time_text", "release_date_text")}
@@ -354,16 +352,16 @@ def clean_films(films: DataFrame) -> DataFrame:
     values = films.select(
         "ordinal",
         "imdb_id",
-        records.folded_object_text(f, W.ALT_TITLE_KEYS).alias("alt_titles"),
-        *[v.alias(f"{k}__v") for k, v in text_values.items()],
-        *[v.alias(f"{k}_value") for k, v in field_values(f).items()],
+        sql(records.folded_object_text(f, W.ALT_TITLE_KEYS)).alias("alt_titles"),
+        *[sql(v).alias(f"{k}__v") for k, v in text_values.items()],
+        *[sql(v).alias(f"{k}_value") for k, v in field_values(f).items()],
     )
     texts = values.select(
         "ordinal",
         "imdb_id",
         "alt_titles",
-        *[J.field_text(F.col(f"{k}__v")).alias(k) for k in text_values],
-        *[J.joined_text(F.col(f"{k}_value")).alias(f"{k}_text") for k in PARSED_FIELDS],
+        *[sql(J.field_text(f"{k}__v")).alias(k) for k in text_values],
+        *[sql(J.joined_text(f"{k}_value")).alias(f"{k}_text") for k in PARSED_FIELDS],
     )
     matches = texts.select(
         *[c for c in texts.columns if not c.endswith("_text")],
@@ -392,18 +390,17 @@ def clean_wiki_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct top-level key: records holding it, holding a non-null value, holding a list."""
     long = records.explode_fields(parsed_records(spark, tables_dir))
-    v = F.col("value")
     return long.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(~J.is_json_null(v)).alias("non_null"),
-        F.count_if(J.value_type(v) == "array").alias("lists"),
+        F.count_if(sql(f"NOT {J.is_json_null('value')}")).alias("non_null"),
+        F.count_if(sql(f"{J.value_type('value')} = 'array'")).alias("lists"),
     )
 
 
 def wiki_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of language values among deduplicated films; a list is one whole value."""
     films = deduplicated_films(spark, tables_dir)
-    lang = J.field_text(J.value_of(fields_col(), "Language"))
+    lang = sql(J.field_text(J.value_of(FIELDS, "Language")))
     return profile.value_counts(films, lang, "language", "records")
 
 
