@@ -117,10 +117,34 @@ def joined_text(value: str, sep: str = " ") -> str:
     )
 
 
-def first_present(fields: str, keys: Sequence[str]) -> str:
+def first_present(fields: str, keys: Sequence[str], value_type: str = "VARIANT") -> str:
     """The value of the first key present, in order; presence counts even for JSON null."""
     branches = " ".join(f"WHEN {has_key(fields, k)} THEN {value_of(fields, k)}" for k in keys)
-    return f"(CASE {branches} ELSE CAST(NULL AS VARIANT) END)"
+    return f"(CASE {branches} ELSE CAST(NULL AS {value_type}) END)"
+
+
+def key_array(keys: Sequence[str]) -> str:
+    return "array(" + ", ".join(lit(k) for k in keys) + ")"
+
+
+def only_keys(fields: str, keys: Sequence[str]) -> str:
+    """The map restricted to the given keys."""
+    return f"map_filter({fields}, (k, v) -> array_contains({key_array(keys)}, k))"
+
+
+def text_map(fields: str, keys: Sequence[str], text) -> str:
+    """Map of the given keys (where present) to ``text(value)``; JSON null keeps its key with a null text.
+
+    One lambda per record replaces a separate expression per key.
+    """
+    return f"transform_values({only_keys(fields, keys)}, (k, v) -> {text('v')})"
+
+
+def object_text_in_order(folded: str, keys: Sequence[str]) -> str:
+    """JSON object text of a map, members ordered as in ``keys``; null when the map is empty."""
+    arr = key_array(keys)
+    ordered = f"array_sort(map_keys({folded}), (a, b) -> CAST(array_position({arr}, a) - array_position({arr}, b) AS INT))"
+    return f"(CASE WHEN size({folded}) > 0 THEN to_json(map_from_arrays({ordered}, transform({ordered}, k -> {folded}[k]))) END)"
 
 
 def any_key(fields: str, keys: Sequence[str]) -> str:

@@ -37,18 +37,14 @@ def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -
 def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = W.parsed_records(spark, tables_dir)
     f = W.FIELDS
-    staged = parsed.select(
+    flagged = parsed.select(
+        "fields",
         W.sql(f"NOT {J.has_key(f, LINK_KEY)}").alias("no_imdb_link"),
         W.sql(f"NOT {J.any_key(f, DIRECTOR_KEYS)}").alias("no_director"),
         W.sql(J.has_key(f, SERIES_KEY)).alias("series"),
         W.sql(W.is_film(f)).alias("film"),
-        *[W.sql(v).alias(f"{k}_value") for k, v in W.field_values(f).items()],
-    )
-    texts = staged.select(
-        "no_imdb_link", "no_director", "series", "film",
-        *[W.sql(f"NOT {J.is_json_null(f'{k}_value')}").alias(f"{k}_present") for k in W.PARSED_FIELDS],
-        *[W.sql(J.joined_text(f"{k}_value")).alias(f"{k}_text") for k in W.PARSED_FIELDS],
     )
+    texts = W.field_texts(flagged, keep=("no_imdb_link", "no_director", "series", "film"))
     parsed_values = texts.select(
         "no_imdb_link", "no_director", "series", "film", *[f"{k}_present" for k in W.PARSED_FIELDS],
         N.parse_money(N.prepare_box_office(F.col("box_office_text"))).alias("box_office"),

@@ -133,8 +133,11 @@ def fold_alt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_wiki_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's ten merged fields, as text, by fixed key precedence."""
     parsed = parsed_records(spark, tables_dir)
-    values = parsed.select("ordinal", *[sql(merged_value(FIELDS, t)).alias(name) for t, name in W.MERGED_NAMES.items()])
-    return values.select("ordinal", *[sql(J.field_text(J.ident(name))).alias(name) for name in W.MERGED_NAMES.values()])
+    texts = parsed.select("ordinal", sql(J.text_map(FIELDS, _merged_keys(), J.field_text)).alias("texts"))
+    return texts.select(
+        "ordinal",
+        *[sql(J.first_present("texts", W.precedence(t), "STRING")).alias(name) for t, name in W.MERGED_NAMES.items()],
+    )
 
 
 def cleaned_fields(fields: str = FIELDS) -> str:
@@ -208,29 +211,34 @@ def wiki_non_string_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARSED_FIELDS = ("box_office", "budget", "release_date", "running_time")
 
 
-def field_values(fields: str = FIELDS) -> dict[str, str]:
-    """The raw values behind the four parsed fields."""
-    return {
-        "box_office": J.value_of(fields, W.BOX_OFFICE_KEY),
-        "budget": J.value_of(fields, W.BUDGET_KEY),
-        "release_date": release_date_value(fields),
-        "running_time": running_time_value(fields),
-    }
+def _field_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_texts(parsed_records(spark, tables_dir))
 
 
-def _field_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def field_texts(parsed: DataFrame, keep: tuple = ("ordinal",)) -> DataFrame:
     """Per record: the four parse inputs as joined text, plus whether each value is present.
 
-    Values are staged as columns first so that each later expression reads a
-    column instead of repeating the map lookups.
+    A map-wide lambda joins every parse input once per record; a JSON null
+    keeps its key with a null text, so presence and text come from one map.
     """
-    parsed = parsed_records(spark, tables_dir)
-    values = parsed.select("ordinal", *[sql(v).alias(f"{k}_value") for k, v in field_values().items()])
+    staged = parsed.select(
+        *keep,
+        sql(J.text_map(FIELDS, PARSE_KEYS, J.joined_text)).alias("joins"),
+        sql(J.text_map(FIELDS, PARSE_KEYS, lambda v: f"NOT {J.is_json_null(v)}")).alias("present"),
+    )
+    sources = {
+        "box_office": (W.BOX_OFFICE_KEY,),
+        "budget": (W.BUDGET_KEY,),
+        "release_date": W.precedence("Release date"),
+        "running_time": W.precedence("Running time"),
+    }
     cols = []
-    for name in PARSED_FIELDS:
-        v = f"{name}_value"
-        cols += [sql(f"NOT {J.is_json_null(v)}").alias(f"{name}_present"), sql(J.joined_text(v)).alias(f"{name}_text")]
-    return values.select("ordinal", *cols)
+    for name, keys in sources.items():
+        cols += [
+            sql(f"coalesce({J.first_present('present', keys, 'BOOLEAN')}, false)").alias(f"{name}_present"),
+            sql(J.first_present("joins", keys, "STRING")).alias(f"{name}_text"),
+        ]
+    return staged.select(*keep, *cols)
 
 
 def _parsed(texts: DataFrame, name: str) -> DataFrame:
@@ -337,31 +345,44 @@ CLEAN_COLUMNS = (
 )
 
 
+def _merged_keys() -> list[str]:
+    return [k for t in W.SYNONYMS for k in W.precedence(t)]
+
+
+TEXT_KEYS = tuple(W.PLAIN_KEYS) + tuple(k for t, name in W.MERGED_NAMES.items()
+                                        if name not in ("running_time_text", "release_date_text") for k in W.precedence(t))
+PARSE_KEYS = (W.BOX_OFFICE_KEY, W.BUDGET_KEY) + W.precedence("Release date") + W.precedence("Running time")
+
+
 def clean_films(films: DataFrame) -> DataFrame:
     """Typed columns of deduplicated film records (input has ``ordinal``, ``imdb_id``, ``fields``).
 
-    Built in stages (raw values, texts, leftmost pattern matches, typed
-    values) so that each stage reads the previous one's columns and no
-    expression is repeated.
+    Built in stages (text maps, texts, leftmost pattern matches, typed
+    values): each value is turned into text once per record by a map-wide
+    lambda, and each later stage reads the previous one's columns.
     """
-    f = FIELDS
-    text_values = {out: J.value_of(f, key) for key, out in W.PLAIN_KEYS.items()}
-    text_values.update(
-        {name: merged_value(f, t) for t, name in W.MERGED_NAMES.items() if name not in ("running_time_text", "release_date_text")}
-    )
-    values = films.select(
+    maps = films.select(
         "ordinal",
         "imdb_id",
-        sql(records.folded_object_text(f, W.ALT_TITLE_KEYS)).alias("alt_titles"),
-        *[sql(v).alias(f"{k}__v") for k, v in text_values.items()],
-        *[sql(v).alias(f"{k}_value") for k, v in field_values(f).items()],
+        sql(J.only_keys(FIELDS, W.ALT_TITLE_KEYS)).alias("alt"),
+        sql(J.text_map(FIELDS, TEXT_KEYS, J.field_text)).alias("texts"),
+        sql(J.text_map(FIELDS, PARSE_KEYS, J.joined_text)).alias("joins"),
     )
-    texts = values.select(
+    text_cols = [sql(J.value_of("texts", key)).alias(out) for key, out in W.PLAIN_KEYS.items()]
+    text_cols += [
+        sql(J.first_present("texts", W.precedence(t), "STRING")).alias(name)
+        for t, name in W.MERGED_NAMES.items()
+        if name not in ("running_time_text", "release_date_text")
+    ]
+    texts = maps.select(
         "ordinal",
         "imdb_id",
-        "alt_titles",
-        *[sql(J.field_text(f"{k}__v")).alias(k) for k in text_values],
-        *[sql(J.joined_text(f"{k}_value")).alias(f"{k}_text") for k in PARSED_FIELDS],
+        sql(J.object_text_in_order("alt", W.ALT_TITLE_KEYS)).alias("alt_titles"),
+        *text_cols,
+        sql(J.value_of("joins", W.BOX_OFFICE_KEY)).alias("box_office_text"),
+        sql(J.value_of("joins", W.BUDGET_KEY)).alias("budget_text"),
+        sql(J.first_present("joins", W.precedence("Release date"), "STRING")).alias("release_date_text"),
+        sql(J.first_present("joins", W.precedence("Running time"), "STRING")).alias("running_time_text"),
     )
     matches = texts.select(
         *[c for c in texts.columns if not c.endswith("_text")],
