@@ -112,9 +112,10 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
         (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("lower"),
         (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins).alias("upper"),
     )
-    in_bin = ((F.col("x") >= F.col("lower")) & (F.col("x") < F.col("upper"))) | (
+    in_range = ((F.col("x") >= F.col("lower")) & (F.col("x") < F.col("upper"))) | (
         (F.col("bin") == bins) & (F.col("x") == F.col("hi"))
-    ) | ((F.col("lo") == F.col("hi")) & (F.col("bin") == 1))
+    )
+    in_bin = F.when(F.col("lo") == F.col("hi"), F.col("bin") == 1).otherwise(in_range)
     counted = per_value.join(F.broadcast(edges), in_bin, "inner").groupBy("bin").agg(F.sum("n").alias("n"))
     counted = edges.join(counted, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows")
