@@ -86,14 +86,19 @@ def run_etl(
     _stage("read inputs", lambda: [read_table(spark, tables_dir, t).schema for t in (WIKI_RECORDS, METADATA, RATINGS)])
     _stage("check metadata types", lambda: check_metadata_types(spark, tables_dir))
     movies = _stage("build movies", lambda: build_movies(spark, tables_dir))
-    enriched = _stage("build movies_with_ratings", lambda: movies_with_ratings(movies, user_ratings(spark, tables_dir)))
-    results = [
-        _stage("load movies", lambda: sinks.replace_table(movies, targets.movies, "movies")),
+    results = [_stage("load movies", lambda: sinks.replace_table(movies, targets.movies, "movies"))]
+    # The written movies table is the input of the next stage, so the
+    # reconciliation is not computed twice.
+    enriched = _stage(
+        "build movies_with_ratings",
+        lambda: movies_with_ratings(sinks.read_target(spark, targets.movies), user_ratings(spark, tables_dir)),
+    )
+    results.append(
         _stage(
             "load movies_with_ratings",
             lambda: sinks.replace_table(enriched, targets.movies_with_ratings, "movies_with_ratings"),
-        ),
-    ]
+        )
+    )
     raw = ratings_in_arrival_order(spark, tables_dir)
     results.append(
         _stage("load ratings", lambda: sinks.append_in_batches(raw, targets.ratings, "position", batch_rows, "ratings"))

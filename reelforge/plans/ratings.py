@@ -15,6 +15,7 @@ from reelforge.functions.casts import epoch_seconds_to_timestamp
 from reelforge.operators import approx, predict, profile, tables
 from reelforge.plans.metadata import kept_metadata
 from reelforge.plans.movies import build_movies
+from reelforge.sources.sinks import work_root
 from reelforge.sources.tables import film_metadata, loaded_ratings, user_ratings
 
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
@@ -52,10 +53,21 @@ def rating_count_columns(ratings: DataFrame, values=None) -> DataFrame:
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values=None) -> DataFrame:
     """Movies with one zero-filled count column per observed rating score.
 
-    Ratings are aggregated per film before the join, so the join sees one row
-    per rated film; unrated movies keep all-zero counts.
+    The ratings are scanned once: per (film, score) counts are aggregated
+    (partially, before the shuffle) and checkpointed to the shared work
+    folder; the observed scores and the pivot both read that small table, so
+    the join sees one row per rated film.  Unrated movies keep all-zero counts.
     """
-    counts = rating_count_columns(ratings, values)
+    work_root(ratings.sparkSession)
+    long = rating_counts(ratings).checkpoint(eager=True)
+    if values is None:
+        values = tables.pivot_values(long, "rating")
+    counts = long.groupBy("movieId").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("rating") == F.lit(v), F.col("rating_count"))), F.lit(0)).alias(f"{RATING_PREFIX}{v}")
+            for v in values
+        ]
+    )
     count_cols = [c for c in counts.columns if c != "movieId"]
     joined = movies.join(counts, movies["kaggle_id"] == counts["movieId"], "left").drop(counts["movieId"])
     return tables.fill_nulls(joined, count_cols, 0)

@@ -223,9 +223,8 @@ def test_records_that_are_not_objects_fail_naming_the_ordinal(spark):
 def test_duplicate_keys_keep_the_last_value(spark):
     from reelforge.functions import json_values as J
     from reelforge.operators.records import parse_records
-    from pyspark.sql import functions as F
 
     df = spark.createDataFrame([(1, '{"a": "x", "a": "y"}')], "ordinal long, record string")
-    out = parse_records(df).select(J.field_text(J.value_of(F.col("fields"), "a"))).collect()
+    out = parse_records(df).select(J.column(J.field_text(J.value_of("fields", "a")))).collect()
     assert out[0][0] == "y"
     assert json.loads('{"a": "x", "a": "y"}')["a"] == "y"
