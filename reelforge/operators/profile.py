@@ -192,3 +192,25 @@ def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def unmatched_values(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFrame:
+    """Rows whose non-null value contains a match of none of the patterns (Java regexes)."""
+    c = _q(col)
+    cond = c.isNotNull()
+    for p in patterns:
+        cond = cond & ~c.rlike(p)
+    return df.filter(cond)
+
+
+def non_string_values(df: DataFrame, value_col: str) -> DataFrame:
+    """Rows whose VARIANT value is present, not JSON null and not a string, with its JSON type."""
+    v = F.col(f"`{value_col}`")
+    schema = F.schema_of_variant(v)
+    kind = (
+        F.when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .otherwise(F.lit("number"))
+    )
+    return df.filter(v.isNotNull() & ~F.is_variant_null(v) & (schema != "STRING")).withColumn("value_type", kind)

@@ -175,3 +175,70 @@ def pivot_counts(
         for v in values
     ]
     return df.groupBy(index).agg(*aggs)
+
+
+def drop_nulls(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose column is not null."""
+    return df.filter(F.col(f"`{col}`").isNotNull())
+
+
+_COMPARE = {
+    "<": lambda c, v: c < v,
+    "<=": lambda c, v: c <= v,
+    ">": lambda c, v: c > v,
+    ">=": lambda c, v: c >= v,
+    "==": lambda c, v: c == v,
+}
+
+
+def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """Threshold filter with two-valued logic: null fails ``<``, ``>``, ``==``
+    (and their variants) but passes ``!=``, as an element-wise comparison
+    that treats a missing value as unequal to everything."""
+    c = F.col(f"`{col}`")
+    if op == "!=":
+        return df.filter(~c.eqNullSafe(F.lit(value)))
+    if op not in _COMPARE:
+        raise ValueError(f"unsupported comparison {op!r}")
+    return df.filter(F.coalesce(_COMPARE[op](c, F.lit(value)), F.lit(False)))
+
+
+def _by_position(df: DataFrame, picks: Sequence[tuple[int, str]]) -> DataFrame:
+    """Select columns by position under new names.
+
+    Columns are first renamed positionally (``toDF`` does not resolve names),
+    so names that differ only in case never clash.
+    """
+    tmp = df.toDF(*[f"__p{i}" for i in range(len(df.columns))])
+    return tmp.select(*[F.col(f"__p{i}").alias(name) for i, name in picks])
+
+
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Project and reorder columns by exact name (case, spaces, dots and parentheses kept)."""
+    index = {c: i for i, c in enumerate(df.columns)}
+    missing = [c for c in cols if c not in index]
+    if missing:
+        raise ValueError(f"no columns named exactly {missing}")
+    return _by_position(df, [(index[c], c) for c in cols])
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None, prefix: str | None = None,
+                   prefix_cols: Sequence[str] = ()) -> DataFrame:
+    """Rename columns by an exact-name mapping, and/or prefix a set of columns."""
+    picks = []
+    for i, c in enumerate(df.columns):
+        new = (mapping or {}).get(c, c)
+        if prefix and c in prefix_cols:
+            new = prefix + new
+        picks.append((i, new))
+    return _by_position(df, picks)
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove columns matching the given names exactly, case included.
+
+    ``DataFrame.drop`` resolves names without regard to case, so dropping
+    ``Budget`` would also remove a derived ``budget``; this keeps it.
+    """
+    gone = set(cols)
+    return _by_position(df, [(i, c) for i, c in enumerate(df.columns) if c not in gone])
