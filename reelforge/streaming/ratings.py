@@ -102,7 +102,14 @@ def running_totals(stream: DataFrame, change_log: str, checkpoint: str, availabl
 
 
 def rated_at(stream: DataFrame) -> Column:
-    return epoch_seconds_to_timestamp(F.col("timestamp")).cast("timestamp")
+    """Rating time as an instant (event-time columns must be TIMESTAMP); null when out of range."""
+    in_range = epoch_seconds_to_timestamp(F.col("timestamp")).isNotNull()
+    return F.when(in_range, F.timestamp_seconds(F.col("timestamp")))
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def daily_volume(
@@ -122,7 +129,7 @@ def daily_volume(
             F.approx_count_distinct("userId").alias("raters_estimate"),
             F.avg("rating").alias("mean_rating"),
         )
-        .select(F.to_date(F.col("w.start")).alias("day"), "ratings", "raters_estimate", "mean_rating")
+        .select(utc_day(F.col("w.start")).alias("day"), "ratings", "raters_estimate", "mean_rating")
     )
     writer = per_day.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
         "path", target_path

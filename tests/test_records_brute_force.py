@@ -228,3 +228,21 @@ def test_duplicate_keys_keep_the_last_value(spark):
     out = parse_records(df).select(J.column(J.field_text(J.value_of("fields", "a")))).collect()
     assert out[0][0] == "y"
     assert json.loads('{"a": "x", "a": "y"}')["a"] == "y"
+
+
+def test_wiki_pattern_coverage(spark, tables_dir):
+    flags = re.I
+    pats = {
+        "box_office": [("money_a", B.FORM_A), ("money_b", B.FORM_B)],
+        "budget": [("money_a", B.FORM_A), ("money_b", B.FORM_B)],
+        "release_date": [("date_1", B.D1), ("date_2", B.D2), ("date_3", B.D3), ("date_4", B.D4)],
+        "running_time": [("minutes_only", r"^\d*\s*minutes$"), ("leading_m", r"^\d*\s*m"), ("duration", B.DURATION)],
+    }
+    texts = {k: [] for k in pats}
+    for _, v in parsed_inputs(tables_dir):
+        for k in pats:
+            if v[k] is not B.ABSENT and v[k] is not None and B.joined(v[k]) is not None:
+                texts[k].append(B.joined(v[k]))
+    expected = [(k, name, len(texts[k]), sum(bool(re.search(p, t, flags)) for t in texts[k]))
+                for k, ps in pats.items() for name, p in ps]
+    check(wiki.wiki_pattern_coverage(spark, tables_dir), expected)
