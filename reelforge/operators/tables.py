@@ -24,13 +24,15 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` value.
 
-    ``order_by`` must be unique (a file ordinal).  Rows with null keys form
-    one group.  The smallest ordinal per key is found with a partially
-    aggregated ``min``, so a hot key costs no more than a cold one, and the
-    survivors are selected with a semi join on the unique ordinal.
+    ``order_by`` must be unique (a file ordinal), so the survivor does not
+    depend on how the input is split.  Rows with null keys form one group.
+    Written as ``row_number() == 1``, which Spark plans with a per-task group
+    limit before the shuffle: every task forwards at most one row per key, so
+    a key holding a third of the rows costs one row per task in the shuffle,
+    and the input is read once.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order_by).alias(order_by)).select(order_by)
-    return df.join(firsts, on=order_by, how="left_semi")
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_by)))
+    return df.withColumn("__rank", first).filter(F.col("__rank") == 1).drop("__rank")
 
 
 def keep_equal(df: DataFrame, col: str, value: str, drop: bool = True) -> DataFrame:

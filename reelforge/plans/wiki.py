@@ -402,8 +402,14 @@ def clean_films(films: DataFrame) -> DataFrame:
 
 
 def clean_wiki_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per film id: filtered, folded, merged, deduplicated and parsed."""
-    return clean_films(deduplicated_films(spark, tables_dir))
+    """One typed row per film id: filtered, folded, merged, parsed and deduplicated.
+
+    Each record is cleaned where it is read, and only the compact typed rows
+    are shuffled to keep the first record per id (cleaning is per record, so
+    cleaning before or after deduplication gives the same rows).
+    """
+    films = film_records(spark, tables_dir).withColumn("imdb_id", sql(imdb_id_of()))
+    return tables.dedup_keep_first(clean_films(films), ["imdb_id"], "ordinal")
 
 
 # --- profiles ----------------------------------------------------------------
