@@ -96,31 +96,35 @@ def multiset_difference(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 
 def with_positions(df: DataFrame, order_by: str, position: str = "position", buckets: int | None = None) -> DataFrame:
-    """Add the 0-based rank of a unique numeric ``order_by`` column.
+    """Add the 0-based rank of a unique ``order_by`` column.
 
-    The order column is cut into balanced ranges by approximate quantiles; a
-    small table of per-range counts gives each range its offset, and the
-    position inside a range comes from a window over that range alone.  This
-    numbers rows without a single-partition window.
+    Rows are range-partitioned on the order column (sampled bounds, binary
+    search per row) and sorted inside each partition; a small table of
+    per-partition counts gives each partition its offset, and the rank inside
+    a partition is the row's index in that sorted partition.  The numbering
+    needs no single-partition window.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    edges = sorted(set(df.approxQuantile(order_by, [i / buckets for i in range(1, buckets)], 0.001))) if buckets > 1 else []
-    bucket = F.lit(0)
-    for e in edges:
-        bucket = bucket + F.when(F.col(order_by) > F.lit(e), 1).otherwise(0)
-    tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    ranged = df.repartitionByRange(buckets, F.col(order_by)).sortWithinPartitions(order_by)
+    tagged = ranged.select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
+    )
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
-    rank_in_bucket = F.row_number().over(Window.partitionBy("__bucket").orderBy(order_by)) - 1
+        "__pid",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+    )
+    # monotonically_increasing_id holds the partition id in its upper 31 bits
+    # and the row's index inside the partition in its lower 33 bits.
+    index_in_partition = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
     return (
-        tagged.join(F.broadcast(offsets), on="__bucket")
-        .withColumn(position, (F.col("__offset") + rank_in_bucket).cast("long"))
-        .drop("__bucket", "__offset")
+        tagged.join(F.broadcast(offsets), "__pid")
+        .withColumn(position, (F.col("__offset") + index_in_partition).cast("long"))
+        .drop("__pid", "__mid", "__offset")
     )
 
 
