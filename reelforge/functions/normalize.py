@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from reelforge.functions import patterns as P
 
-_MONEY_EITHER = P.UNICODE_IGNORE_CASE + "(" + P.MONEY_FORM_A + ")|(" + P.MONEY_FORM_B + ")"
-_DATE_ANY = P.UNICODE + "(" + P.DATE_FORM_1 + ")|(" + P.DATE_FORM_2 + ")|(" + P.DATE_FORM_3 + ")|(" + P.DATE_FORM_4 + ")"
-_DURATION = P.UNICODE + P.DURATION
+# Combined patterns: the leftmost match wins, the earlier form at the same start.
+MONEY_EITHER = P.UNICODE_IGNORE_CASE + "(" + P.MONEY_FORM_A + ")|(" + P.MONEY_FORM_B + ")"
+DATE_ANY = P.UNICODE + "(" + P.DATE_FORM_1 + ")|(" + P.DATE_FORM_2 + ")|(" + P.DATE_FORM_3 + ")|(" + P.DATE_FORM_4 + ")"
+DURATION_PATTERN = P.UNICODE + P.DURATION
 
 
 def _nonempty(c: Column) -> Column:
@@ -34,12 +35,12 @@ def strip_citations(text: Column) -> Column:
 
 def money_match(text: Column) -> Column:
     """True when the text contains money form A or form B, ignoring case."""
-    return text.rlike(_MONEY_EITHER)
+    return text.rlike(MONEY_EITHER)
 
 
 def money_text(text: Column) -> Column:
     """The leftmost money match (form A preferred at the same start), or null."""
-    return F.regexp_substr(text, F.lit(_MONEY_EITHER))
+    return F.regexp_substr(text, F.lit(MONEY_EITHER))
 
 
 def money_from_match(match: Column) -> Column:
@@ -74,13 +75,13 @@ def prepare_budget(text: Column) -> Column:
 
 def date_match(text: Column) -> Column:
     """True when the text contains any of the four date forms (month names case-sensitive)."""
-    return text.rlike(_DATE_ANY)
+    return text.rlike(DATE_ANY)
 
 
 def _date_pattern(single_digit_days: bool) -> str:
     if single_digit_days:
-        return _DATE_ANY.replace(r"\s[123]\d,", r"\s[123]?\d,")
-    return _DATE_ANY
+        return DATE_ANY.replace(r"\s[123]\d,", r"\s[123]?\d,")
+    return DATE_ANY
 
 
 def date_text(text: Column, single_digit_days: bool = False) -> Column:
@@ -128,12 +129,12 @@ def parse_date(text: Column, single_digit_days: bool = False) -> Column:
 
 def duration_match(text: Column) -> Column:
     """True when the text contains the running-time pattern (case-sensitive)."""
-    return text.rlike(_DURATION)
+    return text.rlike(DURATION_PATTERN)
 
 
 def duration_text(text: Column) -> Column:
     """The leftmost running-time match, or null."""
-    return F.regexp_substr(text, F.lit(_DURATION))
+    return F.regexp_substr(text, F.lit(DURATION_PATTERN))
 
 
 def minutes_from_match(match: Column, text: Column) -> Column:
@@ -143,7 +144,7 @@ def minutes_from_match(match: Column, text: Column) -> Column:
     the full text, because the pattern has no anchors or lookarounds.
     """
     def group(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(match, _DURATION, i).try_cast("double"), F.lit(0.0))
+        return F.coalesce(F.regexp_extract(match, DURATION_PATTERN, i).try_cast("double"), F.lit(0.0))
 
     hours, minutes, only_minutes = group(1), group(2), group(3)
     minutes_total = F.when(only_minutes == 0, hours * 60 + minutes).otherwise(only_minutes)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators import profile, reconcile
+from reelforge.operators import profile, reconcile, tables
 from reelforge.plans.metadata import clean_metadata
 from reelforge.plans.wiki import clean_wiki_movies
 from reelforge.sources.tables import film_metadata
@@ -139,7 +139,7 @@ def paired_source_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def box_office_below_billion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scraped box office under one billion dollars next to metadata revenue (null read as 0)."""
     j = join_wiki_metadata(spark, tables_dir)
-    return j.filter(F.col("box_office") < F.lit(1e9)).select(
+    return tables.filter_compare(j, "box_office", "<", 1e9).select(
         "imdb_id", "ordinal", "kaggle_id", "box_office", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.functions.casts import epoch_seconds_to_timestamp
-from reelforge.operators import approx, predict, profile, tables
+from reelforge.operators import approx, predict, profile, reconcile, tables
 from reelforge.plans.metadata import kept_metadata
 from reelforge.plans.movies import build_movies
 from reelforge.sources.sinks import work_root
@@ -69,7 +69,7 @@ def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values=None) -> D
         ]
     )
     count_cols = [c for c in counts.columns if c != "movieId"]
-    joined = movies.join(counts, movies["kaggle_id"] == counts["movieId"], "left").drop(counts["movieId"])
+    joined = reconcile.left_join_lookup(movies, counts, "kaggle_id", "movieId")
     return tables.fill_nulls(joined, count_cols, 0)
 
 

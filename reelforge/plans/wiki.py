@@ -291,21 +291,21 @@ def unmatched_money_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit(W.BUDGET_KEY).alias("field"), N.prepare_budget(F.col("budget_text")).alias("value_text")),
     )
     rows = t.select("ordinal", F.explode(entries).alias("e")).select("ordinal", "e.field", "e.value_text")
-    return rows.filter(F.col("value_text").isNotNull() & ~N.money_match(F.col("value_text")))
+    return profile.unmatched_values(rows, "value_text", [N.MONEY_EITHER])
 
 
 def unmatched_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date texts in none of the four date forms."""
     t = _field_texts(spark, tables_dir)
-    text = F.col("release_date_text")
-    return t.filter(text.isNotNull() & ~N.date_match(text)).select("ordinal", text.alias("value_text"))
+    rows = t.select("ordinal", F.col("release_date_text").alias("value_text"))
+    return profile.unmatched_values(rows, "value_text", [N.DATE_ANY])
 
 
 def unmatched_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running-time texts in no known form; the load turns them into zero minutes."""
     t = _field_texts(spark, tables_dir)
-    text = F.col("running_time_text")
-    return t.filter(text.isNotNull() & ~N.duration_match(text)).select("ordinal", text.alias("value_text"))
+    rows = t.select("ordinal", F.col("running_time_text").alias("value_text"))
+    return profile.unmatched_values(rows, "value_text", [N.DURATION_PATTERN])
 
 
 def wiki_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
