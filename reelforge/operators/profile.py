@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,11 +55,69 @@ def value_counts(df: DataFrame, col: Column | str, alias: str, count_alias: str
     return out.groupBy(alias).agg(F.count(F.lit(1)).alias(count_alias)).orderBy(F.desc(count_alias), alias)
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Per column: quantiles interpolated linearly between order statistics at p(n-1).
+
+    Values are first reduced to (column, value, count) with partial
+    aggregation, so a value repeated a third of the time is one row.  The
+    distinct values are range-partitioned and each partition's running
+    counts are offset by the counts of earlier partitions, which gives every
+    distinct value its rank interval without gathering a column in one task.
+    Only the few values at the wanted ranks reach the driver's plan.
+    Returns ``column_name, n, q0, q1, ...``.
+    """
+    spark = df.sparkSession
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("x")) for c in cols])).alias("s")
+    ).select("s.*").filter(F.col("x").isNotNull())
+    counts = stacked.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = counts.repartitionByRange(parts, "column_name", "x").withColumn("__pid", F.spark_partition_id())
+    in_part = ranged.withColumn(
+        "__cum",
+        F.sum("c").over(Window.partitionBy("__pid", "column_name").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    part_totals = ranged.groupBy("column_name", "__pid").agg(F.sum("c").alias("__t"))
+    offsets = part_totals.select(
+        "column_name",
+        "__pid",
+        F.coalesce(
+            F.sum("__t").over(Window.partitionBy("column_name").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("__off"),
+        F.sum("__t").over(Window.partitionBy("column_name")).alias("n"),
+    )
+    ranked = in_part.join(offsets, ["column_name", "__pid"]).select(
+        "column_name", "x", "n", (F.col("__off") + F.col("__cum") - F.col("c")).alias("first"),
+        (F.col("__off") + F.col("__cum") - 1).alias("last"),
+    )
+    aggs = []
+    for i, p in enumerate(probabilities):
+        r = F.lit(float(p)) * (F.col("n") - 1)
+        lo, hi = F.floor(r), F.ceil(r)
+        at_lo = (F.col("first") <= lo) & (lo <= F.col("last"))
+        at_hi = (F.col("first") <= hi) & (hi <= F.col("last"))
+        aggs += [
+            F.max(F.when(at_lo, F.col("x"))).alias(f"__lo{i}"),
+            F.max(F.when(at_hi, F.col("x"))).alias(f"__hi{i}"),
+            F.max(r - lo).alias(f"__frac{i}"),
+        ]
+    picked = ranked.groupBy("column_name", "n").agg(*aggs)
+    return picked.select(
+        "column_name",
+        "n",
+        *[
+            (F.col(f"__lo{i}") + F.col(f"__frac{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"q{i}")
+            for i in range(len(probabilities))
+        ],
+    )
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column over its non-null values: n, mean, sample stddev, min, quartiles, max.
 
-    Quartiles interpolate linearly between order statistics at p(n-1), as
-    Spark's exact ``percentile`` does.  One aggregate pass for all columns.
+    Moments come from one aggregate pass; quartiles come from
+    :func:`exact_quantiles`, interpolating at p(n-1).
     """
     aggs = []
     for i, c in enumerate(cols):
@@ -69,11 +127,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     wide = df.agg(*aggs)
-    return _unstack(
+    moments = _unstack(
         wide,
         [
             F.struct(
@@ -82,14 +139,16 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.col(f"mean{i}").alias("mean"),
                 F.when(F.col(f"n{i}") >= 2, F.col(f"sd{i}")).alias("stddev"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q25"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"q{i}")[2].alias("q75"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(cols)
         ],
     )
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75")
+    )
+    out = moments.join(quartiles, "column_name", "left")
+    return out.select("column_name", "n", "mean", "stddev", "min", "q25", "median", "q75", "max")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

@@ -163,3 +163,18 @@ def test_pivot_counts_count_known_raters_only(spark):
     out = {row["m"]: row.asDict() for row in tables.pivot_counts(df, "m", "r", "u", prefix="rating_").collect()}
     assert out[1]["rating_0.5"] == 1 and out[1]["rating_5.0"] == 1
     assert out[2]["rating_0.5"] == 0 and out[2]["rating_5.0"] == 0
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    a = [0.0] * 400 + list(rng.normal(50, 10, 800))
+    b = list(rng.integers(0, 5, 37).astype(float))
+    rows = [(x, b[i] if i < len(b) else None) for i, x in enumerate(a)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    out = {r["column_name"]: r for r in profile.exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75]).collect()}
+    for name, values in (("a", a), ("b", b)):
+        assert out[name]["n"] == len(values)
+        for i, p in enumerate((0.25, 0.5, 0.75)):
+            assert abs(out[name][f"q{i}"] - float(np.quantile(values, p))) < 1e-9
