@@ -169,8 +169,8 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
     import numpy as np
 
     rng = np.random.default_rng(7)
-    a = [0.0] * 400 + list(rng.normal(50, 10, 800))
-    b = list(rng.integers(0, 5, 37).astype(float))
+    a = [0.0] * 400 + [float(x) for x in rng.normal(50, 10, 800)]
+    b = [float(x) for x in rng.integers(0, 5, 37)]
     rows = [(x, b[i] if i < len(b) else None) for i, x in enumerate(a)]
     df = spark.createDataFrame(rows, "a double, b double")
     out = {r["column_name"]: r for r in profile.exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75]).collect()}
