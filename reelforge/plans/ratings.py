@@ -125,9 +125,12 @@ def reconcile_loaded_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per rating value and their share of all rows."""
-    per_score = user_ratings(spark, tables_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
-    return per_score.withColumn("share", F.col("rows") / total)
+    r = user_ratings(spark, tables_dir)
+    per_score = r.groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
+    total = r.agg(F.count(F.lit(1)).alias("__total"))
+    return per_score.crossJoin(F.broadcast(total)).select(
+        "rating", "rows", (F.col("rows") / F.col("__total")).alias("share")
+    )
 
 
 def describe_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

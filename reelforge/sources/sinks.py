@@ -193,6 +193,10 @@ def append_in_batches(
     The first failing batch stops the load: earlier batches stay in the
     target and the raised :class:`LoadError` reports how many rows they hold.
     Nothing already in the target is checked or removed.
+
+    Each batch is one staging folder and one write job, so ``batch_rows``
+    should keep the number of batches in the thousands at most (for example
+    10^9 rows per batch for trillions of rows).
     """
     spark = df.sparkSession
     name = table_name or target.location
