@@ -246,3 +246,102 @@ def test_wiki_pattern_coverage(spark, tables_dir):
     expected = [(k, name, len(texts[k]), sum(bool(re.search(p, t, flags)) for t in texts[k]))
                 for k, ps in pats.items() for name, p in ps]
     check(wiki.wiki_pattern_coverage(spark, tables_dir), expected)
+
+
+def brute_pairs(tables_dir):
+    cols = ["ordinal", "imdb_id", "url", "title", "imdb_link", "director", "writers", "producers", "starring",
+            "composers", "cinematography", "editors", "production_company", "distributor", "country", "language",
+            "based_on", "alt_titles", "box_office", "budget", "release_date", "running_time"]
+    wiki_rows = [dict(zip(cols, r)) for r in B.clean_wiki(tables_dir)]
+    meta = B.clean_metadata(tables_dir)
+    return [(w, m) for w in wiki_rows for m in meta if w["imdb_id"] is not None and w["imdb_id"] == m["imdb_id"]]
+
+
+def test_join_and_reports(spark, tables_dir):
+    import datetime as dt
+
+    from reelforge.plans import movies as M
+
+    pairs = brute_pairs(tables_dir)
+    joined = [(m["imdb_id"], w["ordinal"], m["id"], w["title"], m["title"], w["running_time"], m["runtime"],
+               w["budget"], None if m["budget"] is None else float(m["budget"]), w["box_office"], m["revenue"],
+               w["release_date"], m["release_date"]) for w, m in pairs]
+    check(M.join_wiki_metadata(spark, tables_dir), joined)
+    check(M.title_mismatches(spark, tables_dir), [(j[0], j[1], j[2], j[3], j[4]) for j in joined if j[3] is None or j[4] is None or j[3] != j[4]])
+    check(M.missing_metadata_titles(spark, tables_dir), [(j[0], j[1], j[2], j[3]) for j in joined if j[4] in (None, "")])
+    conflict = [j for j in joined if j[11] is not None and j[12] is not None and j[11] > dt.date(1996, 1, 1) and j[12] < dt.date(1965, 1, 1)]
+    check(M.release_date_conflicts(spark, tables_dir), [(j[0], j[1], j[2], j[11], j[12]) for j in conflict])
+
+    def fill(meta_value, wiki_value):
+        return wiki_value if meta_value == 0 else meta_value
+
+    check(M.fill_zero_from_wiki(spark, tables_dir),
+          [(j[0], j[1], j[2], fill(j[6], j[5]), fill(j[8], j[7]), fill(j[10], j[9])) for j in joined])
+    check(M.box_office_below_billion(spark, tables_dir),
+          [(j[0], j[1], j[2], j[9], j[10] if j[10] is not None else 0.0) for j in joined if j[9] is not None and j[9] < 1e9])
+    from collections import Counter
+
+    pairs_count = Counter()
+    for j in joined:
+        for field, x, y in (("runtime", j[5], j[6]), ("budget", j[7], j[8]), ("revenue", j[9], j[10])):
+            pairs_count[(field, 0.0 if x is None else x, 0.0 if y is None else y)] += 1
+    check(M.paired_source_values(spark, tables_dir), [(*k, v) for k, v in pairs_count.items()])
+    summary = []
+    for field, a, b in (("title", 3, 4), ("runtime", 5, 6), ("budget", 7, 8), ("revenue", 9, 10), ("release_date", 11, 12)):
+        both = sum(j[a] is None and j[b] is None for j in joined)
+        one = sum((j[a] is None) != (j[b] is None) for j in joined)
+        eq = sum(j[a] is not None and j[b] is not None and j[a] == j[b] for j in joined)
+        summary.append((field, both, one, eq, len(joined) - both - one - eq))
+    check(M.source_disagreement_summary(spark, tables_dir), summary)
+    kept = [row for row, j in zip(B.build_movies(tables_dir), joined) if j not in conflict]
+    assert len(B.build_movies(tables_dir)) == len(joined)
+    check(M.build_movies_without_conflicts(spark, tables_dir), kept)
+
+
+def test_widen_wiki_records(spark, tables_dir):
+    recs = B.records(tables_dir)
+    keys = sorted({k for _, _, rec in recs for k in rec})
+    df = wiki.widen_wiki_records(spark, tables_dir)
+    assert df.columns[0] == "ordinal" and len(df.columns) == len(keys) + 1
+    lowered = [k.lower() for k in keys]
+    assert len(set(lowered)) < len(keys) or df.columns[1:] == keys
+    expected = [(o, *[B.field_text(rec.get(k, B.ABSENT)) for k in keys]) for o, _, rec in recs]
+    check(df, expected)
+
+
+def test_movies_column_profile_and_constants(spark, tables_dir):
+    from reelforge.plans import movies as M
+
+    rows = B.build_movies(tables_dir)
+    df = M.build_movies(spark, tables_dir)
+    types = {f.name: f.dataType.simpleString().upper() for f in df.schema.fields}
+    expected = []
+    constants = []
+    for i, name in enumerate(df.columns):
+        values = [r[i] for r in rows]
+        nulls = sum(v is None for v in values)
+        expected.append((name, types[name], nulls, len(values) - nulls))
+        if values and len(set(values)) == 1:
+            v = values[0]
+            constants.append((name, None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v))))
+    check(M.movies_column_profile(spark, tables_dir), expected)
+    check(M.constant_movie_columns(spark, tables_dir), constants)
+
+
+def test_unrated_movies(spark, tables_dir):
+    from reelforge.plans import ratings as R
+
+    rated = {r["movieId"] for r in B.read_rows(tables_dir, "user_ratings")}
+    expected = [(r[0], r[1], r[2]) for r in B.build_movies(tables_dir) if r[1] not in rated]
+    check(R.unrated_movies(spark, tables_dir), expected)
+
+
+def test_sample_metadata_rows_laws(spark, tables_dir):
+    from collections import Counter
+
+    rows = Counter(tuple(r.values()) for r in B.read_rows(tables_dir, "film_metadata"))
+    a = [tuple(r) for r in metadata.sample_metadata_rows(spark, tables_dir).collect()]
+    b = [tuple(r) for r in metadata.sample_metadata_rows(spark, tables_dir).collect()]
+    assert len(a) == min(5, sum(rows.values()))
+    assert all(Counter(a)[r] <= rows[r] for r in set(a))
+    assert Counter(a) == Counter(b)
