@@ -1,6 +1,6 @@
 """Conversions of exported text columns to typed values.
 
-Spark's own string casts are more lenient than a data contract wants (they
+Spark's own string casts are more lenient than a data check wants (they
 accept "1d", "NaN", "2020-1-1" or "2020"), so each conversion first checks the
 text's shape and only then casts.  A value that passes the shape check but is
 out of range (a 20-digit integer, 31 February) still fails.

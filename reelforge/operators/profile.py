@@ -63,7 +63,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
     distinct values are range-partitioned and each partition's running
     counts are offset by the counts of earlier partitions, which gives every
     distinct value its rank interval without gathering a column in one task.
-    Only the few values at the wanted ranks reach the driver's plan.
+    Only the few values at the wanted ranks are kept.
     Returns ``column_name, n, q0, q1, ...``.
     """
     spark = df.sparkSession

@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result, for every ``.sql`` file beside the jobs."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -215,6 +215,7 @@ def test_drop_sparse_wiki_columns(spark, tables_dir):
 def test_records_that_are_not_objects_fail_naming_the_ordinal(spark):
     from reelforge.operators.records import parse_records
 
+    # A record that is not an object, made up for the test.
     df = spark.createDataFrame([(7, "[1, 2]"), (8, '{"a": 1}')], "ordinal long, record string")
     with pytest.raises(Exception, match="ordinal 7"):
         parse_records(df).collect()
@@ -224,6 +225,7 @@ def test_duplicate_keys_keep_the_last_value(spark):
     from reelforge.functions import json_values as J
     from reelforge.operators.records import parse_records
 
+    # A record with a repeated key, made up for the test.
     df = spark.createDataFrame([(1, '{"a": "x", "a": "y"}')], "ordinal long, record string")
     out = parse_records(df).select(J.column(J.field_text(J.value_of("fields", "a")))).collect()
     assert out[0][0] == "y"

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from reelforge.plans import load, metadata, movies, quality, ratings, reference_sql, streams, wiki
+from reelforge.plans import load, metadata, movies, quality, ratings, result_sql, streams, wiki
 from tests.compare import diff, duckdb_rows, multiset
 from tests.conftest import tables_root
 
@@ -14,12 +14,12 @@ for module in (wiki, metadata, movies, ratings, load, quality, streams):
     for attr in dir(module):
         JOBS.setdefault(attr, getattr(module, attr))
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql_statement(spark, name, scale):
     tables_dir = os.path.join(tables_root(), scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")
