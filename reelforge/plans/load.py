@@ -53,11 +53,16 @@ class StageError(RuntimeError):
     """A named stage of the load failed."""
 
 
-def _stage(name: str, fn):
+def _stage(name: str, fn, spark: SparkSession | None = None):
+    """Run one named stage; its Spark jobs carry the stage name as their description."""
+    sc = (spark or SparkSession.active()).sparkContext
+    sc.setJobDescription(f"film load: {name}")
     try:
         return fn()
     except Exception as exc:
         raise StageError(f"stage '{name}' failed: {exc}") from exc
+    finally:
+        sc.setJobDescription(None)
 
 
 def check_metadata_types(spark: SparkSession, tables_dir: str) -> None:
@@ -99,10 +104,7 @@ def run_etl(
             lambda: sinks.replace_table(enriched, targets.movies_with_ratings, "movies_with_ratings"),
         )
     )
-    raw = ratings_in_arrival_order(spark, tables_dir)
-    results.append(
-        _stage("load ratings", lambda: sinks.append_in_batches(raw, targets.ratings, "position", batch_rows, "ratings"))
-    )
+    results.append(_stage("load ratings", lambda: append_ratings(spark, tables_dir, targets.ratings, batch_rows)))
     return results
 
 
@@ -155,7 +157,8 @@ def _existing_ratings_target(spark: SparkSession, tables_dir: str, name: str) ->
 
 def append_ratings(spark: SparkSession, tables_dir: str, target: sinks.Target, batch_rows: int = BATCH_ROWS) -> sinks.WriteResult:
     """Append every raw rating to the target in arrival-order batches, without looking at its content."""
-    return sinks.append_in_batches(ratings_in_arrival_order(spark, tables_dir), target, "position", batch_rows, "ratings")
+    path = table_path(tables_dir, RATINGS)
+    return sinks.append_files_in_batches(spark, path, target, RATINGS_SCHEMA, batch_rows, "ratings")
 
 
 def append_ratings_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,31 @@ def test_batched_append_writes_batches_in_arrival_order(spark, sf0001, workdir):
     assert rows(sinks.read_target(spark, target)) == rows(src)
 
 
+def test_staged_batches_of_any_frame(spark, sf0001, workdir):
+    target = sinks.Target.path(os.path.join(workdir, "ratings"))
+    positioned = load.ratings_in_arrival_order(spark, sf0001)
+    result = sinks.append_in_batches(positioned, target, "position", batch_rows=4000)
+    assert result.rows_written == positioned.count()
+    assert rows(sinks.read_target(spark, target)) == rows(user_ratings(spark, sf0001))
+
+
+def test_batches_span_files(spark, sf0001, workdir):
+    import pyarrow.parquet as pq
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{sf0001}/user_ratings.parquet")
+    step = 3001
+    for i in range(0, table.num_rows, step):
+        pq.write_table(table.slice(i, step), f"{landing}/part-{i // step:03d}.parquet")
+    target = sinks.Target.path(os.path.join(workdir, "ratings"))
+    from reelforge.sources.tables import RATINGS_SCHEMA
+
+    result = sinks.append_files_in_batches(spark, landing, target, RATINGS_SCHEMA, batch_rows=5000)
+    assert result.rows_written == table.num_rows
+    assert rows(sinks.read_target(spark, target)) == rows(user_ratings(spark, sf0001))
+
+
 def test_failing_batch_stops_the_load_and_keeps_earlier_batches(spark, sf0001, workdir, monkeypatch):
     target = sinks.Target.path(os.path.join(workdir, "ratings"))
     real_write = sinks.write_counted
