@@ -86,17 +86,20 @@ def metadata_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating checks from one scan: rows are reduced to distinct rows with copy counts first."""
     r = user_ratings(spark, tables_dir)
-    per_row = r.agg(F.count(F.lit(1)).alias("__total"), F.count_if(F.col("userId").isNull()).alias("null_user"))
-    repeated = r.groupBy("userId", "movieId", "rating", "timestamp").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row")
+    distinct_rows = r.groupBy("userId", "movieId", "rating", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    per_row = distinct_rows.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("__total"),
+        F.coalesce(F.sum(F.when(F.col("userId").isNull(), F.col("n"))), F.lit(0)).alias("null_user"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"),
     )
     ids = film_metadata(spark, tables_dir).select("id").distinct()
-    per_film = r.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"))
+    per_film = distinct_rows.groupBy("movieId").agg(F.sum("n").alias("n"))
     unknown = per_film.join(ids, per_film["movieId"].cast("string") == ids["id"], "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_movie")
     )
-    counts = per_row.crossJoin(repeated).crossJoin(unknown)
+    counts = per_row.crossJoin(unknown)
     return _checks("user_ratings", counts.select("__total"), counts.drop("__total"), ["null_user", "repeated_row", "unknown_movie"])
 
 
