@@ -35,6 +35,7 @@ def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -
 
 
 def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped-record checks: missing link or director, series, repeated ids, values that do not parse."""
     parsed = W.parsed_records(spark, tables_dir)
     f = W.FIELDS
     flagged = parsed.select(
@@ -71,6 +72,7 @@ def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metadata_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata checks: adult flag, unreadable id, malformed film-database id, repeated ids."""
     raw = film_metadata(spark, tables_dir)
     reasons = M.metadata_failure_reasons()
     per_row = raw.agg(
