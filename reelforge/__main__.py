@@ -3,6 +3,7 @@
     python -m reelforge run-etl --tables /data/film_tables --target /warehouse/films
     python -m reelforge refresh-movies --tables ... --target ...
     python -m reelforge resume-ratings --tables ... --target ...
+    python -m reelforge verify-ratings --tables ... --target ...
     python -m reelforge report data_quality_report --tables ... --output /reports/quality
 
 On a cluster, ship the package (``--py-files reelforge.zip``) and submit
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.plans import load, metadata, movies, quality, ratings, streams, wiki
 from reelforge.sources import sinks
-from reelforge.sources.tables import RATINGS, table_path, user_ratings
+from reelforge.sources.tables import user_ratings
 
 
 def jobs() -> dict:
@@ -39,6 +40,9 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelforge", description="Film-catalogue load and reports on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
+    verify = sub.add_parser("verify-ratings", help="fail unless the ratings target holds every raw rating")
+    verify.add_argument("--tables", required=True)
+    verify.add_argument("--target", required=True)
     for name in ("run-etl", "refresh-movies", "resume-ratings"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder with one Parquet table per input")
@@ -55,6 +59,12 @@ def main(argv: list[str] | None = None) -> None:
         results = load.run_etl(spark, args.tables, load.Targets.under(args.target), args.batch_rows)
     elif args.command == "refresh-movies":
         results = [load.refresh(spark, args.tables, load.Targets.under(args.target).movies)]
+    elif args.command == "verify-ratings":
+        target = load.Targets.under(args.target).ratings
+        report = ratings.reconcile_ratings(user_ratings(spark, args.tables), sinks.read_target(spark, target))
+        ratings.assert_reconciled(report)
+        print(json.dumps({"table": "ratings", "reconciled": True}))
+        return
     elif args.command == "resume-ratings":
         target = load.Targets.under(args.target).ratings
         _, written = load.resume(spark, user_ratings(spark, args.tables), target)

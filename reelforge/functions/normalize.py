@@ -33,11 +33,6 @@ def strip_citations(text: Column) -> Column:
     return F.regexp_replace(text, P.UNICODE + P.CITATION, "")
 
 
-def money_match(text: Column) -> Column:
-    """True when the text contains money form A or form B, ignoring case."""
-    return text.rlike(MONEY_EITHER)
-
-
 def money_text(text: Column) -> Column:
     """The leftmost money match (form A preferred at the same start), or null."""
     return F.regexp_substr(text, F.lit(MONEY_EITHER))
@@ -73,11 +68,6 @@ def prepare_budget(text: Column) -> Column:
     return strip_citations(collapse_money_ranges(text))
 
 
-def date_match(text: Column) -> Column:
-    """True when the text contains any of the four date forms (month names case-sensitive)."""
-    return text.rlike(DATE_ANY)
-
-
 def _date_pattern(single_digit_days: bool) -> str:
     if single_digit_days:
         return DATE_ANY.replace(r"\s[123]\d,", r"\s[123]?\d,")
@@ -127,11 +117,6 @@ def parse_date(text: Column, single_digit_days: bool = False) -> Column:
     return date_from_match(date_text(text, single_digit_days), single_digit_days)
 
 
-def duration_match(text: Column) -> Column:
-    """True when the text contains the running-time pattern (case-sensitive)."""
-    return text.rlike(DURATION_PATTERN)
-
-
 def duration_text(text: Column) -> Column:
     """The leftmost running-time match, or null."""
     return F.regexp_substr(text, F.lit(DURATION_PATTERN))

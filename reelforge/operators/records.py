@@ -73,17 +73,6 @@ def fold_keys(fields: str, keys: Sequence[str]) -> tuple[str, str]:
     return remaining, folded
 
 
-def folded_object_text(fields: str, keys: Sequence[str]) -> str:
-    """JSON object text of the folded keys present, in ``keys`` order; null when none is present."""
-    parts = ", ".join(
-        f"CASE WHEN {J.has_key(fields, k)} THEN concat({J.lit(json.dumps(k, ensure_ascii=False) + ':')}, "
-        f"{J.value_json(J.value_of(fields, k))}) END"
-        for k in keys
-    )
-    members = f"filter(array({parts}), x -> x IS NOT NULL)"
-    return f"(CASE WHEN {J.any_key(fields, keys)} THEN concat('{{', array_join({members}, ','), '}}') END)"
-
-
 def merge_synonyms(fields: str, synonyms: Mapping[str, Sequence[str]]) -> str:
     """Rename synonym keys onto their targets.
 

@@ -45,11 +45,6 @@ def rating_counts_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_counts(user_ratings(spark, tables_dir))
 
 
-def rating_count_columns(ratings: DataFrame, values=None) -> DataFrame:
-    """One row per film, one count column per observed score (``rating_0.5`` ...)."""
-    return tables.pivot_counts(ratings, "movieId", "rating", "userId", values=values, prefix=RATING_PREFIX)
-
-
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values=None) -> DataFrame:
     """Movies with one zero-filled count column per observed rating score.
 
@@ -119,7 +114,11 @@ def assert_reconciled(report: DataFrame) -> None:
 
 
 def reconcile_loaded_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per film, raw rating rows against rows in the ratings target."""
+    """Per film, raw rating rows against rows in the ratings target.
+
+    :func:`assert_reconciled` turns the report into a pass/fail check
+    (``python -m reelforge verify-ratings``).
+    """
     return reconcile_ratings(user_ratings(spark, tables_dir), loaded_ratings(spark, tables_dir))
 
 

@@ -25,14 +25,17 @@ FIELDS = records.FIELDS
 
 
 def sql(text: str) -> Column:
+    """A Column from Spark SQL expression text."""
     return J.column(text)
 
 
 def is_film(fields: str = FIELDS) -> str:
+    """A film record has a film-database link, a director key and no episode count."""
     return records.key_checks(fields, any_of=W.DIRECTOR_KEYS, all_of=(W.LINK_KEY,), none_of=(W.SERIES_KEY,))
 
 
 def film_failure_reasons(fields: str = FIELDS) -> str:
+    """Why a record is not a usable film, in a fixed order."""
     return records.failure_reasons(
         [
             ("no_imdb_link", f"NOT {J.has_key(fields, W.LINK_KEY)}"),
@@ -48,18 +51,6 @@ def imdb_id_of(fields: str = FIELDS) -> str:
     return f"(CASE WHEN {J.is_string(link)} THEN regexp_substr({J.as_string(link)}, {J.lit(P.IMDB_ID)}) END)"
 
 
-def merged_value(fields: str, target: str) -> str:
-    return J.first_present(fields, W.precedence(target))
-
-
-def release_date_value(fields: str = FIELDS) -> str:
-    return merged_value(fields, "Release date")
-
-
-def running_time_value(fields: str = FIELDS) -> str:
-    return merged_value(fields, "Running time")
-
-
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with their parsed ``fields`` map."""
     return records.parse_records(wiki_records(spark, tables_dir))

@@ -178,3 +178,46 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
         assert out[name]["n"] == len(values)
         for i, p in enumerate((0.25, 0.5, 0.75)):
             assert abs(out[name][f"q{i}"] - float(np.quantile(values, p))) < 1e-9
+
+
+def test_cast_if_clean_keeps_text_for_a_bad_column(spark):
+    from reelforge.plans.metadata import cast_if_clean
+
+    df = spark.createDataFrame([("1", "1.5"), ("2", "x"), (None, "")], "a string, b string")
+    out, kept_text = cast_if_clean(df, {"a": "bigint", "b": "double"})
+    assert kept_text == ["b"]
+    assert dict(out.dtypes) == {"a": "bigint", "b": "string"}
+
+
+def test_filter_by_keys_counts_presence(spark):
+    from reelforge.operators.records import filter_by_keys, parse_records
+
+    # Small records made up for the test.
+    df = spark.createDataFrame(
+        [(1, '{"Director": null, "imdb_link": "x"}'), (2, '{"Directed by": "a"}'), (3, '{"Director": "b", "imdb_link": "y", "No. of episodes": 3}')],
+        "ordinal long, record string",
+    )
+    kept = filter_by_keys(parse_records(df), any_of=["Director", "Directed by"], all_of=["imdb_link"], none_of=["No. of episodes"])
+    assert [r["ordinal"] for r in kept.collect()] == [1]
+
+
+def test_slice_rows_with_negative_bounds(spark):
+    df = spark.range(0, 50, 5).withColumnRenamed("id", "o")
+    assert [r["o"] for r in tables.slice_rows(df, "o", 2, 4).orderBy("o").collect()] == [10, 15]
+    assert [r["o"] for r in tables.slice_rows(df, "o", -2, 10).orderBy("o").collect()] == [40, 45]
+
+
+def test_non_string_values_and_extract_first(spark):
+    df = spark.createDataFrame([('"a"',), ("[1]",), ("null",), ("2",), ('{"k": 1}',)], "j string")
+    out = profile.non_string_values(df.select(F.parse_json("j").alias("v")), "v")
+    assert sorted(r["value_type"] for r in out.collect()) == ["array", "number", "object"]
+    links = spark.createDataFrame([("https://x/title/tt12345678/",), ("none",)], "t string")
+    got = [r[0] for r in links.select(N.extract_first(F.col("t"), r"tt[0-9]{7}")).collect()]
+    assert got == ["tt1234567", None]
+
+
+def test_rmse(spark):
+    from reelforge.operators.predict import rmse
+
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0)], "y double, p double")
+    assert abs(rmse(df, "y", "p") - (0.5 ** 0.5)) < 1e-12
