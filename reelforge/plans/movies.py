@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.functions.patterns import IMDB_ID
 from reelforge.operators import profile, reconcile, tables
 from reelforge.plans.metadata import clean_metadata
 from reelforge.plans.wiki import clean_wiki_movies
@@ -46,6 +47,10 @@ def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     wiki = clean_wiki_movies(spark, tables_dir)
     meta = clean_metadata(film_metadata(spark, tables_dir))
+    # Scraped ids are always tt plus seven digits, so metadata rows with any
+    # other id (0, empty, junk) cannot pair; dropping them before the shuffle
+    # also keeps a repeated junk id from becoming one oversized join key.
+    meta = meta.filter(F.col("imdb_id").rlike("^" + IMDB_ID + "$"))
     return reconcile.join_with_suffixes(wiki, meta, "imdb_id", ("_wiki", "_kaggle"))
 
 
