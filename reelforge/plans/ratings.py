@@ -15,8 +15,8 @@ from reelforge.functions.casts import epoch_seconds_to_timestamp
 from reelforge.operators import approx, predict, profile, reconcile, tables
 from reelforge.plans.metadata import kept_metadata
 from reelforge.plans.movies import build_movies
-from reelforge.sources.sinks import work_root
-from reelforge.sources.tables import film_metadata, loaded_ratings, user_ratings
+from reelforge.sources.sinks import file_order_positions, work_root
+from reelforge.sources.tables import RATINGS, film_metadata, loaded_ratings, table_path, user_ratings
 
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 RATING_PREFIX = "rating_"
@@ -199,3 +199,64 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = test.join(known_users, "userId", "left_semi").join(known_films, "movieId", "left_semi")
     model = predict.fit_bias_model(train)
     return model.predict(test).select("userId", "movieId", "timestamp", "rating", "prediction")
+
+
+# Epoch seconds of 9999-12-31 23:59:59 UTC and 2100-01-01 00:00:00 UTC.
+LAST_SECOND = 253402300799
+YEAR_2100 = 4102444800
+
+
+def millisecond_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings whose time only makes sense in milliseconds: beyond the year 9999 as seconds, before 2100 as milliseconds.
+
+    These rows have no rating time (``rated_at`` is null), so time-based
+    reports and streams leave them out.
+    """
+    r = user_ratings(spark, tables_dir)
+    ms = F.col("timestamp")
+    return r.filter((ms > LAST_SECOND) & (ms < F.lit(YEAR_2100) * 1000)).select(
+        "userId", "movieId", "rating", "timestamp", epoch_seconds_to_timestamp(F.floor(ms / 1000)).alias("rated_at_if_ms")
+    )
+
+
+def late_arrivals(ratings_in_order: DataFrame, allowance_seconds: int, chunks: int | None = None) -> DataFrame:
+    """Rows whose rating time is more than ``allowance_seconds`` behind the latest time seen before them.
+
+    ``ratings_in_order`` carries a 0-based arrival ``position``.  Positions are
+    cut into contiguous, equal chunks; the latest time of every earlier chunk
+    comes from a small table of chunk maxima, and the latest time earlier in
+    the same chunk from a window over that chunk alone, so no window spans
+    the whole input.  Rows without a rating time are never late.
+    """
+    spark = ratings_in_order.sparkSession
+    if chunks is None:
+        chunks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    timed = ratings_in_order.withColumn("__t", F.unix_seconds(F.col("rated_at").cast("timestamp")))
+    n = timed.agg(F.max("position")).collect()[0][0]
+    size = max(1, -(-((n or 0) + 1) // chunks))
+    chunked = timed.withColumn("__chunk", F.floor(F.col("position") / size).cast("long"))
+    chunk_max = chunked.groupBy("__chunk").agg(F.max("__t").alias("__m"))
+    before_chunk = chunk_max.select(
+        "__chunk",
+        F.max("__m").over(Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("__prev"),
+    )
+    in_chunk = F.max("__t").over(Window.partitionBy("__chunk").orderBy("position").rowsBetween(Window.unboundedPreceding, -1))
+    seen = chunked.withColumn("__in", in_chunk).join(F.broadcast(before_chunk), "__chunk")
+    latest = F.greatest(F.col("__prev"), F.col("__in"))
+    out = seen.withColumn("latest_seen", latest).filter(F.col("__t") < F.col("latest_seen") - allowance_seconds)
+    return out.select(
+        "position", "userId", "movieId", "rating", "timestamp", "rated_at",
+        epoch_seconds_to_timestamp(F.col("latest_seen")).alias("latest_seen_at"),
+        (F.col("latest_seen") - F.col("__t")).alias("seconds_late"),
+    )
+
+
+def late_rating_arrivals(spark: SparkSession, tables_dir: str, allowance_seconds: int = 2 * 86400) -> DataFrame:
+    """Ratings that arrive more than two days behind the latest rating time already seen in arrival order.
+
+    These are the rows a streaming daily count with a two-day lateness
+    allowance leaves out.
+    """
+    ordered = file_order_positions(spark, table_path(tables_dir, RATINGS))
+    ordered = ordered.withColumn("rated_at", epoch_seconds_to_timestamp(F.col("timestamp")))
+    return late_arrivals(ordered, allowance_seconds)

@@ -102,3 +102,26 @@ def test_movies_with_rating_counts_cells_sum_to_counted_rows(spark, tables_dir):
     for row in wide.collect():
         total = sum(row[c] for c in count_cols)
         assert total == per_movie.get(row["kaggle_id"], 0)
+
+
+def test_late_arrivals_match_a_running_maximum(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from reelforge.sources.tables import RATINGS, table_path
+
+    rows = pq.read_table(table_path(sf0001, RATINGS)).to_pylist()
+    allowance = 2 * 86400
+    expected, latest = [], None
+    for pos, r in enumerate(rows):
+        t = r["timestamp"] if r["timestamp"] <= ratings.LAST_SECOND else None
+        if t is not None and latest is not None and t < latest - allowance:
+            expected.append((pos, latest - t))
+        if t is not None:
+            latest = t if latest is None else max(latest, t)
+    got = sorted((r["position"], r["seconds_late"]) for r in ratings.late_rating_arrivals(spark, sf0001).collect())
+    assert got == expected
+
+
+def test_millisecond_timestamps(spark, sf0001):
+    out = ratings.millisecond_timestamps(spark, sf0001).collect()
+    assert all(r["timestamp"] > ratings.LAST_SECOND and r["rated_at_if_ms"] is not None for r in out)
