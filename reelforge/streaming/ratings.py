@@ -135,3 +135,15 @@ def daily_volume(
         "path", target_path
     )
     return _start(writer, available_now)
+
+
+def compact_change_log(spark: SparkSession, change_log: str, keys: Sequence[str], snapshot: str) -> int:
+    """Write the current value per key to ``snapshot`` (a fresh folder) and return its row count.
+
+    The change log grows by one folder per micro-batch; a snapshot holds one
+    row per key, computed with one partially aggregated pass over the log.
+    The log itself is left in place for the stream to keep appending.
+    """
+    current = latest_values(spark, change_log, keys)
+    current.write.mode("errorifexists").parquet(snapshot)
+    return spark.read.parquet(snapshot).count()

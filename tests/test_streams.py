@@ -69,3 +69,14 @@ def test_daily_volume_closes_days_behind_the_watermark(spark, sf0001, workdir):
     exact = {r["day"]: r["n"] for r in timed.groupBy(F.to_date("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     for r in out.collect():
         assert 0 < r["ratings"] <= exact[r["day"]]
+
+
+def test_compacted_change_log_holds_the_current_counts(spark, sf0001, workdir):
+    landing = os.path.join(workdir, "landing")
+    split_source(sf0001, landing, 2)
+    log, ck, snap = os.path.join(workdir, "log"), os.path.join(workdir, "ck"), os.path.join(workdir, "snapshot")
+    S.running_counts(S.ratings_stream(spark, landing, 1), log, ck).awaitTermination()
+    n = S.compact_change_log(spark, log, ["movieId", "rating"], snap)
+    expected = R.rating_counts_long(spark, sf0001)
+    assert n == expected.count()
+    assert multiset(spark.read.parquet(snap).collect()) == multiset(expected.collect())
