@@ -44,10 +44,11 @@ def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         W.sql(f"NOT {J.any_key(f, DIRECTOR_KEYS)}").alias("no_director"),
         W.sql(J.has_key(f, SERIES_KEY)).alias("series"),
         W.sql(W.is_film(f)).alias("film"),
+        W.sql(W.imdb_id_of(f)).alias("imdb_id"),
     )
-    texts = W.field_texts(flagged, keep=("no_imdb_link", "no_director", "series", "film"))
+    texts = W.field_texts(flagged, keep=("no_imdb_link", "no_director", "series", "film", "imdb_id"))
     parsed_values = texts.select(
-        "no_imdb_link", "no_director", "series", "film", *[f"{k}_present" for k in W.PARSED_FIELDS],
+        "no_imdb_link", "no_director", "series", "film", "imdb_id", *[f"{k}_present" for k in W.PARSED_FIELDS],
         N.parse_money(N.prepare_box_office(F.col("box_office_text"))).alias("box_office"),
         N.parse_money(N.prepare_budget(F.col("budget_text"))).alias("budget"),
         N.parse_date(F.col("release_date_text")).alias("release_date"),
@@ -59,13 +60,15 @@ def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("no_director").alias("no_director"),
         F.count_if("series").alias("series"),
         F.count_if("film").alias("__films"),
+        # Films kept by keep-first deduplication: one per distinct id, plus one for all null ids.
+        F.count_distinct(F.when(F.col("film"), F.col("imdb_id"))).alias("__ids"),
+        F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0)).alias("__null_id"),
         F.count_if(F.col("box_office_present") & F.col("box_office").isNull()).alias("unparsed_box_office"),
         F.count_if(F.col("budget_present") & F.col("budget").isNull()).alias("unparsed_budget"),
         F.count_if(F.col("release_date_present") & F.col("release_date").isNull()).alias("unparsed_release_date"),
         F.count_if(F.col("running_time_present") & (F.col("running_time") == 0)).alias("zero_running_time"),
     )
-    dedup = W.deduplicated_films(spark, tables_dir).agg(F.count(F.lit(1)).alias("__dedup"))
-    counts = per_record.crossJoin(dedup).withColumn("duplicate_imdb_id", F.col("__films") - F.col("__dedup"))
+    counts = per_record.withColumn("duplicate_imdb_id", F.col("__films") - F.col("__ids") - F.col("__null_id"))
     names = ["no_imdb_link", "no_director", "series", "duplicate_imdb_id", "unparsed_box_office", "unparsed_budget",
              "unparsed_release_date", "zero_running_time"]
     return _checks("wiki_film_records", counts.select("__total"), counts.drop("__total"), names)
