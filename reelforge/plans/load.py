@@ -19,7 +19,7 @@ from reelforge.operators import tables
 from reelforge.plans import metadata as meta_plan
 from reelforge.plans.movies import build_movies
 from reelforge.plans.ratings import RATING_COLUMNS, movies_with_ratings
-from reelforge.sources import sinks
+from reelforge.sources import files, sinks
 from reelforge.sources.tables import (
     METADATA,
     RATINGS,
@@ -161,6 +161,16 @@ def append_ratings(spark: SparkSession, tables_dir: str, target: sinks.Target, b
     return sinks.append_files_in_batches(spark, path, target, RATINGS_SCHEMA, batch_rows, "ratings")
 
 
+def append_ratings_csv(spark: SparkSession, csv_path: str, target: sinks.Target, batch_rows: int = BATCH_ROWS) -> sinks.WriteResult:
+    """Append a raw ratings CSV export (header, declared schema) in arrival-order batches.
+
+    Positions come from the file splits, so the file is never copied to find
+    its order; the batches are staged once and appended one by one.
+    """
+    raw = files.read_csv(spark, csv_path, RATINGS_SCHEMA)
+    return sinks.append_in_batches(files.arrival_positions(raw), target, "position", batch_rows, "ratings")
+
+
 def append_ratings_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all raw ratings to an existing ratings target; return the target's content afterwards."""
     target = _existing_ratings_target(spark, tables_dir, "append")

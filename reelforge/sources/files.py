@@ -78,3 +78,35 @@ def read_csv(
             ]
         )
     return df
+
+
+def arrival_positions(df: DataFrame, position: str = "position") -> DataFrame:
+    """Add each row's 0-based position in arrival order to a file-based DataFrame (CSV, JSON, ...).
+
+    Arrival order is file path, then byte offset of the input split, then
+    line order inside the split.  Rows of one split are read in order into
+    one partition, so ``monotonically_increasing_id`` is contiguous within a
+    split; a small table of per-split row counts (one row per split, so
+    bounded by the file listing) gives each split its offset.  No row is
+    shuffled.  ``df`` must come straight from a file scan.
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__mid"),
+    )
+    splits = tagged.groupBy("__file", "__start").agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    offsets = splits.select(
+        "__file",
+        "__start",
+        "__first",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+    )
+    return (
+        tagged.join(F.broadcast(offsets), ["__file", "__start"])
+        .withColumn(position, (F.col("__offset") + F.col("__mid") - F.col("__first")).cast("long"))
+        .drop("__file", "__start", "__mid", "__first", "__offset")
+    )

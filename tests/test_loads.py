@@ -164,3 +164,25 @@ def test_file_order_positions_are_contiguous(spark, sf0001):
     n = pos.count()
     stats = pos.agg(F.min("position"), F.max("position"), F.count_distinct("position")).collect()[0]
     assert tuple(stats) == (0, n - 1, n)
+
+
+def test_append_ratings_csv(spark, sf0001, workdir):
+    import csv
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{sf0001}/user_ratings.parquet").to_pylist()
+    path = os.path.join(workdir, "ratings.csv")
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(COLS)
+        for r in rows:
+            w.writerow(["" if r[c] is None else r[c] for c in COLS])
+    target = sinks.Target.path(os.path.join(workdir, "ratings"))
+    result = load.append_ratings_csv(spark, path, target, batch_rows=4000)
+    assert result.rows_written == len(rows)
+    assert rows_of(sinks.read_target(spark, target)) == multiset([tuple(r[c] for c in COLS) for r in rows])
+
+
+def rows_of(df):
+    return multiset(df.select(*COLS).collect())

@@ -73,3 +73,27 @@ def test_small_table_operators(spark):
     assert renamed.columns == ["Budget", "box_office", "x_budget"]
     assert tables.select_columns(df, ["Box office", "Budget"]).columns == ["Box office", "Budget"]
     assert df.select(F.col("`Box office`")).count() == 2
+
+
+def test_arrival_positions_of_a_split_csv(spark, sf0001, workdir):
+    from reelforge.sources.tables import RATINGS_SCHEMA
+
+    rows = pq.read_table(f"{sf0001}/user_ratings.parquet").to_pylist()
+    folder = os.path.join(workdir, "ratings_csv")
+    os.makedirs(folder)
+    step = 5000
+    for i in range(0, len(rows), step):
+        with open(os.path.join(folder, f"part-{i // step:03d}.csv"), "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(["userId", "movieId", "rating", "timestamp"])
+            for r in rows[i:i + step]:
+                w.writerow(["" if r["userId"] is None else r["userId"], r["movieId"], r["rating"], r["timestamp"]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = files.read_csv(spark, folder, RATINGS_SCHEMA)
+        out = files.arrival_positions(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["position"] for r in out) == list(range(len(rows)))
+    by_pos = {r["position"]: (r["userId"], r["movieId"], r["rating"], r["timestamp"]) for r in out}
+    assert [by_pos[i] for i in range(len(rows))] == [(r["userId"], r["movieId"], r["rating"], r["timestamp"]) for r in rows]
