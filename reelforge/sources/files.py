@@ -44,12 +44,12 @@ def read_json_array_records(spark: SparkSession, path: str, files_ordinal_stride
 def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:
     """``(ordinal, record)`` rows from JSON Lines files; splits across tasks.
 
-    The ordinal follows the scan order (file split, then line); it is unique
-    but not contiguous across splits.
+    The ordinal is the line's 0-based position across the files in path
+    order (see :func:`arrival_positions`); blank lines are skipped but keep
+    their place in the numbering.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("record"))
-    lines = lines.filter(F.trim(F.col("record")) != "")
-    return lines.select(F.monotonically_increasing_id().alias("ordinal"), "record")
+    lines = arrival_positions(spark.read.text(path), "ordinal")
+    return lines.filter(F.trim(F.col("value")) != "").select("ordinal", F.col("value").alias("record"))
 
 
 def read_csv(

@@ -30,8 +30,7 @@ def test_json_lines_records(spark, workdir):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('{"a": 1}\n\n{"b": ["x"]}\n')
     out = files.read_json_lines_records(spark, path).orderBy("ordinal").collect()
-    assert [r["record"] for r in out] == ['{"a": 1}', '{"b": ["x"]}']
-    assert len({r["ordinal"] for r in out}) == 2
+    assert [(r["ordinal"], r["record"]) for r in out] == [(0, '{"a": 1}'), (2, '{"b": ["x"]}')]
 
 
 def test_csv_round_trip_with_free_text(spark, sf001, workdir):
