@@ -149,20 +149,38 @@ def box_office_below_billion(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def id_overlap(wiki_ids: DataFrame, meta_ids: DataFrame) -> DataFrame:
+    """One row per id with its row count on each side (null ids kept apart, never matched)."""
+    w = wiki_ids.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("w"))
+    m = meta_ids.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("m"))
+    matched = w.filter(F.col("imdb_id").isNotNull()).join(m.filter(F.col("imdb_id").isNotNull()), "imdb_id", "full_outer")
+    nulls = w.filter(F.col("imdb_id").isNull()).withColumn("m", F.lit(None).cast("long")).unionByName(
+        m.filter(F.col("imdb_id").isNull()).withColumn("w", F.lit(None).cast("long")).select("imdb_id", "w", "m")
+    )
+    return matched.unionByName(nulls)
+
+
 def source_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How the two cleaned sources overlap: rows on each side, pairs, and rows without a partner."""
-    wiki = clean_wiki_movies(spark, tables_dir).select("imdb_id")
-    meta = clean_metadata(film_metadata(spark, tables_dir)).select("imdb_id")
-    wiki_ids = wiki.filter(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
-    meta_ids = meta.filter(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
-    measures = [
-        ("wiki_rows", wiki),
-        ("metadata_rows", meta),
-        ("joined_rows", wiki.join(meta, "imdb_id")),
-        ("wiki_unmatched", wiki.join(meta_ids, "imdb_id", "left_anti")),
-        ("metadata_unmatched", meta.join(wiki_ids, "imdb_id", "left_anti")),
-    ]
-    return profile.stage_counts(measures).select(F.col("stage").alias("measure"), F.col("rows").alias("value"))
+    """How the two cleaned sources overlap: rows on each side, pairs, and rows without a partner.
+
+    Both sides are reduced to row counts per id first, so the overlap is one
+    join of two per-id tables.
+    """
+    overlap = id_overlap(
+        clean_wiki_movies(spark, tables_dir).select("imdb_id"),
+        clean_metadata(film_metadata(spark, tables_dir)).select("imdb_id"),
+    )
+    w, m = F.coalesce(F.col("w"), F.lit(0)), F.coalesce(F.col("m"), F.lit(0))
+    totals = overlap.agg(
+        F.sum(w).alias("wiki_rows"),
+        F.sum(m).alias("metadata_rows"),
+        F.sum(w * m).alias("joined_rows"),
+        F.sum(F.when(m == 0, w).otherwise(0)).alias("wiki_unmatched"),
+        F.sum(F.when(w == 0, m).otherwise(0)).alias("metadata_unmatched"),
+    )
+    names = ["wiki_rows", "metadata_rows", "joined_rows", "wiki_unmatched", "metadata_unmatched"]
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("value")) for n in names]))
+    return totals.select(rows.alias("r")).select("r.*")
 
 
 def source_disagreement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

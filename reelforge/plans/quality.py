@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reelforge.functions import json_values as J
 from reelforge.functions import normalize as N
-from reelforge.operators import profile
 from reelforge.plans import metadata as M
 from reelforge.plans import wiki as W
-from reelforge.plans.movies import build_movies, join_wiki_metadata
+from reelforge.plans.movies import id_overlap
+from reelforge.plans.wiki import clean_wiki_movies
 from reelforge.plans.wiki_fields import DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
-from reelforge.sources.tables import film_metadata, user_ratings, wiki_records
+from reelforge.sources.tables import film_metadata, user_ratings
 
 
 def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -> DataFrame:
@@ -116,17 +116,34 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts after each stage of the film load, from raw inputs to the movies table."""
-    ratings = user_ratings(spark, tables_dir)
-    stages = [
-        ("wiki_raw", wiki_records(spark, tables_dir)),
-        ("wiki_films", W.filter_film_records(spark, tables_dir)),
-        ("wiki_deduplicated", W.dedup_wiki_keep_first(spark, tables_dir)),
-        ("metadata_raw", film_metadata(spark, tables_dir)),
-        ("metadata_kept", M.kept_metadata(spark, tables_dir)),
-        ("joined", join_wiki_metadata(spark, tables_dir)),
-        ("movies", build_movies(spark, tables_dir)),
-        ("ratings_raw", ratings),
-        ("ratings_counted", ratings.filter(F.col("userId").isNotNull())),
-    ]
-    return profile.stage_counts(stages)
+    """Row counts after each stage of the film load, from raw inputs to the movies table.
+
+    Each input is read once: record stages come from one pass over the parsed
+    records, metadata stages from one scan, and the joined count from per-id
+    row counts of both cleaned sides (every pair is one movies row).
+    """
+    parsed = W.parsed_records(spark, tables_dir).select(
+        W.sql(W.is_film()).alias("film"), W.sql(W.imdb_id_of()).alias("imdb_id")
+    )
+    wiki = parsed.agg(
+        F.count(F.lit(1)).alias("wiki_raw"),
+        F.count_if("film").alias("wiki_films"),
+        (F.count_distinct(F.when(F.col("film"), F.col("imdb_id")))
+         + F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0))).alias("wiki_deduplicated"),
+    )
+    meta = film_metadata(spark, tables_dir).agg(
+        F.count(F.lit(1)).alias("metadata_raw"), F.count_if(F.col("adult") == "False").alias("metadata_kept")
+    )
+    overlap = id_overlap(
+        clean_wiki_movies(spark, tables_dir).select("imdb_id"),
+        M.clean_metadata(film_metadata(spark, tables_dir)).select("imdb_id"),
+    )
+    joined = overlap.agg(F.coalesce(F.sum(F.col("w") * F.col("m")), F.lit(0)).alias("joined"))
+    rated = user_ratings(spark, tables_dir).agg(
+        F.count(F.lit(1)).alias("ratings_raw"), F.count("userId").alias("ratings_counted")
+    )
+    wide = wiki.crossJoin(meta).crossJoin(joined.withColumn("movies", F.col("joined"))).crossJoin(rated)
+    names = ["wiki_raw", "wiki_films", "wiki_deduplicated", "metadata_raw", "metadata_kept", "joined", "movies",
+             "ratings_raw", "ratings_counted"]
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("rows")) for n in names]))
+    return wide.select(rows.alias("r")).select("r.*")

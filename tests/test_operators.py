@@ -221,3 +221,9 @@ def test_rmse(spark):
 
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0)], "y double, p double")
     assert abs(rmse(df, "y", "p") - (0.5 ** 0.5)) < 1e-12
+
+
+def test_stage_counts(spark):
+    a = spark.range(5)
+    out = {r["stage"]: r["rows"] for r in profile.stage_counts([("all", a), ("even", a.filter("id % 2 = 0"))]).collect()}
+    assert out == {"all": 5, "even": 3}
