@@ -36,16 +36,17 @@ def fit_bias_model(
     train: DataFrame,
     film_shrinkage: float = 10.0,
     user_shrinkage: float = 10.0,
-    rounds: int = 2,
+    rounds: int = 1,
     low: float = 0.5,
     high: float = 5.0,
 ) -> BiasModel:
     """Fit film and user biases by alternating shrunk means of residuals.
 
     Each round re-estimates film biases given user biases and then user
-    biases given film biases; two rounds are enough for the estimates to
-    settle.  The bias tables are checkpointed so that later rounds and the
-    prediction do not recompute the whole lineage.
+    biases given film biases; further rounds change the estimates little, so
+    one round is the default (each round shuffles the training ratings twice).
+    The bias tables are checkpointed so that later rounds and the prediction
+    do not recompute the whole lineage.
     """
     work_root(train.sparkSession)
     mean = float(train.agg(F.avg("rating")).collect()[0][0])
