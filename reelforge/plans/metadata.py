@@ -8,6 +8,8 @@ quality jobs report what would fail.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,8 @@ def cast_if_clean(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, list
     """
     fails = df.agg(*[F.count_if(C.fails_conversion(F.col(c), t)).alias(c) for c, t in types.items()]).collect()[0]
     kept_text = [c for c in types if fails[c] > 0]
+    for c in kept_text:
+        warnings.warn(f"{fails[c]} value(s) of column {c} do not convert to {types[c]}; the column stays text", stacklevel=2)
     out = df.withColumns({c: C.convert(F.col(c), t) for c, t in types.items() if c not in kept_text})
     return out, kept_text
 

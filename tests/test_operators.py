@@ -184,7 +184,8 @@ def test_cast_if_clean_keeps_text_for_a_bad_column(spark):
     from reelforge.plans.metadata import cast_if_clean
 
     df = spark.createDataFrame([("1", "1.5"), ("2", "x"), (None, "")], "a string, b string")
-    out, kept_text = cast_if_clean(df, {"a": "bigint", "b": "double"})
+    with pytest.warns(UserWarning, match="column b"):
+        out, kept_text = cast_if_clean(df, {"a": "bigint", "b": "double"})
     assert kept_text == ["b"]
     assert dict(out.dtypes) == {"a": "bigint", "b": "string"}
 
