@@ -5,6 +5,7 @@
     python -m reelforge resume-ratings --tables ... --target ...
     python -m reelforge verify-ratings --tables ... --target ...
     python -m reelforge report data_quality_report --tables ... --output /reports/quality
+    python -m reelforge stream-counts --landing /landing/ratings --output ... --checkpoint ...
 
 On a cluster, ship the package (``--py-files reelforge.zip``) and submit
 ``reelforge/__main__.py`` with the same arguments.  Every job of
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelforge.plans import load, metadata, movies, quality, ratings, streams, wiki
 from reelforge.sources import sinks
 from reelforge.sources.tables import user_ratings
+from reelforge.streaming import ratings as S
 
 
 def jobs() -> dict:
@@ -48,6 +50,13 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True, help="folder with one Parquet table per input")
         p.add_argument("--target", required=True, help="folder under which the tables are written")
         p.add_argument("--batch-rows", type=int, default=load.BATCH_ROWS)
+    for name in ("stream-ingest", "stream-counts", "stream-totals", "stream-daily"):
+        p = sub.add_parser(name, help="follow a landing folder of ratings files (--once: consume what is there and stop)")
+        p.add_argument("--landing", required=True, help="folder (or file) of ratings Parquet files")
+        p.add_argument("--output", required=True, help="target, change-log or daily-volume folder")
+        p.add_argument("--checkpoint", required=True, help="checkpoint folder that records progress")
+        p.add_argument("--max-files", type=int, default=None)
+        p.add_argument("--once", action="store_true")
     rep = sub.add_parser("report")
     rep.add_argument("job", choices=sorted(jobs()))
     rep.add_argument("--tables", required=True)
@@ -55,6 +64,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"reelforge {args.command}").getOrCreate()
+    if args.command.startswith("stream-"):
+        stream = S.ratings_stream(spark, args.landing, args.max_files)
+        start = {
+            "stream-ingest": S.ingest,
+            "stream-counts": S.running_counts,
+            "stream-totals": S.running_totals,
+            "stream-daily": S.daily_volume,
+        }[args.command]
+        query = start(stream, args.output, args.checkpoint, available_now=args.once)
+        query.awaitTermination()
+        return
     if args.command == "run-etl":
         results = load.run_etl(spark, args.tables, load.Targets.under(args.target), args.batch_rows)
     elif args.command == "refresh-movies":
