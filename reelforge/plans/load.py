@@ -53,9 +53,9 @@ class StageError(RuntimeError):
     """A named stage of the load failed."""
 
 
-def _stage(name: str, fn, spark: SparkSession | None = None):
+def _stage(name: str, fn):
     """Run one named stage; its Spark jobs carry the stage name as their description."""
-    sc = (spark or SparkSession.active()).sparkContext
+    sc = SparkSession.active().sparkContext
     sc.setJobDescription(f"film load: {name}")
     try:
         return fn()
@@ -108,17 +108,11 @@ def run_etl(
     return results
 
 
-def _mode_name(mode: str) -> str:
-    return {"overwrite": "replace", "errorifexists": "create"}.get(mode, mode)
-
-
 def run_movie_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the full load into a fresh folder and return what each table write delivered."""
     targets = Targets.under(sinks.scratch_dir(spark, "movie-etl"))
     results = run_etl(spark, tables_dir, targets)
-    audit = sinks.audit_table(spark, results)
-    modes = F.create_map(*[x for m in ("overwrite", "errorifexists", "append") for x in (F.lit(m), F.lit(_mode_name(m)))])
-    return audit.select("table_name", modes[F.col("write_mode")].alias("write_mode"), "rows_written")
+    return sinks.audit_table(spark, results).select("table_name", "write_mode", "rows_written")
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

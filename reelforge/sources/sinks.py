@@ -61,6 +61,9 @@ class LoadError(RuntimeError):
         self.rows_written = rows_written
 
 
+# How the audit names Spark's save modes.
+MODE_NAMES = {"overwrite": "replace", "errorifexists": "create", "append": "append"}
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("write_mode", T.StringType()),
@@ -141,7 +144,7 @@ def write_counted(df: DataFrame, target: Target, mode: str, table_name: str, bat
     _write(observed, target, mode, batch_rows)
     elapsed = time.monotonic() - started
     rows = int(obs.get.get("rows", 0))
-    return WriteResult(table_name, mode, rows, elapsed, datetime.now(timezone.utc))
+    return WriteResult(table_name, MODE_NAMES.get(mode, mode), rows, elapsed, datetime.now(timezone.utc))
 
 
 def replace_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:
