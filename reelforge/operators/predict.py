@@ -25,9 +25,14 @@ class BiasModel:
     low: float
     high: float
 
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add a prediction clipped to the rating range; unknown films or users get bias 0."""
-        joined = df.join(self.film_bias, "movieId", "left").join(self.user_bias, "userId", "left")
+    def predict(self, df: DataFrame, out: str = "prediction", known_only: bool = False) -> DataFrame:
+        """Add a prediction clipped to the rating range.
+
+        Unknown films or users get bias 0, or, with ``known_only``, their rows
+        are left out (only rows whose film and user were both trained on).
+        """
+        how = "inner" if known_only else "left"
+        joined = df.join(self.film_bias, "movieId", how).join(self.user_bias, "userId", how)
         raw = F.lit(self.mean) + F.coalesce(F.col("b_film"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0))
         return joined.withColumn(out, F.least(F.greatest(raw, F.lit(self.low)), F.lit(self.high))).drop("b_film", "b_user")
 

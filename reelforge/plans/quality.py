@@ -10,6 +10,7 @@ from reelforge.functions import normalize as N
 from reelforge.plans import metadata as M
 from reelforge.plans import wiki as W
 from reelforge.plans.movies import id_overlap
+from reelforge.plans.ratings import without_metadata
 from reelforge.plans.wiki import clean_wiki_movies
 from reelforge.plans.wiki_fields import DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
 from reelforge.sources.tables import film_metadata, user_ratings
@@ -99,11 +100,8 @@ def ratings_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("userId").isNull(), F.col("n"))), F.lit(0)).alias("null_user"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"),
     )
-    ids = film_metadata(spark, tables_dir).select("id").distinct()
     per_film = distinct_rows.groupBy("movieId").agg(F.sum("n").alias("n"))
-    unknown = per_film.join(ids, per_film["movieId"].cast("string") == ids["id"], "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_movie")
-    )
+    unknown = without_metadata(spark, tables_dir, per_film).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_movie"))
     counts = per_row.crossJoin(unknown)
     return _checks("user_ratings", counts.select("__total"), counts.drop("__total"), ["null_user", "repeated_row", "unknown_movie"])
 

@@ -74,11 +74,23 @@ def movies_with_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rated film ids that no metadata row describes, with their ratings and raters."""
+    """Rated film ids that no metadata row describes, with their ratings and raters.
+
+    Ratings are reduced to one row per film before they meet the metadata
+    ids.  The match is written as an outer join plus a null test rather than
+    an anti join, so the optimizer does not move it below the aggregation,
+    where every rating of a very popular film would meet the ids in one task.
+    """
     r = user_ratings(spark, tables_dir)
     per_film = r.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("userId").alias("raters"))
-    ids = film_metadata(spark, tables_dir).select(F.col("id")).distinct()
-    return per_film.join(ids, per_film["movieId"].cast("string") == ids["id"], "left_anti")
+    return without_metadata(spark, tables_dir, per_film)
+
+
+def without_metadata(spark: SparkSession, tables_dir: str, per_film: DataFrame) -> DataFrame:
+    """Rows of a one-row-per-film table whose movieId equals no metadata id text."""
+    ids = film_metadata(spark, tables_dir).select(F.col("id").alias("__id")).distinct()
+    matched = per_film.join(ids, per_film["movieId"].cast("string") == ids["__id"], "left")
+    return matched.filter(F.col("__id").isNull()).drop("__id")
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,15 +202,18 @@ def approx_top_films(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict later ratings from film and user biases learned on ratings before the cutoff."""
+    """Predict later ratings from film and user biases learned on ratings before the cutoff.
+
+    Test rows are the later ratings whose film and user both have a learned
+    bias: joining them to the (checkpointed) bias tables both selects them and
+    supplies the biases, and keeps each join a plain shuffle join that
+    adaptive execution can split for a very popular film or a bulk rater.
+    """
     r = user_ratings(spark, tables_dir).filter(F.col("userId").isNotNull())
     train = r.filter(F.col("timestamp") < PREDICTION_CUTOFF)
     test = r.filter(~(F.col("timestamp") < PREDICTION_CUTOFF))
-    known_users = train.select("userId").distinct()
-    known_films = train.select("movieId").distinct()
-    test = test.join(known_users, "userId", "left_semi").join(known_films, "movieId", "left_semi")
     model = predict.fit_bias_model(train)
-    return model.predict(test).select("userId", "movieId", "timestamp", "rating", "prediction")
+    return model.predict(test, known_only=True).select("userId", "movieId", "timestamp", "rating", "prediction")
 
 
 # Epoch seconds of 9999-12-31 23:59:59 UTC and 2100-01-01 00:00:00 UTC.

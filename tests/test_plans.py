@@ -54,3 +54,27 @@ def test_keep_first_limits_each_group_before_the_shuffle(spark, sf0001):
 def test_metadata_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(metadata.clean_film_metadata(spark, sf0001))
     assert "PushedFilters: [IsNotNull(adult), EqualTo(adult,False)]" in text
+
+
+def test_hot_film_is_split_in_the_prediction_joins(spark, sf001):
+    from reelforge.plans import ratings as R
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = R.predict_ratings(spark, sf001)
+        out.collect()
+        text = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in text
