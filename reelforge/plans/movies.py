@@ -15,6 +15,7 @@ from reelforge.functions.patterns import IMDB_ID
 from reelforge.operators import profile, reconcile, tables
 from reelforge.plans.metadata import clean_metadata
 from reelforge.plans.wiki import clean_wiki_movies
+from reelforge.sources.sinks import work_root
 from reelforge.sources.tables import film_metadata
 
 # The movies table: output column -> column of the joined pair.
@@ -45,7 +46,12 @@ def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes.
     """
-    wiki = clean_wiki_movies(spark, tables_dir)
+    # The cleaned records are written to the shared work folder: the join then
+    # shuffles both sides afresh, which lets adaptive execution split a
+    # metadata id repeated very many times (a side that inherits the
+    # deduplication's partitioning cannot be split).
+    work_root(spark)
+    wiki = clean_wiki_movies(spark, tables_dir).checkpoint(eager=True)
     meta = clean_metadata(film_metadata(spark, tables_dir))
     # Scraped ids are always tt plus seven digits, so metadata rows with any
     # other id (0, empty, junk) cannot pair; dropping them before the shuffle

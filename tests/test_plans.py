@@ -56,25 +56,56 @@ def test_metadata_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(adult), EqualTo(adult,False)]" in text
 
 
-def test_hot_film_is_split_in_the_prediction_joins(spark, sf001):
-    from reelforge.plans import ratings as R
-
-    settings = {
+SKEW_SETTINGS = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def final_plan_with_small_skew_thresholds(spark, df):
+    old = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
         spark.conf.set(k, v)
     try:
-        out = R.predict_ratings(spark, sf001)
-        out.collect()
-        text = out._jdf.queryExecution().executedPlan().toString()
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    assert "skew=true" in text
+
+
+def test_hot_film_is_split_in_the_prediction_joins(spark, sf001):
+    from reelforge.plans import ratings as R
+
+    assert "skew=true" in final_plan_with_small_skew_thresholds(spark, R.predict_ratings(spark, sf001))
+
+
+def test_repeated_metadata_id_can_be_split_in_the_film_join(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from reelforge.sources.tables import METADATA_COLUMNS, METADATA_DOUBLES
+
+    # Made-up tables: one film id repeated in a third of the metadata rows.
+    records = [{"ordinal": i, "record": f'{{"imdb_link": "https://db.example.net/title/tt{i:07d}/", "Director": "d", "title": "t{i}"}}'} for i in range(300)]
+    pq.write_table(pa.Table.from_pylist(records), str(tmp_path / "wiki_film_records.parquet"))
+    meta = []
+    for j in range(3000):
+        film = 7 if j % 3 == 0 else j % 300
+        row = {c: None for c in METADATA_COLUMNS}
+        row.update(adult="False", id=str(j), imdb_id=f"tt{film:07d}", budget="0", popularity="1.0", release_date="2000-01-01",
+                   title=f"m{j}-" + "".join(chr(97 + (j * k * 7919) % 26) for k in range(60)), video="False", revenue=0.0, runtime=90.0, vote_average=5.0, vote_count=1.0)
+        meta.append(row)
+    schema = pa.schema([(c, pa.float64() if c in METADATA_DOUBLES else pa.string()) for c in METADATA_COLUMNS])
+    # Several files, so the metadata side has several map tasks whose outputs can be split.
+    (tmp_path / "film_metadata.parquet").mkdir()
+    for part in range(6):
+        chunk = meta[part * 500:(part + 1) * 500]
+        pq.write_table(pa.Table.from_pylist(chunk, schema=schema), str(tmp_path / "film_metadata.parquet" / f"part-{part}.parquet"))
+    df = movies.join_wiki_metadata(spark, str(tmp_path))
+    assert "skew=true" in final_plan_with_small_skew_thresholds(spark, df)
+    assert df.count() == 3000
