@@ -57,12 +57,15 @@ def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values=None) -> D
     long = rating_counts(ratings).checkpoint(eager=True)
     if values is None:
         values = tables.pivot_values(long, "rating")
+    # The per-film table is checkpointed too (it is small): the join with
+    # movies then shuffles both sides afresh, so a film id repeated across
+    # many movies rows can still be split by adaptive execution.
     counts = long.groupBy("movieId").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("rating") == F.lit(v), F.col("rating_count"))), F.lit(0)).alias(f"{RATING_PREFIX}{v}")
             for v in values
         ]
-    )
+    ).checkpoint(eager=True)
     count_cols = [c for c in counts.columns if c != "movieId"]
     joined = reconcile.left_join_lookup(movies, counts, "kaggle_id", "movieId")
     return tables.fill_nulls(joined, count_cols, 0)
