@@ -63,3 +63,37 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     in_range = (seconds <= max_seconds) & (seconds >= min_seconds)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(in_range, F.timestamp_add("SECOND", seconds, epoch))
+
+
+def double_text(column_name: str) -> Column:
+    """A double column as shortest round-trip text in the common notation: 10000000.0, 0.0001, 1e+16, 1.5e-05.
+
+    The digits are the fewest (1 to 17 significant) whose ``%e`` rendering
+    reads back as the same double; they are written positionally for
+    magnitudes from 1e-4 up to 1e16 and in scientific notation otherwise.
+    """
+    x = f"`{column_name}`"
+    tries = " ".join(
+        f"WHEN cast(format_string('%.{p}e', {x}) as double) = {x} THEN format_string('%.{p}e', {x})" for p in range(17)
+    )
+    e = f"(CASE {tries} ELSE format_string('%.16e', {x}) END)"
+    sign = f"regexp_extract({e}, '^(-?)', 1)"
+    lead = f"regexp_extract({e}, '^-?([0-9])', 1)"
+    frac = f"regexp_extract({e}, '^-?[0-9][.]?([0-9]*)e', 1)"
+    exp_text = f"regexp_extract({e}, 'e([+-][0-9]+)$', 1)"
+    exp = f"cast({exp_text} as int)"
+    digits = f"concat({lead}, {frac})"
+    padded = f"rpad({digits}, greatest({exp} + 1, length({digits})), '0')"
+    whole = f"substring({padded}, 1, {exp} + 1)"
+    rest = f"substring({padded}, {exp} + 2)"
+    positional_big = f"concat({sign}, {whole}, '.', CASE WHEN {rest} = '' THEN '0' ELSE {rest} END)"
+    positional_small = f"concat({sign}, '0.', repeat('0', -{exp} - 1), {digits})"
+    mantissa = f"concat({lead}, CASE WHEN {frac} = '' THEN '' ELSE concat('.', {frac}) END)"
+    text = (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'nan' "
+        f"WHEN {x} = double('infinity') THEN 'inf' WHEN {x} = double('-infinity') THEN '-inf' "
+        f"WHEN {exp} >= 0 AND {exp} < 16 THEN {positional_big} "
+        f"WHEN {exp} < 0 AND {exp} >= -4 THEN {positional_small} "
+        f"ELSE concat({sign}, {mantissa}, 'e', {exp_text}) END"
+    )
+    return F.expr(text)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelforge.functions.casts import double_text
+
 
 def _q(c: str) -> Column:
     return F.col(f"`{c}`")
@@ -185,7 +187,8 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def constant_columns(df: DataFrame) -> DataFrame:
     """Columns holding one value in every row (null is a value); an empty table has none.
 
-    Value is given as text, or null for an all-null column.  One aggregate pass.
+    Value is given as text (dates as YYYY-MM-DD, doubles in shortest
+    round-trip form), or null for an all-null column.  One aggregate pass.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -196,10 +199,12 @@ def constant_columns(df: DataFrame) -> DataFrame:
     for i, c in enumerate(cols):
         all_null = F.col(f"c{i}") == 0
         single = (F.col(f"c{i}") == F.col("__n")) & (F.col(f"lo{i}") == F.col(f"hi{i}"))
+        is_double = isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
+        text = double_text(f"lo{i}") if is_double else F.col(f"lo{i}").cast("string")
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.when(single, F.col(f"lo{i}").cast("string")).alias("value"),
+                F.when(single, text).alias("value"),
                 ((F.col("__n") > 0) & (all_null | single)).alias("__constant"),
             )
         )

@@ -137,6 +137,23 @@ def test_histogram_edges_and_constant_column(spark):
     assert bins[1] == 2 and sum(bins.values()) == 2
 
 
+def test_double_text_is_shortest_round_trip(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [0.0, -0.0, 1.0, 1e7, 1e16, 1.5e16, 1e-4, 1.5e-05, 123.456, -2.5e-7, 1e22, 5e-324, 0.1, 12345678.9]
+    values += [rng.uniform(-1, 1) * 10 ** rng.randint(-20, 15) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    out = [(r["x"], r["t"]) for r in df.select("x", C.double_text("x").alias("t")).collect()]
+    assert all(t == repr(x) for x, t in out), [(x, t) for x, t in out if t != repr(x)][:5]
+
+
+def test_constant_columns_render_doubles_like_literals(spark):
+    df = spark.createDataFrame([(1e7, 2.5), (1e7, 2.5)], "a double, b double")
+    got = {r["column_name"]: r["value"] for r in profile.constant_columns(df).collect()}
+    assert got == {"a": "10000000.0", "b": "2.5"}
+
+
 def test_constant_columns_treat_null_as_a_value(spark):
     df = spark.createDataFrame([(1, None, "x", None), (1, None, "y", 2)], "a long, b long, c string, d long")
     got = {r["column_name"]: r["value"] for r in profile.constant_columns(df).collect()}
