@@ -65,18 +65,19 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_add("SECOND", seconds, epoch))
 
 
-def double_text(column_name: str) -> Column:
-    """A double column as shortest round-trip text in the common notation: 10000000.0, 0.0001, 1e+16, 1.5e-05.
-
-    The digits are the fewest (1 to 17 significant) whose ``%e`` rendering
-    reads back as the same double; they are written positionally for
-    magnitudes from 1e-4 up to 1e16 and in scientific notation otherwise.
-    """
+def shortest_e_text(column_name: str) -> Column:
+    """The fewest ``%e`` digits (1 to 17 significant) of a double that read back as the same double."""
     x = f"`{column_name}`"
     tries = " ".join(
         f"WHEN cast(format_string('%.{p}e', {x}) as double) = {x} THEN format_string('%.{p}e', {x})" for p in range(17)
     )
-    e = f"(CASE {tries} ELSE format_string('%.16e', {x}) END)"
+    return F.expr(f"CASE {tries} ELSE format_string('%.16e', {x}) END")
+
+
+def double_text_from_e(e_name: str, column_name: str) -> Column:
+    """Shortest round-trip text from a value's shortest ``%e`` text (see :func:`with_double_text`)."""
+    x = f"`{column_name}`"
+    e = f"`{e_name}`"
     sign = f"regexp_extract({e}, '^(-?)', 1)"
     lead = f"regexp_extract({e}, '^-?([0-9])', 1)"
     frac = f"regexp_extract({e}, '^-?[0-9][.]?([0-9]*)e', 1)"
@@ -89,11 +90,21 @@ def double_text(column_name: str) -> Column:
     positional_big = f"concat({sign}, {whole}, '.', CASE WHEN {rest} = '' THEN '0' ELSE {rest} END)"
     positional_small = f"concat({sign}, '0.', repeat('0', -{exp} - 1), {digits})"
     mantissa = f"concat({lead}, CASE WHEN {frac} = '' THEN '' ELSE concat('.', {frac}) END)"
-    text = (
+    return F.expr(
         f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'nan' "
         f"WHEN {x} = double('infinity') THEN 'inf' WHEN {x} = double('-infinity') THEN '-inf' "
         f"WHEN {exp} >= 0 AND {exp} < 16 THEN {positional_big} "
         f"WHEN {exp} < 0 AND {exp} >= -4 THEN {positional_small} "
         f"ELSE concat({sign}, {mantissa}, 'e', {exp_text}) END"
     )
-    return F.expr(text)
+
+
+def with_double_text(df, column_name: str, out: str):
+    """Add ``out``: a double column as shortest round-trip text (10000000.0, 0.0001, 1e+16, 1.5e-05).
+
+    Positional for magnitudes from 1e-4 up to 1e16, scientific with a signed
+    two-digit exponent otherwise.  Built in two steps so the digit search is
+    computed once per value.
+    """
+    staged = df.withColumn("__e", shortest_e_text(column_name))
+    return staged.withColumn(out, double_text_from_e("__e", column_name)).drop("__e")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelforge.functions.casts import double_text
+from reelforge.functions.casts import double_text_from_e, shortest_e_text
 
 
 def _q(c: str) -> Column:
@@ -195,12 +195,17 @@ def constant_columns(df: DataFrame) -> DataFrame:
     for i, c in enumerate(cols):
         aggs += [F.count(_q(c)).alias(f"c{i}"), F.min(_q(c)).alias(f"lo{i}"), F.max(_q(c)).alias(f"hi{i}")]
     wide = df.agg(*aggs)
+    doubles = [i for i, c in enumerate(cols) if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))]
+    if doubles:
+        # Doubles as shortest round-trip text, in two selects: digits first, then layout.
+        wide = wide.select("*", *[shortest_e_text(f"lo{i}").alias(f"e{i}") for i in doubles])
+        wide = wide.select("*", *[double_text_from_e(f"e{i}", f"lo{i}").alias(f"txt{i}") for i in doubles])
     structs = []
     for i, c in enumerate(cols):
         all_null = F.col(f"c{i}") == 0
         single = (F.col(f"c{i}") == F.col("__n")) & (F.col(f"lo{i}") == F.col(f"hi{i}"))
         is_double = isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
-        text = double_text(f"lo{i}") if is_double else F.col(f"lo{i}").cast("string")
+        text = F.col(f"txt{i}") if is_double else F.col(f"lo{i}").cast("string")
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),

@@ -144,7 +144,7 @@ def test_double_text_is_shortest_round_trip(spark):
     values = [0.0, -0.0, 1.0, 1e7, 1e16, 1.5e16, 1e-4, 1.5e-05, 123.456, -2.5e-7, 1e22, 5e-324, 0.1, 12345678.9]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-20, 15) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    out = [(r["x"], r["t"]) for r in df.select("x", C.double_text("x").alias("t")).collect()]
+    out = [(r["x"], r["t"]) for r in C.with_double_text(df, "x", "t").collect()]
     assert all(t == repr(x) for x, t in out), [(x, t) for x, t in out if t != repr(x)][:5]
 
 
