@@ -77,22 +77,38 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, staging and stream state.
 
     This is the cluster's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Where none is set, a folder under the
-    session's warehouse directory (the shared table location) is registered as
-    the checkpoint directory and used.
+    ``SparkContext.setCheckpointDir``), which every executor must reach.  Only
+    a local session may lack one; it then uses a folder under its warehouse.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_reelforge_work")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_reelforge_work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
         base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
+_scratch: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared work folder, one per call."""
-    return f"{work_root(spark)}/reelforge/{name}-{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/reelforge/{name}-{uuid.uuid4().hex}"
+    _scratch.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` named in this run; nothing else can be deleted."""
+    if path not in _scratch:
+        raise ValueError(f"{path} is not a scratch folder of this run")
+    _scratch.remove(path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def read_target(spark: SparkSession, target: Target) -> DataFrame:
