@@ -103,7 +103,7 @@ class Shard:
         for i, t in enumerate(common):
             at = slice(self.starts[t], self.starts[t] + self.sizes[t])
             self.matrix[i, self.rows[at]] = self.gain[at]
-        self.block_max = self.matrix.reshape(len(common), -1, BLOCK).max(axis=2)
+        self.block_max = self.matrix.reshape(len(common), -(-n // BLOCK), BLOCK).max(axis=2)
 
     def search(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of documents that can be among the ``k`` best; those below ``least`` may be left out."""
@@ -154,8 +154,9 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
     idf = np.rint(np.log(1 + (documents - holders + 0.5) / (holders + 0.5)) * IDF_STEPS)
     weighted = []
     for query_id, own in queries:
-        own = own[np.isin(own, known)]
-        weighted.append((query_id, own, idf[np.searchsorted(known, own)]))
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        there = known[at] == own if len(known) else np.zeros(len(own), bool)
+        weighted.append((query_id, own[there], idf[at[there]]))
     sent = spark.sparkContext.broadcast(weighted)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,17 +78,17 @@ def _spanning_links(bits: np.ndarray, distance: int) -> tuple[list[int], list[in
     still unreached, so memory stays in proportion to the bucket.
     """
     a, b = [], []
-    rest = bits
+    rest = bits.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
     while len(rest) > 1:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             at = front.pop()
             near = np.bitwise_count(rest ^ at) <= distance
             if near.any():
-                reached = rest[near].tolist()
-                a += [int(at)] * len(reached)
-                b += reached
-                front += [np.int64(x) for x in reached]
+                reached = rest[near]
+                a += [int(at.view(np.int64))] * len(reached)
+                b += reached.view(np.int64).tolist()
+                front += list(reached)
                 rest = rest[~near]
     return a, b
 
