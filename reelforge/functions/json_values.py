@@ -47,11 +47,16 @@ def record_fields(record: str, ordinal: str) -> str:
     """Parse JSON object text into ``MAP<STRING, VARIANT>``.
 
     Anything that is not a JSON object (malformed text, an array, a scalar,
-    SQL null) fails the job with an error naming the record's ordinal.
+    SQL null, an object followed by more text) fails the job with an error
+    naming the record's ordinal.
     """
-    fields = f"try_variant_get(try_parse_json({record}), '$', '{FIELDS_TYPE}')"
+    # The parser stops after one value; inside brackets, text that follows the
+    # object breaks the array or becomes a second element.
+    objects = f"try_variant_get(try_parse_json(concat('[', {record}, ']')), '$', 'array<{FIELDS_TYPE}>')"
+    whole = f"filter(array({objects}), a -> size(a) = 1 AND endswith(regexp_replace({record}, '[ \\\\t\\\\r\\\\n]+$', ''), '}}'))"
+    fields = f"get(get({whole}, 0), 0)"
     failure = f"raise_error(concat('record at ordinal ', cast({ordinal} as string), ' is not a JSON object'))"
-    return f"(CASE WHEN {fields} IS NULL THEN {failure} ELSE {fields} END)"
+    return f"coalesce({fields}, {failure})"
 
 
 def has_key(fields: str, key: str) -> str:

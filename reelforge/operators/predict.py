@@ -54,7 +54,7 @@ def fit_bias_model(
     do not recompute the whole lineage.
     """
     work_root(train.sparkSession)
-    mean = float(train.agg(F.avg("rating")).collect()[0][0])
+    mean = float(train.agg(F.avg("rating")).collect()[0][0] or 0.0)  # no ratings, no biases: nothing is predicted
     user_bias = train.select("userId").limit(0).withColumn("b_user", F.lit(0.0))
     film_bias = None
     for _ in range(rounds):

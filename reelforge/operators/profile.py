@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from reelforge.sources.sinks import work_root
 from pyspark.sql import types as T
 
 from reelforge.functions.casts import double_text_from_e, shortest_e_text
@@ -75,6 +77,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
     counts = stacked.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = counts.repartitionByRange(parts, "column_name", "x").withColumn("__pid", F.spark_partition_id())
+    work_root(spark)
+    ranged = ranged.checkpoint()  # read twice below, and sampled bounds may differ between two computations
     in_part = ranged.withColumn(
         "__cum",
         F.sum("c").over(Window.partitionBy("__pid", "column_name").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)),

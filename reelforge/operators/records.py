@@ -20,9 +20,14 @@ FIELDS = "fields"
 
 
 def parse_records(df: DataFrame, record: str = "record", ordinal: str = "ordinal") -> DataFrame:
-    """Add the parsed ``fields`` map; a record that is not a JSON object fails the job."""
+    """Add the parsed ``fields`` map; a record that is not a JSON object fails the job.
+
+    The map comes out of a one-element ``explode``: filters on it cannot move
+    below that, where they would parse each record again for every key they test.
+    """
     J.enable_last_duplicate_key(df.sparkSession)
-    return df.withColumn(FIELDS, J.column(J.record_fields(J.ident(record), J.ident(ordinal))))
+    parsed = J.column(J.record_fields(J.ident(record), J.ident(ordinal)))
+    return df.select("*", F.explode(F.array(parsed)).alias(FIELDS))
 
 
 def key_checks(
@@ -94,20 +99,9 @@ def merge_synonyms(fields: str, synonyms: Mapping[str, Sequence[str]]) -> str:
     return f"map_concat({rest}, {merged})"
 
 
-def distinct_keys(df: DataFrame, max_keys: int = 10_000) -> list[str]:
-    """Distinct top-level keys across all records, sorted.
-
-    One aggregate job; the key set is schema, so it is bounded by ``max_keys``.
-    """
-    keys = (
-        df.select(F.explode(F.map_keys(F.col(FIELDS))).alias("key"))
-        .distinct()
-        .orderBy("key")
-        .limit(max_keys + 1)
-        .collect()
-    )
-    if len(keys) > max_keys:
-        raise ValueError(f"records hold more than {max_keys} distinct keys; pass keys explicitly")
+def distinct_keys(df: DataFrame) -> list[str]:
+    """Distinct top-level keys across all records, sorted: they become columns, so all are collected."""
+    keys = df.select(F.explode(F.map_keys(F.col(FIELDS))).alias("key")).distinct().orderBy("key").collect()
     return [r["key"] for r in keys]
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelforge.sources.sinks import work_root
+
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -102,15 +104,18 @@ def with_positions(df: DataFrame, order_by: str, position: str = "position", buc
     search per row) and sorted inside each partition; a small table of
     per-partition counts gives each partition its offset, and the rank inside
     a partition is the row's index in that sorted partition.  The numbering
-    needs no single-partition window.
+    needs no single-partition window.  The sorted partitions are written to the
+    shared work folder first: computed twice, they could be cut at other
+    sampled bounds than those that were counted.
     """
     spark = df.sparkSession
+    work_root(spark)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(buckets, F.col(order_by)).sortWithinPartitions(order_by)
     tagged = ranged.select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
-    )
+    ).checkpoint()
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -152,11 +157,9 @@ def group_count(df: DataFrame, keys: Sequence[str], col: str, alias: str = "coun
     return df.groupBy(*keys).agg(F.count(F.col(col)).alias(alias))
 
 
-def pivot_values(df: DataFrame, column: str, max_values: int = 1000) -> list:
-    """Distinct non-null values of a column, ascending; bounded because they become columns."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values; pass the pivot values explicitly")
+def pivot_values(df: DataFrame, column: str) -> list:
+    """Distinct non-null values of a column, ascending: they become columns, so all are collected."""
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()
     return [r[0] for r in rows]
 
 

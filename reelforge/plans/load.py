@@ -65,14 +65,6 @@ def _stage(name: str, fn):
         sc.setJobDescription(None)
 
 
-def check_metadata_types(spark: SparkSession, tables_dir: str) -> None:
-    """Fail, naming the column, if a kept metadata value does not convert to its type."""
-    report = meta_plan.cast_metadata_if_clean(spark, tables_dir).filter(~F.col("converts")).collect()
-    if report:
-        cols = ", ".join(f"{r['column_name']} ({r['bad']} bad values)" for r in report)
-        raise ValueError(f"metadata columns do not convert: {cols}")
-
-
 def ratings_in_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw ratings with their 0-based arrival position (file order)."""
     positioned = sinks.file_order_positions(spark, table_path(tables_dir, RATINGS))
@@ -89,7 +81,7 @@ def run_etl(
     Returns one write result per table written, in write order.
     """
     _stage("read inputs", lambda: [read_table(spark, tables_dir, t).schema for t in (WIKI_RECORDS, METADATA, RATINGS)])
-    _stage("check metadata types", lambda: check_metadata_types(spark, tables_dir))
+    _stage("check metadata types", lambda: meta_plan.check_metadata_types(spark, tables_dir))
     movies = _stage("build movies", lambda: build_movies(spark, tables_dir))
     results = [_stage("load movies", lambda: sinks.replace_table(movies, targets.movies, "movies"))]
     # The written movies table is the input of the next stage, so the
@@ -124,7 +116,6 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh(spark: SparkSession, tables_dir: str, movies_target: sinks.Target) -> sinks.WriteResult:
     """Rebuild movies from the scraped records and metadata and replace the movies table."""
-    check_metadata_types(spark, tables_dir)
     return sinks.replace_table(build_movies(spark, tables_dir), movies_target, "movies")
 
 

@@ -89,6 +89,14 @@ def cast_metadata_if_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def check_metadata_types(spark: SparkSession, tables_dir: str) -> None:
+    """Fail, naming the column, if a kept metadata value does not convert to its type."""
+    report = cast_metadata_if_clean(spark, tables_dir).filter(~F.col("converts")).collect()
+    if report:
+        cols = ", ".join(f"{r['column_name']} ({r['bad']} bad values)" for r in report)
+        raise ValueError(f"metadata columns do not convert: {cols}")
+
+
 def cast_if_clean(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Cast each column only if every present value converts; return the frame and the columns left as text.
 
@@ -130,7 +138,7 @@ def cast_metadata_or_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_failure_reasons() -> Column:
     adult = F.col("adult")
-    imdb_ok = F.coalesce(F.col("imdb_id").rlike("^" + P.IMDB_ID + "$"), F.lit(False))
+    imdb_ok = F.coalesce(F.col("imdb_id").rlike("^" + P.IMDB_ID + r"\z"), F.lit(False))
     checks = [
         ("adult_true", adult.eqNullSafe(F.lit("True"))),
         ("adult_invalid", ~F.coalesce(adult.isin(*ADULT_VALUES), F.lit(False))),

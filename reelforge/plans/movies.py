@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.patterns import IMDB_ID
 from reelforge.operators import profile, reconcile, tables
-from reelforge.plans.metadata import clean_metadata
+from reelforge.plans.metadata import check_metadata_types, clean_metadata
 from reelforge.plans.wiki import clean_wiki_movies
 from reelforge.sources.sinks import work_root
 from reelforge.sources.tables import film_metadata
@@ -44,8 +44,11 @@ CONFLICT_METADATA_BEFORE = "1965-01-01"
 def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of cleaned scraped film and cleaned metadata row with the same imdb_id.
 
-    Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes.
+    Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes.  A
+    metadata value that does not convert fails the job even if its row pairs
+    with nothing or its column is not asked for.
     """
+    check_metadata_types(spark, tables_dir)
     # The cleaned records are written to the shared work folder: the join then
     # shuffles both sides afresh, which lets adaptive execution split a
     # metadata id repeated very many times (a side that inherits the
@@ -56,7 +59,7 @@ def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Scraped ids are always tt plus seven digits, so metadata rows with any
     # other id (0, empty, junk) cannot pair; dropping them before the shuffle
     # also keeps a repeated junk id from becoming one oversized join key.
-    meta = meta.filter(F.col("imdb_id").rlike("^" + IMDB_ID + "$"))
+    meta = meta.filter(F.col("imdb_id").rlike("^" + IMDB_ID + r"\z"))
     return reconcile.join_with_suffixes(wiki, meta, "imdb_id", ("_wiki", "_kaggle"))
 
 

@@ -63,7 +63,7 @@ def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("film").alias("__films"),
         # Films kept by keep-first deduplication: one per distinct id, plus one for all null ids.
         F.count_distinct(F.when(F.col("film"), F.col("imdb_id"))).alias("__ids"),
-        F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0)).alias("__null_id"),
+        F.coalesce(F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1)), F.lit(0)).alias("__null_id"),
         F.count_if(F.col("box_office_present") & F.col("box_office").isNull()).alias("unparsed_box_office"),
         F.count_if(F.col("budget_present") & F.col("budget").isNull()).alias("unparsed_budget"),
         F.count_if(F.col("release_date_present") & F.col("release_date").isNull()).alias("unparsed_release_date"),
@@ -127,7 +127,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("wiki_raw"),
         F.count_if("film").alias("wiki_films"),
         (F.count_distinct(F.when(F.col("film"), F.col("imdb_id")))
-         + F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0))).alias("wiki_deduplicated"),
+         + F.coalesce(F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1)), F.lit(0))).alias("wiki_deduplicated"),
     )
     meta = film_metadata(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("metadata_raw"), F.count_if(F.col("adult") == "False").alias("metadata_kept")

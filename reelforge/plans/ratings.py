@@ -99,7 +99,10 @@ def without_metadata(spark: SparkSession, tables_dir: str, per_film: DataFrame)
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Built movies that no rating names (ratings without a rater count)."""
     movies = build_movies(spark, tables_dir)
-    rated = user_ratings(spark, tables_dir).select("movieId").distinct()
+    # Written first: a side that keeps the partitioning of its aggregation
+    # would stop adaptive execution from splitting a film id that many movies share.
+    work_root(spark)
+    rated = user_ratings(spark, tables_dir).select("movieId").distinct().checkpoint()
     return movies.join(rated, movies["kaggle_id"] == rated["movieId"], "left_anti").select("imdb_id", "kaggle_id", "title")
 
 
@@ -200,8 +203,8 @@ def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_films(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The most-rated films with their counts, from per-task partial counts merged once."""
-    return approx.top_counts(user_ratings(spark, tables_dir), "movieId", k, "count_estimate")
+    """The most-rated films with approximate counts, from a sketch of bounded size."""
+    return approx.approx_top_counts(user_ratings(spark, tables_dir), "movieId", k, "count_estimate")
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,22 +240,17 @@ def millisecond_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def late_arrivals(ratings_in_order: DataFrame, allowance_seconds: int, chunks: int | None = None) -> DataFrame:
+def late_arrivals(ratings_in_order: DataFrame, allowance_seconds: int, chunk_rows: int = 1_000_000) -> DataFrame:
     """Rows whose rating time is more than ``allowance_seconds`` behind the latest time seen before them.
 
     ``ratings_in_order`` carries a 0-based arrival ``position``.  Positions are
-    cut into contiguous, equal chunks; the latest time of every earlier chunk
+    cut into contiguous chunks of ``chunk_rows`` rows; the latest time of every earlier chunk
     comes from a small table of chunk maxima, and the latest time earlier in
     the same chunk from a window over that chunk alone, so no window spans
     the whole input.  Rows without a rating time are never late.
     """
-    spark = ratings_in_order.sparkSession
-    if chunks is None:
-        chunks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     timed = ratings_in_order.withColumn("__t", F.unix_seconds(F.col("rated_at").cast("timestamp")))
-    n = timed.agg(F.max("position")).collect()[0][0]
-    size = max(1, -(-((n or 0) + 1) // chunks))
-    chunked = timed.withColumn("__chunk", F.floor(F.col("position") / size).cast("long"))
+    chunked = timed.withColumn("__chunk", F.floor(F.col("position") / chunk_rows).cast("long"))
     chunk_max = chunked.groupBy("__chunk").agg(F.max("__t").alias("__m"))
     before_chunk = chunk_max.select(
         "__chunk",
@@ -272,8 +270,8 @@ def late_arrivals(ratings_in_order: DataFrame, allowance_seconds: int, chunks: i
 def late_rating_arrivals(spark: SparkSession, tables_dir: str, allowance_seconds: int = 2 * 86400) -> DataFrame:
     """Ratings that arrive more than two days behind the latest rating time already seen in arrival order.
 
-    These are the rows a streaming daily count with a two-day lateness
-    allowance leaves out.
+    A daily stream count with the same allowance loses only those of them whose
+    whole day has closed; this report shows how much arrives late at all.
     """
     ordered = file_order_positions(spark, table_path(tables_dir, RATINGS))
     ordered = ordered.withColumn("rated_at", epoch_seconds_to_timestamp(F.col("timestamp")))

@@ -135,11 +135,9 @@ def cleaned_fields(fields: str = FIELDS) -> str:
     """Fields after alternative titles are folded into ``alt_titles`` and synonyms renamed."""
     remaining, _ = records.fold_keys(fields, W.ALT_TITLE_KEYS)
     merged = records.merge_synonyms(remaining, W.SYNONYMS)
-    alt_entry = (
-        f"(CASE WHEN {J.any_key(fields, W.ALT_TITLE_KEYS)} THEN map('alt_titles', parse_json('{{}}')) "
-        f"ELSE CAST(map() AS {J.FIELDS_TYPE}) END)"
-    )
-    return f"map_concat({merged}, {alt_entry})"
+    # A record's own alt_titles key gives way to the folded titles.
+    folded = f"map_concat(map_filter({merged}, (k, v) -> k != 'alt_titles'), map('alt_titles', parse_json('{{}}')))"
+    return f"(CASE WHEN {J.any_key(fields, W.ALT_TITLE_KEYS)} THEN {folded} ELSE {merged} END)"
 
 
 def drop_sparse_wiki_columns(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:

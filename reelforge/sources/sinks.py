@@ -146,7 +146,7 @@ def _write(df: DataFrame, target: Target, mode: str, batch_rows: int | None = No
         url = opts.pop("url")
         w = df.write.mode(mode)
         if batch_rows:
-            w = w.option("batchsize", min(batch_rows, 10_000))
+            w = w.option("batchsize", batch_rows)
         w.jdbc(url, target.location, properties=opts)
     else:
         raise ValueError(f"unknown target kind {target.kind!r}")
@@ -221,34 +221,25 @@ def append_in_batches(
     name = table_name or target.location
     staging = scratch_dir(spark, "append-staging")
     started = time.monotonic()
-    staged = df.withColumn("__batch", F.floor(F.col(position) / F.lit(batch_rows)).cast("long"))
-    staged.write.partitionBy("__batch").parquet(staging)
-    batches = spark.read.parquet(staging).agg(F.max("__batch")).collect()[0][0]
     appended = 0
-    for b in range(0 if batches is None else int(batches) + 1):
-        spark.sparkContext.setJobDescription(f"append batch {b} to {name}")
-        part = spark.read.parquet(staging).where(F.col("__batch") == b).drop("__batch", position)
-        try:
-            result = write_counted(part, target, "append", name, batch_rows)
-        except Exception as exc:
-            raise LoadError(f"appending batch {b} to {name} failed after {appended} rows were appended", appended) from exc
-        appended += result.rows_written
-    spark.sparkContext.setJobDescription(None)
+    try:
+        staged = df.withColumn("__batch", F.floor(F.col(position) / F.lit(batch_rows)).cast("long"))
+        staged.write.partitionBy("__batch").parquet(staging)
+        batches = spark.read.parquet(staging).agg(F.max("__batch")).collect()[0][0]
+        for b in range(0 if batches is None else int(batches) + 1):
+            spark.sparkContext.setJobDescription(f"append batch {b} to {name}")
+            part = spark.read.parquet(staging).where(F.col("__batch") == b).drop("__batch", position)
+            try:
+                appended += write_counted(part, target, "append", name, batch_rows).rows_written
+            except Exception as exc:
+                raise LoadError(f"appending batch {b} to {name} failed after {appended} rows were appended", appended) from exc
+    finally:
+        spark.sparkContext.setJobDescription(None)
+        drop_scratch(spark, staging)
     elapsed = time.monotonic() - started
     return WriteResult(name, "append", appended, elapsed, datetime.now(timezone.utc))
 
 
-def file_row_counts(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(file, rows) for every Parquet file under ``path``, in path order.
-
-    One small aggregate job; the result has one row per file, so it is
-    bounded by the file listing.
-    """
-    files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("f"))
-    rows = files.groupBy("f").agg(F.count(F.lit(1)).alias("n")).orderBy("f").collect()
-    return [(r["f"], int(r["n"])) for r in rows]
-
-
 def append_files_in_batches(
     spark: SparkSession,
     path: str,
@@ -259,40 +250,13 @@ def append_files_in_batches(
 ) -> WriteResult:
     """Append a Parquet table to the target in arrival-order batches of ``batch_rows`` rows.
 
-    Arrival order is file path order, then row order inside each file.  From
-    the per-file row counts, each batch knows which files hold its rows, so
-    each batch job reads only those files and keeps the rows whose position
-    falls in the batch; nothing is copied first.  The first failing batch
-    stops the load: earlier batches stay in the target and the raised
-    :class:`LoadError` reports how many rows they hold.
+    Arrival order is file path order, then row order inside each file.  Rows
+    are read once and staged by batch, as :func:`append_in_batches` does, so
+    the work does not depend on how files and batches overlap.
     """
-    name = table_name or target.location
-    started = time.monotonic()
-    counts = file_row_counts(spark, path)
-    offsets, total = [], 0
-    for f, n in counts:
-        offsets.append((f, total, n))
-        total += n
-    appended = 0
-    for b, lo in enumerate(range(0, total, batch_rows)):
-        hi = min(lo + batch_rows, total)
-        files = [(f, off) for f, off, n in offsets if off < hi and off + n > lo]
-        spark.sparkContext.setJobDescription(f"append batch {b} to {name}")
-        offset_of = F.create_map(*[x for f, off in files for x in (F.lit(f), F.lit(off))])
-        raw = spark.read.parquet(*[f for f, _ in files])
-        pos = offset_of[F.col("_metadata.file_path")] + F.col("_metadata.row_index")
-        part = raw.where((pos >= lo) & (pos < hi)).select(
-            *[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields]
-        )
-        try:
-            result = write_counted(part, target, "append", name, batch_rows)
-        except Exception as exc:
-            raise LoadError(f"appending batch {b} to {name} failed after {appended} rows were appended", appended) from exc
-        finally:
-            spark.sparkContext.setJobDescription(None)
-        appended += result.rows_written
-    elapsed = time.monotonic() - started
-    return WriteResult(name, "append", appended, elapsed, datetime.now(timezone.utc))
+    positioned = file_order_positions(spark, path).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "position")
+    return append_in_batches(positioned, target, "position", batch_rows, table_name)
 
 
 def audit_table(spark: SparkSession, results: list[WriteResult]) -> DataFrame:
