@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.llm.tables import held_out, read_documents
+from reelforge.llm.tables import held_out, read_documents, small, stored
 
 FEATURES = 1 << 14
 NGRAMS = (1, 2, 3)
@@ -130,7 +130,7 @@ def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str =
         .groupBy("feature").agg(F.sum("texts")).collect())  # one row per feature at most
     total = frequency.pop(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([frequency.get(i, 0) for i in range(FEATURES)]))) + 1
-    sizes = labelled.groupBy("lang").count()
+    sizes = small(stored(labelled.groupBy("lang").count()))  # so that no text is moved before the draw
     share = F.lit(float(sample_per_language)) / F.col("count")
     sample = labelled.join(sizes, "lang").where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
 
