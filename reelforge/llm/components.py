@@ -9,7 +9,8 @@ from reelforge.llm.tables import stored
 
 
 def _hubs(links: DataFrame, key: str, other: str) -> DataFrame:
-    return links.groupBy(F.col(key).alias("node")).agg(F.min(other).alias("hub"))
+    """The smallest neighbour of every node, stored: a side that kept its aggregation's partitioning could not be split for a hub."""
+    return stored(links.groupBy(F.col(key).alias("node")).agg(F.min(other).alias("hub")))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
