@@ -1,6 +1,7 @@
 """Command line for the film-catalogue load.
 
     python -m reelforge run-etl --tables /data/film_tables --target /warehouse/films
+    python -m reelforge load-files --records films.json --metadata metadata.csv --ratings ratings.csv --database films
     python -m reelforge refresh-movies --tables ... --target ...
     python -m reelforge resume-ratings --tables ... --target ...
     python -m reelforge verify-ratings --tables ... --target ...
@@ -20,7 +21,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelforge.plans import load, metadata, movies, quality, ratings, streams, wiki
+from reelforge.plans import audience, linking, load, metadata, movies, quality, ratings, streams, wiki
 from reelforge.sources import sinks
 from reelforge.sources.tables import user_ratings
 from reelforge.streaming import ratings as S
@@ -28,7 +29,7 @@ from reelforge.streaming import ratings as S
 
 def jobs() -> dict:
     out = {}
-    for module in (wiki, metadata, movies, ratings, quality, streams, load):
+    for module in (wiki, metadata, movies, linking, ratings, audience, quality, streams, load):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
@@ -50,6 +51,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True, help="folder with one Parquet table per input")
         p.add_argument("--target", required=True, help="folder under which the tables are written")
         p.add_argument("--batch-rows", type=int, default=load.BATCH_ROWS)
+    raw = sub.add_parser("load-files", help="the full load from its raw files")
+    raw.add_argument("--records", required=True, help="JSON array of scraped film records")
+    raw.add_argument("--metadata", required=True, help="film metadata CSV with a header")
+    raw.add_argument("--ratings", required=True, help="ratings CSV with a header")
+    where = raw.add_mutually_exclusive_group(required=True)
+    where.add_argument("--target", help="folder under which the tables are written")
+    where.add_argument("--database", help="existing catalog database that gets the named tables")
+    raw.add_argument("--batch-rows", type=int, default=load.BATCH_ROWS)
     for name in ("stream-ingest", "stream-counts", "stream-totals", "stream-daily"):
         p = sub.add_parser(name, help="follow a landing folder of ratings files (--once: consume what is there and stop)")
         p.add_argument("--landing", required=True, help="folder (or file) of ratings Parquet files")
@@ -77,6 +86,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.command == "run-etl":
         results = load.run_etl(spark, args.tables, load.Targets.under(args.target), args.batch_rows)
+    elif args.command == "load-files":
+        targets = load.Targets.named(args.database) if args.database else load.Targets.under(args.target)
+        results = load.run_etl_from_files(spark, args.records, args.metadata, args.ratings, targets, args.batch_rows)
     elif args.command == "refresh-movies":
         results = [load.refresh(spark, args.tables, load.Targets.under(args.target).movies)]
     elif args.command == "verify-ratings":

@@ -10,6 +10,7 @@ what is missing) or replaced wholesale, which makes reruns safe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from reelforge.plans.ratings import RATING_COLUMNS, movies_with_ratings
 from reelforge.sources import files, sinks
 from reelforge.sources.tables import (
     METADATA,
+    METADATA_SCHEMA,
     RATINGS,
     RATINGS_SCHEMA,
     WIKI_RECORDS,
@@ -40,6 +42,11 @@ class Targets:
     movies_with_ratings: sinks.Target
     ratings: sinks.Target
 
+    @staticmethod
+    def named(database: str) -> "Targets":
+        """Catalog tables ``movies``, ``movies_with_ratings`` and ``ratings`` of a database."""
+        return Targets(*[sinks.Target.table(f"{database}.{t}") for t in ("movies", "movies_with_ratings", "ratings")])
+
     @staticmethod
     def under(root: str) -> "Targets":
         return Targets(
@@ -81,6 +88,38 @@ def run_etl(
     Returns one write result per table written, in write order.
     """
     _stage("read inputs", lambda: [read_table(spark, tables_dir, t).schema for t in (WIKI_RECORDS, METADATA, RATINGS)])
+    return _load(spark, tables_dir, user_ratings(spark, tables_dir), targets,
+                 lambda: append_ratings(spark, tables_dir, targets.ratings, batch_rows))
+
+
+def run_etl_from_files(
+    spark: SparkSession, records_json: str, metadata_csv: str, ratings_csv: str, targets: Targets, batch_rows: int = BATCH_ROWS
+) -> list[sinks.WriteResult]:
+    """The full load from its raw files: a JSON array of scraped records and two headed CSV files.
+
+    A record's position in the array is its ordinal.  An empty CSV field is
+    null; all other text stays as it is, line breaks included.  Records and
+    metadata are parsed once, into the shared work folder, which is emptied at
+    the end; the ratings file is read in place.
+    """
+    work = sinks.scratch_dir(spark, "raw-inputs")
+
+    def parse() -> None:
+        files.read_json_array_records(spark, records_json).write.parquet(table_path(work, WIKI_RECORDS))
+        metadata = files.read_csv(spark, metadata_csv, METADATA_SCHEMA, multi_line=True, na_values=[""])
+        metadata.write.parquet(table_path(work, METADATA))
+
+    try:
+        _stage("read inputs", parse)
+        return _load(spark, work, files.read_csv(spark, ratings_csv, RATINGS_SCHEMA), targets,
+                     lambda: append_ratings_csv(spark, ratings_csv, targets.ratings, batch_rows))
+    finally:
+        sinks.drop_scratch(spark, work)
+
+
+def _load(
+    spark: SparkSession, tables_dir: str, ratings: DataFrame, targets: Targets, append: Callable[[], sinks.WriteResult]
+) -> list[sinks.WriteResult]:
     _stage("check metadata types", lambda: meta_plan.check_metadata_types(spark, tables_dir))
     movies = _stage("build movies", lambda: build_movies(spark, tables_dir))
     results = [_stage("load movies", lambda: sinks.replace_table(movies, targets.movies, "movies"))]
@@ -88,7 +127,7 @@ def run_etl(
     # reconciliation is not computed twice.
     enriched = _stage(
         "build movies_with_ratings",
-        lambda: movies_with_ratings(sinks.read_target(spark, targets.movies), user_ratings(spark, tables_dir)),
+        lambda: movies_with_ratings(sinks.read_target(spark, targets.movies), ratings),
     )
     results.append(
         _stage(
@@ -96,7 +135,7 @@ def run_etl(
             lambda: sinks.replace_table(enriched, targets.movies_with_ratings, "movies_with_ratings"),
         )
     )
-    results.append(_stage("load ratings", lambda: append_ratings(spark, tables_dir, targets.ratings, batch_rows)))
+    results.append(_stage("load ratings", append))
     return results
 
 

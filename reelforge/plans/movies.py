@@ -8,6 +8,8 @@ by field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +43,15 @@ CONFLICT_WIKI_AFTER = "1996-01-01"
 CONFLICT_METADATA_BEFORE = "1965-01-01"
 
 
-def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Scraped columns that the comparisons with metadata need.
+COMPARED_COLUMNS = ("imdb_id", "ordinal", "title", "running_time", "budget", "box_office", "release_date")
+
+
+def joined_pairs(spark: SparkSession, tables_dir: str, wiki_columns: Sequence[str] | None = None) -> DataFrame:
     """Every pair of cleaned scraped film and cleaned metadata row with the same imdb_id.
 
-    Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes.  A
-    metadata value that does not convert fails the job even if its row pairs
+    Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes;
+    ``wiki_columns`` names the scraped columns to keep (default: all).  A metadata value that does not convert fails the job even if its row pairs
     with nothing or its column is not asked for.
     """
     check_metadata_types(spark, tables_dir)
@@ -54,7 +60,8 @@ def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     # metadata id repeated very many times (a side that inherits the
     # deduplication's partitioning cannot be split).
     work_root(spark)
-    wiki = clean_wiki_movies(spark, tables_dir).checkpoint(eager=True)
+    wiki = clean_wiki_movies(spark, tables_dir)
+    wiki = wiki.select(*(wiki_columns or wiki.columns)).checkpoint(eager=True)
     meta = clean_metadata(film_metadata(spark, tables_dir))
     # Scraped ids are always tt plus seven digits, so metadata rows with any
     # other id (0, empty, junk) cannot pair; dropping them before the shuffle
@@ -65,7 +72,7 @@ def joined_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_wiki_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paired films with both sources' competing values side by side."""
-    pairs = joined_pairs(spark, tables_dir)
+    pairs = joined_pairs(spark, tables_dir, COMPARED_COLUMNS)
     return pairs.select(
         "imdb_id",
         "ordinal",
@@ -150,6 +157,12 @@ def paired_source_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def paired_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair of scraped and metadata release date occurs among joined films, null counting as a value."""
+    j = join_wiki_metadata(spark, tables_dir)
+    return j.groupBy("release_date_wiki", "release_date_kaggle").agg(F.count(F.lit(1)).alias("pairs"))
+
+
 def box_office_below_billion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scraped box office under one billion dollars next to metadata revenue (null read as 0)."""
     j = join_wiki_metadata(spark, tables_dir)

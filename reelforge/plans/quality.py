@@ -16,9 +16,8 @@ from reelforge.plans.wiki_fields import DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
 from reelforge.sources.tables import film_metadata, user_ratings
 
 
-def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -> DataFrame:
-    """Unstack one aggregate row of named failing counts into report rows."""
-    both = counts.crossJoin(total)
+def _checks(table: str, counts: DataFrame, names: list[str]) -> DataFrame:
+    """Unstack one aggregate row of named failing counts and their ``__total`` into report rows."""
     rows = F.explode(
         F.array(
             *[
@@ -32,7 +31,7 @@ def _checks(table: str, total: DataFrame, counts: DataFrame, names: list[str]) -
             ]
         )
     )
-    return both.select(rows.alias("r")).select("r.*")
+    return counts.select(rows.alias("r")).select("r.*")
 
 
 def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def wiki_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = per_record.withColumn("duplicate_imdb_id", F.col("__films") - F.col("__ids") - F.col("__null_id"))
     names = ["no_imdb_link", "no_director", "series", "duplicate_imdb_id", "unparsed_box_office", "unparsed_budget",
              "unparsed_release_date", "zero_running_time"]
-    return _checks("wiki_film_records", counts.select("__total"), counts.drop("__total"), names)
+    return _checks("wiki_film_records", counts, names)
 
 
 def metadata_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def metadata_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = per_row.crossJoin(repeated)
     names = ["adult_true", "adult_invalid", "bad_id", "bad_imdb_id", "repeated_id"]
-    return _checks("film_metadata", counts.select("__total"), counts.drop("__total"), names)
+    return _checks("film_metadata", counts, names)
 
 
 def ratings_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def ratings_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_film = distinct_rows.groupBy("movieId").agg(F.sum("n").alias("n"))
     unknown = without_metadata(spark, tables_dir, per_film).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_movie"))
     counts = per_row.crossJoin(unknown)
-    return _checks("user_ratings", counts.select("__total"), counts.drop("__total"), ["null_user", "repeated_row", "unknown_movie"])
+    return _checks("user_ratings", counts, ["null_user", "repeated_row", "unknown_movie"])
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

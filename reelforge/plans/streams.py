@@ -44,8 +44,8 @@ def stream_film_rating_totals(spark: SparkSession, tables_dir: str, work_dir: st
 
 
 def stream_daily_rating_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None, lateness: str = "2 days") -> DataFrame:
-    """Ratings per UTC day of rating time, each day emitted once its lateness allowance has passed."""
+    """Ratings per UTC day of rating time, days still open at the end of the input included."""
     work = _work(spark, "stream-daily", work_dir)
     stream = S.ratings_stream(spark, table_path(tables_dir, RATINGS))
-    S.daily_volume(stream, f"{work}/target", f"{work}/checkpoint", lateness).awaitTermination()
-    return spark.read.parquet(f"{work}/target")
+    S.daily_volume(stream, f"{work}/changes", f"{work}/checkpoint", lateness).awaitTermination()
+    return S.latest_values(spark, f"{work}/changes", ["day"])

@@ -24,14 +24,14 @@ def read_json_array_records(spark: SparkSession, path: str, files_ordinal_stride
     ``record`` is the object's JSON text, unchanged in key spelling and value
     types.  The ordinal is the element's position in its file; with several
     files, each file's ordinals are offset by its rank in path order times
-    ``files_ordinal_stride``.
+    ``files_ordinal_stride``.  A file that is not a JSON array fails the job.
     """
     docs = spark.read.text(path, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_path").alias("__file")
     )
-    elements = docs.select(
-        "__file", F.posexplode(F.from_json(F.col("value"), T.ArrayType(T.StringType()))).alias("pos", "record")
-    )
+    failure = F.raise_error(F.concat(F.col("__file"), F.lit(" does not hold a JSON array")))
+    array = F.coalesce(F.from_json(F.col("value"), T.ArrayType(T.StringType())), failure)
+    elements = docs.select("__file", F.posexplode(array).alias("pos", "record"))
     # One row per file: ranking them needs no shuffle of the records.
     files = docs.select("__file").distinct()
     ranks = files.select("__file", (F.row_number().over(Window.orderBy("__file")) - 1).alias("__rank"))

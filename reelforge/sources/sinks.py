@@ -164,8 +164,20 @@ def write_counted(df: DataFrame, target: Target, mode: str, table_name: str, bat
 
 
 def replace_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:
-    """Replace the target's whole content with ``df``."""
-    return write_counted(df, target, "overwrite", table_name or target.location)
+    """Replace the target's whole content with ``df``.
+
+    If the target exists, the new rows are computed into the shared work folder
+    first, so a failing job leaves the old table as it was.  ``df`` may read the target.
+    """
+    spark, name = df.sparkSession, table_name or target.location
+    if not target_exists(spark, target):
+        return write_counted(df, target, "overwrite", name)
+    staging = scratch_dir(spark, "replace-staging")
+    try:
+        df.write.parquet(staging)
+        return write_counted(spark.read.schema(df.schema).parquet(staging), target, "overwrite", name)
+    finally:
+        drop_scratch(spark, staging)
 
 
 def create_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:

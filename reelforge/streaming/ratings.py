@@ -10,9 +10,9 @@ checkpoint folder, so a stopped job resumes where it left off:
   state store and emit changed keys each micro-batch to a change log; a
   replayed batch overwrites its own change-log folder, so nothing is counted
   twice.  The current value per key is the latest change.
-* ``daily_volume`` counts ratings per UTC day under a watermark: a day is
-  emitted once the watermark passes its end, and rows later than the
-  lateness allowance are left out by design.
+* ``daily_volume`` counts ratings per UTC day under a watermark, into a change
+  log like the others: open days are reported as they grow, and a day closes
+  once the watermark passes its end; rows for closed days are left out by design.
 """
 
 from __future__ import annotations
@@ -113,9 +113,9 @@ def utc_day(instant: Column) -> Column:
 
 
 def daily_volume(
-    stream: DataFrame, target_path: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True
+    stream: DataFrame, change_log: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True
 ) -> StreamingQuery:
-    """Ratings, raters (estimated) and mean score per UTC day, each day emitted once closed.
+    """Ratings, raters (estimated) and mean score per UTC day, kept up to date until the day closes.
 
     A day closes when the watermark (latest rating time seen minus
     ``lateness``) passes its end; ratings arriving after that are dropped.
@@ -131,10 +131,7 @@ def daily_volume(
         )
         .select(utc_day(F.col("w.start")).alias("day"), "ratings", "raters_estimate", "mean_rating")
     )
-    writer = per_day.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
-        "path", target_path
-    )
-    return _start(writer, available_now)
+    return _aggregate_to_change_log(per_day, change_log, checkpoint, available_now)
 
 
 def compact_change_log(spark: SparkSession, change_log: str, keys: Sequence[str], snapshot: str) -> int:

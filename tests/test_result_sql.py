@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from reelforge.plans import load, metadata, movies, quality, ratings, result_sql, streams, wiki
+from reelforge.plans import linking, load, metadata, movies, quality, ratings, result_sql, streams, wiki
 from tests.compare import diff, duckdb_rows, multiset
 from tests.conftest import tables_root
 
 TABLES = ["wiki_film_records", "film_metadata", "user_ratings", "loaded_ratings"]
 JOBS = {}
-for module in (wiki, metadata, movies, ratings, load, quality, streams):
+for module in (wiki, metadata, movies, linking, ratings, load, quality, streams):
     for attr in dir(module):
         JOBS.setdefault(attr, getattr(module, attr))
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -58,17 +60,20 @@ def test_running_totals_match_batch_totals(spark, sf0001, workdir):
     assert multiset(got.collect()) == multiset(expected.collect())
 
 
-def test_daily_volume_closes_days_behind_the_watermark(spark, sf0001, workdir):
+@pytest.mark.parametrize("lateness, complete", [("2 days", False), ("20000 days", True)])
+def test_daily_volume_reports_every_day_and_loses_only_late_rows(spark, sf0001, workdir, lateness, complete):
     landing = os.path.join(workdir, "landing")
     split_source(sf0001, landing, 3)
-    target, ck = os.path.join(workdir, "daily"), os.path.join(workdir, "ck")
-    S.daily_volume(S.ratings_stream(spark, landing, 1), target, ck, lateness="2 days").awaitTermination()
-    out = spark.read.parquet(target)
-    assert out.count() > 0
+    log, ck = os.path.join(workdir, "daily"), os.path.join(workdir, "ck")
+    S.daily_volume(S.ratings_stream(spark, landing, 1), log, ck, lateness=lateness).awaitTermination()
+    out = S.latest_values(spark, log, ["day"])
     timed = R.with_rated_at(user_ratings(spark, sf0001)).filter(F.col("rated_at").isNotNull())
     exact = {r["day"]: r["n"] for r in timed.groupBy(F.to_date("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    for r in out.collect():
-        assert 0 < r["ratings"] <= exact[r["day"]]
+    found = {r["day"]: r["ratings"] for r in out.collect()}
+    assert max(found) == max(exact)  # the last day is still open
+    assert all(0 < n <= exact[day] for day, n in found.items())
+    assert sum(found.values()) > 0.9 * sum(exact.values())
+    assert not complete or found == exact
 
 
 def test_compacted_change_log_holds_the_current_counts(spark, sf0001, workdir):
