@@ -186,3 +186,14 @@ def test_append_ratings_csv(spark, sf0001, workdir):
 
 def rows_of(df):
     return multiset(df.select(*COLS).collect())
+
+
+def test_failed_replace_keeps_the_old_table(spark, workdir):
+    target = sinks.Target.path(os.path.join(workdir, "table"))
+    sinks.replace_table(spark.range(5), target)
+    broken = spark.range(9).withColumn("id", F.when(F.col("id") == 8, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up for the test"):
+        sinks.replace_table(broken, target)
+    assert sinks.read_target(spark, target).count() == 5
+    sinks.replace_table(sinks.read_target(spark, target).where("id < 2"), target)  # may read what it replaces
+    assert sinks.read_target(spark, target).count() == 2
