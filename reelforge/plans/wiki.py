@@ -421,16 +421,19 @@ def wiki_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slice_wiki_records(spark: SparkSession, tables_dir: str, width: int = 5, middle_start: int = 3600) -> DataFrame:
-    """Records by file position: the first ``width``, the last ``width`` and ``width`` from ``middle_start``."""
+    """Records by file position: the first ``width``, the last ``width`` and ``width`` from ``middle_start``.
+
+    Only ordinals are sorted; the few records shown are fetched by theirs.
+    """
     raw = wiki_records(spark, tables_dir)
     n = raw.count()
-    positioned = tables.with_positions(raw, "ordinal")
+    positioned = tables.with_positions(raw.select("ordinal"), "ordinal")
     pos = F.col("position")
     names = F.array(
         F.when(pos < width, F.lit("head")),
         F.when(pos >= n - width, F.lit("tail")),
         F.when((pos >= middle_start) & (pos < middle_start + width), F.lit("middle")),
     )
-    return positioned.select(
-        F.explode(F.filter(names, lambda x: x.isNotNull())).alias("slice_name"), "position", "ordinal", "record"
-    )
+    shown = positioned.select(F.explode(F.filter(names, lambda x: x.isNotNull())).alias("slice_name"), "position", "ordinal")
+    # At most three slices of ``width`` rows.
+    return raw.join(F.broadcast(shown), "ordinal").select("slice_name", "position", "ordinal", "record")

@@ -24,7 +24,9 @@ class Target:
 
     ``kind`` is ``"path"`` (a Parquet directory), ``"table"`` (a catalog
     table) or ``"jdbc"`` (``location`` is the table name, ``options`` holds
-    ``url`` and connection properties).
+    ``url`` and connection properties).  A large database table is read over
+    several connections if the options also name Spark's ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions``.
     """
 
     kind: str
