@@ -153,6 +153,9 @@ def test_failing_stage_is_named(spark, workdir):
 
 def test_load_audit_rows(spark, sf0001):
     audit = load.load_audit(spark, sf0001).collect()
+    films = movies.build_movies(spark, sf0001).count()
+    assert {r["table_name"]: r["rows_written"] for r in audit} == {
+        "movies": films, "movies_with_ratings": films, "ratings": user_ratings(spark, sf0001).count()}
     assert {r["table_name"] for r in audit} == {"movies", "movies_with_ratings", "ratings"}
     assert all(r["elapsed_seconds"] >= 0 and r["finished_at"] is not None for r in audit)
 

@@ -169,10 +169,11 @@ def test_sample_rows_is_exact_and_repeatable(spark):
 
 
 def test_positions_do_not_need_one_partition(spark):
-    df = spark.range(0, 1000, 3).repartition(7)
-    out = tables.with_positions(df, "id", buckets=5).collect()
-    assert sorted(r["position"] for r in out) == list(range(len(out)))
-    assert all(r["position"] == r["id"] // 3 for r in out)
+    # More rows than range partitioning samples, and a column that pruning can drop from one use only.
+    df = spark.range(0, 360_000, 3).withColumn("text", F.concat(F.lit("row "), F.col("id"))).repartition(7)
+    out = tables.with_positions(df, "id", buckets=23)
+    right = (F.col("position") == F.floor(F.col("id") / 3)) & (F.col("text") == F.concat(F.lit("row "), F.col("id")))
+    assert tuple(out.agg(F.count_if(right), F.count_distinct("position"), F.count(F.lit(1))).first()) == (120_000,) * 3
 
 
 def test_pivot_counts_count_known_raters_only(spark):

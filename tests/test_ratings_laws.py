@@ -93,15 +93,16 @@ def test_prediction_covers_every_eligible_test_row(spark, tables_dir):
     assert ratings.predict_ratings(spark, tables_dir).count() == eligible.count()
 
 
-def test_movies_with_rating_counts_cells_sum_to_counted_rows(spark, tables_dir):
+def test_movies_with_rating_counts_cells_equal_the_long_counts(spark, tables_dir):
     wide = ratings.movies_with_rating_counts(spark, tables_dir)
     count_cols = [c for c in wide.columns if c.startswith("rating_")]
     assert count_cols == sorted(count_cols, key=lambda c: float(c.split("_", 1)[1]))
     long = ratings.rating_counts_long(spark, tables_dir)
-    per_movie = {r["movieId"]: r["n"] for r in long.groupBy("movieId").agg(F.sum("rating_count").alias("n")).collect()}
-    for row in wide.collect():
-        total = sum(row[c] for c in count_cols)
-        assert total == per_movie.get(row["kaggle_id"], 0)
+    counts = {(r["movieId"], f"rating_{r['rating']}"): r["rating_count"] for r in long.collect()}
+    rows = wide.collect()
+    assert any(row[c] for row in rows for c in count_cols)
+    for row in rows:
+        assert [row[c] for c in count_cols] == [counts.get((row["kaggle_id"], c), 0) for c in count_cols]
 
 
 def test_late_arrivals_match_a_running_maximum(spark, sf0001):
@@ -124,4 +125,5 @@ def test_late_arrivals_match_a_running_maximum(spark, sf0001):
 
 def test_millisecond_timestamps(spark, sf0001):
     out = ratings.millisecond_timestamps(spark, sf0001).collect()
+    assert len(out) == user_ratings(spark, sf0001).where(F.col("timestamp") > ratings.LAST_SECOND).count() > 0
     assert all(r["timestamp"] > ratings.LAST_SECOND and r["rated_at_if_ms"] is not None for r in out)
