@@ -2,10 +2,11 @@
 
 Every shard indexes the documents of one part of the table.  A query first adds
 up its rare terms, whose postings are short.  Documents lie in blocks, and a
-common term states the most it adds in each block; only documents whose sum
-plus these block maxima can still reach the k-th best score so far have their
-common terms looked up.  Scores use statistics of the whole corpus and whole
-numbers, so the best of all shards are the exact result, ties included.
+common term states the most it adds in each block; only blocks whose best sum
+plus these maxima can still reach the k-th best score so far have their common
+terms looked up, for all queries that ask for the block at once.  Scores use
+statistics of the whole corpus and whole numbers, so the best of all shards are
+the exact result, ties included.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ COMMON_SHARE = 1 / 16
 BLOCK = 64
 # Queries sent to the shards at a time.
 QUERIES = 2_000
+# Queries that a shard scores together.
+TOGETHER = 64
 WORDS = re.compile(r"[^\W_]+")
 
 SHARD = "doc_ids array<{id}>, lengths array<int>, terms array<long>, sizes array<int>, rows array<int>, counts array<int>"
@@ -99,37 +102,39 @@ class Shard:
         common = np.flatnonzero(self.sizes > max(BLOCK, n * COMMON_SHARE))
         self.common = np.full(len(self.terms), -1)
         self.common[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), -(-n // BLOCK) * BLOCK))
+        matrix = np.zeros((len(common), -(-n // BLOCK) * BLOCK))
         for i, t in enumerate(common):
             at = slice(self.starts[t], self.starts[t] + self.sizes[t])
-            self.matrix[i, self.rows[at]] = self.gain[at]
-        self.block_max = self.matrix.reshape(len(common), -(-n // BLOCK), BLOCK).max(axis=2)
-
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of documents that can be among the ``k`` best; those below ``least`` may be left out."""
-        if not len(self.terms) or not len(terms):
-            return np.empty(0, np.int64), np.empty(0)
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        here = self.terms[at] == terms
-        at, idf = at[here], idf[here]
-        common = self.common[at]
-        rare, sizes = at[common < 0], self.sizes[at[common < 0]]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        postings = np.repeat(self.starts[rare] - (ends - sizes), sizes) + np.arange(total)
-        score = np.bincount(self.rows[postings], self.gain[postings] * np.repeat(idf[common < 0], sizes), minlength=self.matrix.shape[1])
-        common, weights = common[common >= 0], idf[common >= 0]
-        if len(common):
-            if len(self.ids) > k:
-                least = max(least, np.partition(score[: len(self.ids)], -k)[-k])
-            reach = np.repeat(weights @ self.block_max[common], BLOCK)
-            near = np.flatnonzero((score + reach >= least) & (score + reach > 0))
-            exact = score[near] + weights @ self.matrix[np.ix_(common, near)]
-        else:
-            near = np.flatnonzero(score)
-            exact = score[near]
-        keep = (exact >= least) & (exact > 0)
-        return near[keep], exact[keep]
+            matrix[i, self.rows[at]] = self.gain[at]
+        # Blocks of documents, each with its common terms as rows; and the most that each term adds in each block.
+        self.blocks = np.ascontiguousarray(matrix.reshape(len(common), -(-n // BLOCK), BLOCK).swapaxes(0, 1))
+        self.block_max = self.blocks.max(axis=2).T
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, rows and scores of documents that can be among its ``k`` best.
+
+        A query is the positions of its terms in this shard and their inverse
+        document frequencies; documents below its ``least`` may be left out.
+        """
+        n, weights = len(self.ids), np.zeros((len(queries), self.blocks.shape[1]))
+        scores = np.zeros((len(queries), len(self.blocks), BLOCK))
+        for i, (at, idf) in enumerate(queries):
+            common = self.common[at]
+            weights[i, common[common >= 0]] = idf[common >= 0]
+            rare, sizes = at[common < 0], self.sizes[at[common < 0]]
+            ends = np.cumsum(sizes)
+            postings = np.repeat(self.starts[rare] - (ends - sizes), sizes) + np.arange(sizes.sum())
+            scores[i].flat = np.bincount(self.rows[postings], self.gain[postings] * np.repeat(idf[common < 0], sizes), minlength=scores[i].size)
+        flat = scores.reshape(len(queries), -1)
+        if n > k:
+            least = np.maximum(least, np.partition(flat[:, :n], n - k, axis=1)[:, n - k])
+        able = scores.max(axis=2) + weights @ self.block_max >= least[:, None]
+        for b, block in enumerate(self.blocks):
+            asking = np.flatnonzero(able[:, b])
+            scores[asking, b] += weights[asking] @ block
+        for own, low in zip(flat, least, strict=True):
+            rows = np.flatnonzero((own >= low) & (own > 0))
+            yield rows, own[rows]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -138,6 +143,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
             yield {name: batch.column(j)[i].values.to_numpy(zero_copy_only=False) for j, name in enumerate(batch.schema.names)}
 
 
+def _places(known: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where the sorted terms ``known`` hold terms of ``own``."""
+    at = np.searchsorted(known, own)
+    own, at = own[at < len(known)], at[at < len(known)]
+    return at[known[at] == own]
+
+
 def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int, mean_length: float, id_type: str) -> DataFrame:
     """The best documents that each task finds for a bounded block of queries."""
     spark = index.sparkSession
@@ -152,22 +164,24 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
     held = held.sort_values("term")
     known, holders = held["term"].to_numpy(), held["n"].to_numpy()
     idf = np.rint(np.log(1 + (documents - holders + 0.5) / (holders + 0.5)) * IDF_STEPS)
-    weighted = []
-    for query_id, own in queries:
-        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-        there = known[at] == own if len(known) else np.zeros(len(own), bool)
-        weighted.append((query_id, own[there], idf[at[there]]))
-    sent = spark.sparkContext.broadcast(weighted)
+    own_terms = [_places(known, own) for _, own in queries]
+    sent = spark.sparkContext.broadcast((known, idf, own_terms))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pandas as pd
 
-        found: list[list[tuple]] = [[] for _ in sent.value]
+        known, idf, own_terms = sent.value
+        found: list[list[tuple]] = [[] for _ in own_terms]
         for row in _shards(batches):
             shard = Shard(row, mean_length)
-            for i, (_, own, weights) in enumerate(sent.value):
-                least = -found[i][k - 1][0] if len(found[i]) >= k else 0.0
-                rows, scores = shard.search(own, weights, k, least)
+            _, in_known, in_shard = np.intersect1d(known, shard.terms, assume_unique=True, return_indices=True)
+            place = np.full(len(known), -1)
+            place[in_known] = in_shard
+            held = [own[place[own] >= 0] for own in own_terms]
+            least = np.array([-hits[k - 1][0] if len(hits) >= k else 0.0 for hits in found])
+            hits = (hit for at in range(0, len(held), TOGETHER)
+                    for hit in shard.search([(place[own], idf[own]) for own in held[at : at + TOGETHER]], k, least[at : at + TOGETHER]))
+            for i, (rows, scores) in enumerate(hits):
                 if len(rows) > k:  # keep all that tie with the k-th
                     keep = scores >= np.partition(scores, -k)[-k]
                     rows, scores = rows[keep], scores[keep]
@@ -188,6 +202,18 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
     return hits.join(F.broadcast(names), "query").select("query_id", "rank", "doc_id", "score")
 
 
+def _asked(queries: DataFrame) -> DataFrame:
+    """``doc_id`` and ``terms`` of every query with words, stored: texts are read where they lie, only terms travel."""
+
+    def to_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([query_terms(t.as_py()) for t in batch.column(1)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "terms"])
+
+    id_type = queries.schema["doc_id"].dataType.simpleString()
+    return stored(queries.select("doc_id", "text").mapInArrow(to_terms, f"doc_id {id_type}, terms array<long>").where(F.size("terms") > 0))
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents by BM25 for every query text.
 
@@ -211,10 +237,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             results.append(stored(_search_block(index, block, k, documents, words / documents, id_type)))
         block.clear()
 
-    for row in queries.select("doc_id", "text").toLocalIterator():
-        terms = query_terms(row["text"])
-        if len(terms):
-            block.append((row["doc_id"], terms))
+    for row in _asked(queries).toLocalIterator(prefetchPartitions=True):
+        block.append((row["doc_id"], np.array(row["terms"], dtype=np.int64)))
         if len(block) == QUERIES:
             run()
     run()
