@@ -137,27 +137,34 @@ def disclosing_terms(docs: DataFrame, min_lines: int = MIN_LINES, threshold: flo
     pair needs ``min_lines`` different lines, since nothing can be estimated
     from fewer.  Counts cover every line of every text.
     """
-    entity_lines = (
+    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.explode(F.split("text", "\n")).alias("line"))
+    total = lines.select(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
+    entity_lines = stored((
         _with_patterns(docs).where(F.size("spans") > 0)
-        .select("text", F.explode("spans.value").alias("entity")).distinct()
+        .select("text", F.explode(F.array_distinct("spans.value")).alias("entity"))
         .select("entity", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").contains(F.col("entity")))
         .select("entity", F.xxhash64("line").alias("line_hash"), "line")
-    ).dropDuplicates(["entity", "line_hash"])
-    terms = F.array_distinct(F.split(F.replace("line", "entity", F.lit(" ")), TERM))
-    pairs = stored(entity_lines.select("entity", "line_hash", F.explode(terms).alias("term"))
-                   .where(F.length("term") > 1).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-                   .where(F.col("together") >= min_lines))
+    ).dropDuplicates(["entity", "line_hash"]).select(
+        "entity", "line_hash", F.array_distinct(F.split("line", TERM)).alias("all_terms"),
+        F.array_distinct(F.split(F.replace("line", "entity", F.lit(" ")), TERM)).alias("other_terms")))
+    entity_total = entity_lines.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_lines"))
+    # A term has at least the lines that it shares with any entity: common words are ruled out before all their lines are gathered.
+    least = entity_lines.select("line_hash", F.explode("all_terms").alias("term")).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("least_lines"))
+    information = F.log(F.lit(float(total + 1)) / F.col("entity_lines"))
+
+    def disclosure(term_lines: str) -> Column:
+        return F.log(F.col("together") * F.lit(float(total + 1)) / (F.col("entity_lines") * F.col(term_lines))) / information
+
+    pairs = (entity_lines.select("entity", F.explode("other_terms").alias("term")).where(F.length("term") > 1)
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_lines))
+    pairs = stored(pairs.join(entity_total, "entity").join(stored(least), "term", "left").fillna(1, ["least_lines"])
+                   .where((information <= 0) | (disclosure("least_lines") > threshold)))
     suspects = stored(pairs.select("term").distinct())
-    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.explode(F.split("text", "\n")).alias("line"))
-    total = lines.select(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
     held = stored(lines.select("key", F.xxhash64("line").alias("line_hash"), F.explode(F.array_distinct(F.split("line", TERM))).alias("term"))
                   .join(small(suspects), "term"))
     term_lines = held.select("term", "line_hash").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("term_lines"))
-    entity_total = entity_lines.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_lines"))
-    information = F.log(F.lit(float(total + 1)) / F.col("entity_lines"))
-    revealed = F.log(F.col("together") * F.lit(float(total + 1)) / (F.col("entity_lines") * F.col("term_lines")))
     strong = (
-        pairs.join(entity_total, "entity").join(term_lines, "term").withColumn("disclosure", revealed / information)
+        pairs.join(term_lines, "term").withColumn("disclosure", disclosure("term_lines"))
         .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") > threshold)
     )
     return held.select("key", "term").distinct().join(strong, "term")
