@@ -168,14 +168,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """Keep one document of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    All columns stay.  Of rows that repeat the kept id, one stays; a group
-    whose ids are all null keeps one row.
+    All columns stay.  Ids need not be unique: rows are told apart by id and
+    text, so groups without ids keep one row each, and so do different texts
+    under one id.  Of rows that repeat the kept id and text, one stays.
     """
-    kept = near_duplicates(docs, shingle_words, distance).select("component_id", "fingerprint", "doc_id")
-    kept = stored(kept.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("rows")))
-    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return chosen if kept.where(F.col("rows") > 1).isEmpty() else chosen.dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    grouped = near_duplicates(docs.select(key.alias("key"), "text"), shingle_words, distance, doc_id="key")
+    kept = stored(grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                  .groupBy(F.col("doc_id.id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")).agg(F.count(F.lit(1)).alias("kept_rows")))
+    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"]), "left_semi")
+    return chosen if kept.where(F.col("kept_rows") > 1).isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

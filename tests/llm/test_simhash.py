@@ -61,6 +61,13 @@ def test_odd_documents(spark):
     assert sorted(ids) == sorted(set(component.values()))
 
 
+def test_every_group_keeps_a_row_whatever_its_ids(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[4]), (8, texts[5]), (None, texts[5])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == list(zip(texts, [None, None, None, 7, 7, 8], strict=True))
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(no_documents(spark)).collect() == []
     assert simhash.drop_near_duplicates(no_documents(spark)).collect() == []
