@@ -18,6 +18,33 @@ def test_every_template_finds_itself_anywhere(spark):
     assert {(i, licenses.TEMPLATES[i // 10][0]) for i, _ in rows} <= found
 
 
+def test_licenses_that_differ_in_a_word_or_clause_are_told_apart(spark):
+    grant = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+             "Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = {name: text for name, text in licenses.TEMPLATES if name.startswith("BSD")}
+    cases = [
+        ("licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        ("licensed under the GNU General Public License, version 3", {"GPL-3.0"}),
+        ("licensed under the GNU General Public License, version 9", set()),
+        (grant.format("program", "General Public License", "2"), {"GPL-2.0"}),
+        (grant.format("program", "General Public License", "3"), {"GPL-3.0"}),
+        (grant.format("program", "Affero General Public License", "3"), {"AGPL-3.0"}),
+        (grant.format("library", "Lesser General Public License", "2.1"), {"LGPL-2.1"}),
+        (grant.format("program", "Lesser General Public License", "3"), {"LGPL-3.0"}),
+        (grant.format("program", "General Public License", "2") + " " + grant.format("program", "General Public License", "3"), {"GPL-2.0", "GPL-3.0"}),
+        (bsd["BSD-2-Clause"], {"BSD-2-Clause"}),
+        (bsd["BSD-3-Clause"].replace("the copyright holder", "Example Works"), {"BSD-3-Clause"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("Licensed under CC0 1.0 Released under the MIT License", {"CC0-1.0", "MIT"}),
+    ]
+    pads = (0, 5, 60, 100)  # so that windows cut the texts at different places
+    rows = [(1000 * i + pad, " ".join([f"w{k}" for k in range(pad)] + [text, PLAIN])) for i, (text, _) in enumerate(cases) for pad in pads]
+    found = {i: set() for i, _ in rows}
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert found == {1000 * i + pad: expected for i, (_, expected) in enumerate(cases) for pad in pads}
+
+
 def test_odd_documents(spark):
     assert licenses.find_licenses(odd_documents(spark)).collect() == []
     assert licenses.find_licenses(no_documents(spark)).collect() == []
