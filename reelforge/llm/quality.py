@@ -2,8 +2,8 @@
 
 Menus, notices and other boilerplate are lines that many documents of one host
 share.  Lines are normalised and hashed, the documents that hold each are
-counted per host, lines above a limit are taken out, and a document with too
-little left is rejected.
+counted per host, lines above a limit are taken out of the texts, and a
+document with too little left is rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.llm.tables import read_documents, stored
+from reelforge.llm.tables import read_documents, small, stored
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -53,44 +53,69 @@ def repeated_words(words: list[str], window: int = WINDOW) -> int:
     return int(inside.sum())
 
 
-def text_statistics(text: str | None) -> tuple[tuple[int, ...], dict[int, int]]:
-    """The ``STATISTICS`` of a text, and the words in its lines by the lines' normalised hash.
-
-    Normalised lines are lower case with single spaces, and all digits alike.
-    """
+def line_hash(line: str) -> int:
+    """Signed hash of a line in lower case with single spaces and all digits alike."""
     import xxhash
 
+    key = " ".join(line.lower().translate(DIGITS).split()).encode("utf-8", "surrogatepass")
+    return xxhash.xxh64_intdigest(key) - (1 << 63)
+
+
+def _words(line: str) -> list[bytes]:
+    return line.encode("utf-8", "surrogatepass").split()
+
+
+def text_statistics(text: str | None) -> tuple[int, ...]:
+    """The ``STATISTICS`` of a text."""
     text = text or ""
-    lines, repeated, by_line = set(), 0, {}
-    words: list[str] = []
+    lines, repeated = set(), 0
+    words: list[bytes] = []
     for line in text.split("\n"):
-        own = line.encode("utf-8", "surrogatepass").split()
+        own = _words(line)
         if own:
             repeated += line in lines
             lines.add(line)
             words += own
-            key = " ".join(line.lower().translate(DIGITS).split()).encode("utf-8", "surrogatepass")
-            digest = xxhash.xxh64_intdigest(key) - (1 << 63)
-            by_line[digest] = by_line.get(digest, 0) + len(own)
     chars = len(text) - sum(text.count(c) for c in SPACE)
-    return (len(words), chars, sum(text.count(c) for c in SYMBOLS), repeated, repeated_words(words)), by_line
+    return len(words), chars, sum(text.count(c) for c in SYMBOLS), repeated, repeated_words(words)
+
+
+def without_lines(text: str | None, common: set[int]) -> tuple[str | None, int]:
+    """The text without the lines whose hash is in ``common``, and the number of words taken out."""
+    if not text or not common:
+        return text, 0
+    left, removed = [], 0
+    for line in text.split("\n"):
+        own = _words(line)
+        if own and line_hash(line) in common:
+            removed += len(own)
+        else:
+            left.append(line)
+    return "\n".join(left), removed
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [list({line_hash(line) for line in (t.as_py() or "").split("\n") if _words(line)}) for t in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], ["host", "text_hash", "lines"])
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [text_statistics(t.as_py()) for t in batch.column(2)]
-        offsets = pa.array(np.cumsum([0, *(len(lines) for _, lines in found)]), pa.int32())
-        hashes = pa.ListArray.from_arrays(offsets, pa.array([h for _, lines in found for h in lines], pa.int64()))
-        sizes = pa.ListArray.from_arrays(offsets, pa.array([n for _, lines in found for n in lines.values()], pa.int32()))
-        numbers = [pa.array([s[i] for s, _ in found], pa.int64()) for i in range(len(STATISTICS))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *numbers, hashes, sizes, batch.column(3)],
-                                         ["doc_id", "host", *STATISTICS, "line_hashes", "line_words", "text_hash"])
+        texts = batch.column(1).to_pylist()
+        cleaned = [without_lines(t, set(c or ())) for t, c in zip(texts, batch.column(2).to_pylist(), strict=True)]
+        statistics = [text_statistics(t) for t in texts]
+        numbers = [pa.array([s[i] for s in statistics], pa.int64()) for i in range(len(STATISTICS))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([t for t, _ in cleaned], batch.column(1).type), *numbers, pa.array([n for _, n in cleaned], pa.int64())],
+            ["doc_id", "text", *STATISTICS, "boilerplate_words"])
 
 
 def judge(docs: DataFrame, host: str = "source", doc_id: str = "doc_id", text: str = "text",
           max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """Statistics and verdict for every row.
+    """Every row's text without its host's common lines, with statistics and a verdict.
 
+    ``text`` is what is left; the statistics describe the text as it was.
     ``base_failed``: fewer than 10 words, or over 20% of them in repeated
     five-word windows.  ``boilerplate_words``: words in lines that more than
     ``max_documents`` different texts of the host hold; copies of a text count
@@ -100,23 +125,22 @@ def judge(docs: DataFrame, host: str = "source", doc_id: str = "doc_id", text: s
     host form one host; repeated rows are judged alike.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {id_type}, host string, {', '.join(f'{s} long' for s in STATISTICS)}, line_hashes array<long>, line_words array<int>, text_hash long"
-    measured = stored(docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"),
-        F.xxhash64(text).alias("text_hash")).mapInArrow(_measure, schema)).withColumn("row", F.monotonically_increasing_id())
-    lines = measured.select("host", "text_hash", F.explode("line_hashes").alias("line"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                        F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    hashed = stored(texts.select("host", "text_hash", "text").mapInArrow(_hash_lines, "host string, text_hash long, lines array<long>"))
+    lines = hashed.select("host", "text_hash", F.explode("lines").alias("line"))
     common = (lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
               .where(F.col("documents") > max_documents).select("host", "line"))
-    held = measured.select("row", "host", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("held")).select(
-        "row", "host", F.col("held.line_hashes").alias("line"), F.col("held.line_words").alias("words"))
-    boilerplate = held.join(stored(common), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
-    judged = measured.drop("line_hashes", "line_words", "text_hash").join(boilerplate, "row", "left").fillna(0, ["boilerplate_words"])
+    # Equal texts of a host have the same common lines, whatever their ids.
+    of_text = stored(lines.join(stored(common), ["host", "line"]).groupBy("host", "text_hash").agg(F.collect_set("line").alias("common")))
+    judged = texts.join(small(of_text), ["host", "text_hash"], "left").select("doc_id", "text", "common").mapInArrow(
+        _clean, f"doc_id {id_type}, text string, {', '.join(f'{s} long' for s in STATISTICS)}, boilerplate_words long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return judged.select("doc_id", *STATISTICS, failed.alias("base_failed"), "boilerplate_words",
+    return judged.select("doc_id", "text", *STATISTICS, failed.alias("base_failed"), "boilerplate_words",
                          (~failed & (left >= MIN_WORDS) & (left >= min_left * F.col("n_words"))).alias("kept"))
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for all documents, with the source as host."""
-    return judge(read_documents(spark, tables_dir))
+    return judge(read_documents(spark, tables_dir)).drop("text")

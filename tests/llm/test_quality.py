@@ -27,6 +27,14 @@ def test_boilerplate_counts_different_texts_of_a_host(spark):
     assert all(found[20 + i]["boilerplate_words"] == 0 and found[20 + i]["kept"] for i in range(9))  # copies of one text
 
 
+def test_texts_lose_the_common_lines_of_their_host(spark):
+    rows = [(i % 4 or None, f"Home | News {i}\n{'abcdefghi'[i]} {PLAIN}\n\n  home | news 7", "h1") for i in range(9)] + [(50, f"Home | News 1\n{PLAIN}", "h2"), (51, None, "h1")]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=5).collect()
+    expected = [(i % 4 or None, f"{'abcdefghi'[i]} {PLAIN}\n", 8) for i in range(9)] + [(50, rows[9][1], 0), (51, None, 0)]
+    assert sorted((r["doc_id"], r["text"], r["boilerplate_words"]) for r in found if r["text"] and r["doc_id"]) == sorted(e for e in expected if e[0] and e[1])
+    assert {(r["doc_id"], r["text"]) for r in found} == {e[:2] for e in expected}
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     rows = quality.judge(docs).collect()
