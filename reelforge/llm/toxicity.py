@@ -27,6 +27,8 @@ STEMS = (4, 5)
 SAMPLE_PER_LABEL = 10_000
 EPOCHS = 12
 BATCH = 256
+# Least likelihood-ratio statistic of a term by itself, and of one beside another term, where far more are tried.
+ALONE, IN_PAIRS = 15.0, 30.0
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -55,13 +57,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def informative(rows: list[np.ndarray], labels: np.ndarray, least: float = 15.0) -> np.ndarray:
+def informative(rows: list[np.ndarray], labels: np.ndarray, least: float = ALONE) -> np.ndarray:
     """Terms whose presence depends on the label, by the likelihood-ratio statistic."""
-    positive = np.zeros(FEATURES)
-    both = np.zeros(FEATURES)
-    for row, label in zip(rows, labels, strict=True):
-        both[row] += 1
-        positive[row] += label
+    flat = np.concatenate(rows)
+    both = np.bincount(flat, minlength=FEATURES)
+    seen = np.flatnonzero(both)
+    both, positive = both[seen], np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), FEATURES)[seen]
     n, n1 = len(labels), labels.sum()
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -70,7 +71,18 @@ def informative(rows: list[np.ndarray], labels: np.ndarray, least: float = 15.0)
     rest, absent = both - positive, n - both
     g = part(positive, both * n1 / n) + part(rest, both * (n - n1) / n) + part(n1 - positive, absent * n1 / n) + part(
         n - n1 - rest, absent * (n - n1) / n)
-    return np.flatnonzero(2 * g >= least)
+    return seen[2 * g >= least]
+
+
+def informative_in_pairs(rows: list[np.ndarray], labels: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Terms that depend on the label among the texts with one of the terms ``alone``, however common they are under both labels."""
+    flat, text = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    held = np.isin(flat, alone)
+    flat, text = flat[held], text[held]
+    order = np.argsort(flat, kind="stable")
+    holders = np.split(text[order], np.flatnonzero(np.diff(flat[order])) + 1) if len(order) else []
+    found = [informative([rows[i] for i in own], labels[own], IN_PAIRS) for own in holders if 0 < labels[own].sum() < len(own)]
+    return np.unique(np.concatenate([alone[:0], *found]))
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> ToxicityModel:
@@ -78,7 +90,8 @@ def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Toxicity
     weights, factors = np.zeros(FEATURES, np.float32), np.zeros((FEATURES, FACTORS), np.float32)
     if not len(labels):
         return ToxicityModel(weights, factors)
-    known = np.union1d([0], informative(rows, labels))
+    alone = informative(rows, labels)
+    known = np.union1d([0], np.union1d(alone, informative_in_pairs(rows, labels, alone)))
     rows = [np.searchsorted(known, np.intersect1d(r, known, assume_unique=True)) for r in rows]
     random = np.random.default_rng(seed)
     w, v = np.zeros(len(known)), random.normal(0, 0.01, (len(known), FACTORS))

@@ -52,6 +52,21 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert sum((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[2400:]) >= 590
 
 
+def test_toxicity_learns_pairs_with_a_term_that_is_equally_common_under_both_labels(spark):
+    """Invented: 'zorp' is bad only beside 'glim', which half of the bad and half of the harmless texts hold; 'vrak' is always bad."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(3000):
+        zorp, glim = draw.random() < 0.5, draw.random() < 0.5
+        vrak = not glim and draw.random() < 0.5
+        words = [draw.choice(["tree", "river", "stone", "cloud", "bird"]) for _ in range(6)] + ["zorp"] * zorp + ["glim"] * glim + ["vrak"] * vrak
+        rows.append((i, " ".join(words), int(vrak or (zorp and glim))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.where("doc_id < 2400"), docs.select("doc_id", "toxic"))
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(docs.where("doc_id >= 2400"), model).collect()}
+    assert sum((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[2400:]) >= 590
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(0, 1), (6, 0), (None, 1), (7, None), (99, 0)], "doc_id long, toxic int")
