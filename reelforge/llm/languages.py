@@ -3,7 +3,9 @@
 A text is a vector of hashed letter n-grams weighted by TF-IDF and scaled to
 length one.  Each language is described by several centroids, found by
 clustering a bounded sample of its labelled texts; a text takes the language of
-the centroid with the largest cosine, and is rejected if even that one is far.
+the centroid with the largest cosine.  It is rejected if even that one is far
+by the measure of the language's own texts of about the same length: all texts
+in one script share letters, and short texts lie farther from any centroid.
 """
 
 from __future__ import annotations
@@ -25,8 +27,14 @@ UNKNOWN = "und"
 # Labelled texts per language that the centroids are fitted on, about; the document frequencies use all.
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 4
-# Texts with a smaller cosine to every centroid are rejected.
+# Texts with a smaller cosine to every centroid are rejected, whatever their length.
 MIN_SIMILARITY = 0.05
+# A text is rejected below this share of the cosine that all but 1% of its language's labelled texts reach.
+MARGIN, LOWEST = 0.75, 0.01
+# Labelled texts of about one length that are enough to judge others of that length by.
+ENOUGH = 30
+# Lengths, in letter n-grams, are told apart by their power of two.
+LENGTHS = 48
 BLOCK = 1 << 20
 
 _letters: list[np.ndarray] = []
@@ -68,22 +76,28 @@ def _vector(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return (v / max(np.linalg.norm(v), 1e-12)).astype(np.float32)
 
 
+def _length(counts: np.ndarray) -> int:
+    return min(LENGTHS, int(counts.sum()).bit_length()) - 1
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``idf`` per feature, and unit ``centroids`` with the language of each."""
+    """``idf`` per feature, and unit ``centroids`` with the language of each and its least cosine per length."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest centroid's language and its cosine, from 0 to 1; ``und`` and 0 without letters."""
+    def predict(self, text: str | None, min_similarity: float = MIN_SIMILARITY) -> tuple[str, float, bool]:
+        """The nearest centroid's language, its cosine from 0 to 1, and whether that is too far; ``und`` and 0 without letters."""
         counts = ngram_counts(text)
         if counts is None or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, True
         cosines = self.centroids @ _vector(counts, self.idf)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
+        cosine = float(min(1.0, max(0.0, cosines[best])))
+        return self.languages[best], cosine, cosine < max(min_similarity, self.limits[best, _length(counts)])
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +128,26 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids.astype(np.float32)
 
 
+def least_cosines(vectors: np.ndarray, lengths: np.ndarray, k: int) -> np.ndarray:
+    """The least cosine, per length, at which a text still counts as one of a language with these texts.
+
+    Each half of the texts is compared with centroids of the other half, since
+    a text lies nearer to centroids it helped to make.  A length is judged by
+    texts about half, once and twice as long.  Where these are too few, the limit
+    of shorter texts holds; without any there is none, so that short texts stay.
+    """
+    limits = np.zeros(LENGTHS)
+    if len(vectors) < 2:
+        return limits
+    cosines = np.empty(len(vectors))
+    for half in (0, 1):
+        cosines[half::2] = (vectors[half::2] @ cluster(vectors[1 - half :: 2], k).T).max(axis=1)
+    for length in range(1, LENGTHS):
+        near = cosines[abs(lengths - length) <= 1]
+        limits[length] = MARGIN * np.quantile(near, LOWEST) if len(near) >= ENOUGH else limits[length - 1]
+    return np.minimum.accumulate(limits[::-1])[::-1]  # a shorter text never needs a larger cosine
+
+
 def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str = "text",
         sample_per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn a model from documents with a language label; rows without one are left out.
@@ -136,13 +170,17 @@ def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str =
 
     def centroids_of(group: pd.DataFrame) -> pd.DataFrame:
         counts = [ngram_counts(t) for t in group.sort_values(["draw", "text"]).text]
-        vectors = [_vector(c, idf) for c in counts if c is not None]
-        found = cluster(np.stack(vectors), centroids) if vectors else []
-        return pd.DataFrame({"lang": [group.lang.iloc[0]] * len(found), "centroid": [c.tolist() for c in found]})
-
-    rows = sample.select("lang", "text", "draw").groupBy("lang").applyInPandas(centroids_of, "lang string, centroid array<float>").collect()
+        counts = [c for c in counts if c is not None]
+        if not counts:
+            return pd.DataFrame({"lang": [], "centroid": [], "limits": []})
+        vectors = np.stack([_vector(c, idf) for c in counts])
+        found = cluster(vectors, centroids)
+        limits = least_cosines(vectors, np.array([_length(c) for c in counts]), centroids).tolist()
+        return pd.DataFrame({"lang": [group.lang.iloc[0]] * len(found), "centroid": [c.tolist() for c in found], "limits": [limits] * len(found)})
+
+    rows = sample.select("lang", "text", "draw").groupBy("lang").applyInPandas(centroids_of, "lang string, centroid array<float>, limits array<double>").collect()
     rows.sort(key=lambda r: (r["lang"], r["centroid"]))
-    return LanguageModel(idf, np.array([r["centroid"] for r in rows], dtype=np.float32), [r["lang"] for r in rows])
+    return LanguageModel(idf, np.array([r["centroid"] for r in rows], dtype=np.float32), [r["lang"] for r in rows], np.array([r["limits"] for r in rows]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",
@@ -150,17 +188,18 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
     """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` for every row.
 
     A null text or one without letters gives ``und``, score 0 and is rejected;
-    so is a text farther than ``min_similarity`` from every centroid, which
-    still reports its nearest language.
+    so is a text that is farther from every centroid than the language's own
+    texts of its length, or than ``min_similarity``.  It still reports its
+    nearest language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(1)]
+            found = [shared.value.predict(t.as_py(), min_similarity) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
-                 pa.array([x[0] == UNKNOWN or x[1] < min_similarity for x in found], pa.bool_())],
+                 pa.array([x[2] for x in found], pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
@@ -174,8 +213,8 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(column)]
-            yield batch.filter(pa.array([x[0] != UNKNOWN and x[1] >= min_similarity for x in found], pa.bool_()))
+            found = [shared.value.predict(t.as_py(), min_similarity) for t in batch.column(column)]
+            yield batch.filter(pa.array([not x[2] for x in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

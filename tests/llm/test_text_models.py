@@ -24,6 +24,18 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 and not r["rejected"] for r in found.values())
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    train = [(i, " ".join(text.split()[: (2, 5, 20)[i % 3]]), lang) for i, text, lang in made_up_texts(900, 3)]
+    test = [(3 * i + j, " ".join(text.split()[:n]), lang) for i, text, lang in made_up_texts(90, 4) for j, n in enumerate((2, 5, 20))]
+    for unlearned in SYLLABLES:
+        model = languages.fit(spark.createDataFrame([r for r in train if r[2] != unlearned], "doc_id long, text string, lang string"))
+        docs = spark.createDataFrame(test, "doc_id long, text string, lang string")
+        kept = {r["doc_id"] for r in languages.drop_unidentified(docs, model).collect()}
+        assert kept == {r["doc_id"] for r in languages.identify(docs, model).where("not rejected").collect()}
+        assert kept >= {i for i, _, lang in test if lang != unlearned}
+        assert not kept & {i for i, text, lang in test if lang == unlearned and len(text.split()) == 20}
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     model = languages.fit(docs)
