@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from reelforge.llm.tables import read_documents, stored
 
 K1, B = 1.2, 0.75
-# Fixed-point steps of a term's inverse document frequency and of its saturated frequency.
-IDF_STEPS, TF_STEPS = 1 << 8, 1 << 16
+# Fixed-point steps of a term's inverse document frequency (one at least) and of its saturated frequency:
+# as fine as sums over tens of thousands of terms allow in the whole numbers that doubles hold exactly.
+IDF_STEPS, TF_STEPS = 1 << 14, 1 << 16
 # A shard closes at this many characters or documents.
 SHARD_CHARS, SHARD_DOCUMENTS = 24_000_000, 20_000
 # Terms in more than this share of a shard's documents are common.
@@ -163,7 +164,7 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
     held = index.select("terms", "sizes").mapInArrow(holding, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     held = held.sort_values("term")
     known, holders = held["term"].to_numpy(), held["n"].to_numpy()
-    idf = np.rint(np.log(1 + (documents - holders + 0.5) / (holders + 0.5)) * IDF_STEPS)
+    idf = np.maximum(1, np.rint(np.log(1 + (documents - holders + 0.5) / (holders + 0.5)) * IDF_STEPS))
     own_terms = [_places(known, own) for _, own in queries]
     sent = spark.sparkContext.broadcast((known, idf, own_terms))
 

@@ -14,12 +14,12 @@ def brute_force(texts, query, k):
     hits = []
     for i, bag in bags.items():
         norm = search.K1 * (1 - search.B + search.B * sum(bag.values()) / mean)
-        total = 0
+        parts = []
         for w in set(re.findall(r"[^\W_]+", (query or "").lower())) & set(bag):
             idf = math.log(1 + (len(bags) - holders[w] + 0.5) / (holders[w] + 0.5))
-            total += round(idf * search.IDF_STEPS) * round(bag[w] * (search.K1 + 1) / (bag[w] + norm) * search.TF_STEPS)
-        if total:
-            hits.append((-total, i))
+            parts.append(idf * bag[w] * (search.K1 + 1) / (bag[w] + norm))
+        if parts:
+            hits.append((-math.fsum(parts), i))
     return [i for _, i in sorted(hits)[:k]]
 
 
@@ -29,6 +29,7 @@ def test_results_equal_brute_force_over_many_shards(spark, monkeypatch):
     weights = [1 / (i + 1) for i in range(300)]
     texts = {i: " ".join(draw.choices(words, weights, k=draw.randrange(1, 60))) for i in range(900)}
     texts |= {900 + i: texts[5] for i in range(20)}  # ties
+    texts = {i: f"{t} everywhere" for i, t in texts.items()} | {955: "everywhere"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     found = {}
     for r in search.search(docs, docs.where("doc_id % 50 = 5"), k=7).orderBy("query_id", "rank").collect():
