@@ -90,8 +90,11 @@ def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Toxicity
     weights, factors = np.zeros(FEATURES, np.float32), np.zeros((FEATURES, FACTORS), np.float32)
     if not len(labels):
         return ToxicityModel(weights, factors)
-    alone = informative(rows, labels)
-    known = np.union1d([0], np.union1d(alone, informative_in_pairs(rows, labels, alone)))
+    # Copies of a text are no further evidence that a term matters.
+    once = list({(row.tobytes(), label): i for i, (row, label) in enumerate(zip(rows, labels, strict=True))}.values())
+    evidence, of_evidence = [rows[i] for i in once], labels[once]
+    alone = informative(evidence, of_evidence)
+    known = np.union1d([0], np.union1d(alone, informative_in_pairs(evidence, of_evidence, alone)))
     rows = [np.searchsorted(known, np.intersect1d(r, known, assume_unique=True)) for r in rows]
     random = np.random.default_rng(seed)
     w, v = np.zeros(len(known)), random.normal(0, 0.01, (len(known), FACTORS))
