@@ -90,8 +90,8 @@ def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Toxicity
     weights, factors = np.zeros(FEATURES, np.float32), np.zeros((FEATURES, FACTORS), np.float32)
     if not len(labels):
         return ToxicityModel(weights, factors)
-    # Copies of a text are no further evidence that a term matters.
-    once = list({(row.tobytes(), label): i for i, (row, label) in enumerate(zip(rows, labels, strict=True))}.values())
+    # Copies of a text are no further evidence that a term matters; texts of few terms can be equal by chance.
+    once = list({(row.tobytes() if len(row) >= 30 else i, label): i for i, (row, label) in enumerate(zip(rows, labels, strict=True))}.values())
     evidence, of_evidence = [rows[i] for i in once], labels[once]
     alone = informative(evidence, of_evidence)
     known = np.union1d([0], np.union1d(alone, informative_in_pairs(evidence, of_evidence, alone)))
