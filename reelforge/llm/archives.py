@@ -49,11 +49,14 @@ def chunked(body: bytes, size: int = CHUNK_BYTES) -> bytes:
 
 
 def unchunked(framed: bytes) -> bytes:
-    """The body inside HTTP chunk framing."""
+    """The body inside HTTP chunk framing; a body that is not framed, as many archives hold, stays as it is."""
     at, parts = 0, []
     while True:
-        line = framed.index(b"\r\n", at)
-        size = int(framed[at:line].split(b";")[0], 16)
+        line = framed.find(b"\r\n", at)
+        number = framed[at:line].split(b";")[0].strip()
+        if line < 0 or not number or number.strip(b"0123456789abcdefABCDEF"):
+            return framed
+        size = int(number, 16)
         if not size:
             return b"".join(parts)
         parts.append(framed[line + 2 : line + 2 + size])

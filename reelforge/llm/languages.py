@@ -154,11 +154,11 @@ def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str =
 
     Document frequencies cover every labelled text.  The centroids of a
     language are fitted on about ``sample_per_language`` of its texts, drawn by
-    a hash of their ids, in one task per language.  Without any labelled text
+    a hash of id and text (ids may be missing or shared), in one task per language.  Without any labelled text
     the model knows no language and calls everything ``und``.
     """
     labelled = docs.where(F.col(lang).isNotNull()).select(
-        F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit(7), F.col(doc_id)).alias("draw"))
+        F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit(7), F.col(doc_id), F.col(text)).alias("draw"))
     frequency = dict(
         labelled.select("text").mapInArrow(_document_frequencies, "feature long, texts long")
         .groupBy("feature").agg(F.sum("texts")).collect())  # one row per feature at most

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelforge.llm.tables import read_documents, small, stored
+from reelforge.llm.tables import read_documents, stored
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -24,6 +25,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # Different texts of one host that may share a line.
 MAX_DOCUMENTS = 20
+# Share of a host's different texts that may hold it; counts once the host is large.
+MAX_SHARE = 0.005
 # Share of its words that a document must keep.
 MIN_LEFT = 0.5
 
@@ -80,67 +83,95 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(words), chars, sum(text.count(c) for c in SYMBOLS), repeated, repeated_words(words)
 
 
-def without_lines(text: str | None, common: set[int]) -> tuple[str | None, int]:
-    """The text without the lines whose hash is in ``common``, and the number of words taken out."""
+def without_lines(text: str | None, common: set[int]) -> str | None:
+    """The text without the lines whose hash is in ``common``."""
     if not text or not common:
-        return text, 0
-    left, removed = [], 0
-    for line in text.split("\n"):
-        own = _words(line)
-        if own and line_hash(line) in common:
-            removed += len(own)
-        else:
-            left.append(line)
-    return "\n".join(left), removed
+        return text
+    return "\n".join(line for line in text.split("\n") if not _words(line) or line_hash(line) not in common)
+
+
+FACTS = "host string, text_hash long, " + ", ".join(f"{s} long" for s in STATISTICS) + ", lines array<struct<line:long,words:long>>"
+LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
+
+
+def line_words(text: str | None) -> list[dict]:
+    """Hash of each different line with words, and the words of all lines with this hash."""
+    found: dict[int, int] = {}
+    for line in (text or "").split("\n"):
+        if own := len(_words(line)):
+            key = line_hash(line)
+            found[key] = found.get(key, 0) + own
+    return [{"line": k, "words": n} for k, n in found.items()]
+
 
+def _text_facts(docs: DataFrame, host: str, doc_id: str, text: str) -> DataFrame:
+    """``doc_id``, host, a hash of the text, its statistics and its hashed lines: all that a verdict needs, without the text."""
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [list({line_hash(line) for line in (t.as_py() or "").split("\n") if _words(line)}) for t in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], ["host", "text_hash", "lines"])
+    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statistics, lines = [], []
+            for t in batch.column(3):
+                own = t.as_py()
+                statistics.append(text_statistics(own))
+                lines.append(line_words(own))
+            numbers = [pa.array([s[i] for s in statistics], pa.int64()) for i in range(len(STATISTICS))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *numbers, pa.array(lines, LINES)], ["doc_id", "host", "text_hash", *STATISTICS, "lines"])
+
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return stored(texts.mapInArrow(facts, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, {FACTS}"))
 
 
-def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column(1).to_pylist()
-        cleaned = [without_lines(t, set(c or ())) for t, c in zip(texts, batch.column(2).to_pylist(), strict=True)]
-        statistics = [text_statistics(t) for t in texts]
-        numbers = [pa.array([s[i] for s in statistics], pa.int64()) for i in range(len(STATISTICS))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([t for t, _ in cleaned], batch.column(1).type), *numbers, pa.array([n for _, n in cleaned], pa.int64())],
-            ["doc_id", "text", *STATISTICS, "boilerplate_words"])
+def _common_lines(facts: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """The common lines of every host with the different texts that hold them: ``host``, ``text_hash``, ``line``, ``words``."""
+    distinct = facts.dropDuplicates(["host", "text_hash"])
+    lines = stored(distinct.select("host", "text_hash", F.explode("lines").alias("l")).select("host", "text_hash", "l.line", "l.words"))
+    texts = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    common = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
+    common = common.join(texts, "host").where(F.col("documents") > max_share * F.col("texts")).select("host", "line")
+    return lines.join(stored(common), ["host", "line"])
 
 
 def judge(docs: DataFrame, host: str = "source", doc_id: str = "doc_id", text: str = "text",
-          max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """Every row's text without its host's common lines, with statistics and a verdict.
+          max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
+    """Every row's text statistics and whether the document is kept; no text is moved.
 
-    ``text`` is what is left; the statistics describe the text as it was.
     ``base_failed``: fewer than 10 words, or over 20% of them in repeated
     five-word windows.  ``boilerplate_words``: words in lines that more than
-    ``max_documents`` different texts of the host hold; copies of a text count
-    once, so that a popular text is not mistaken for boilerplate.  ``kept`` is
-    false if the base rules fail or less than ``min_left`` of the words, or
-    fewer than 10, are left.  A null text is empty and fails; rows without a
-    host form one host; repeated rows are judged alike.
+    ``max_documents`` different texts of the host hold, and more than
+    ``max_share`` of them; copies of a text count once, so that a popular text
+    is not mistaken for boilerplate.  ``kept`` is false if the base rules fail
+    or less than ``min_left`` of the words, or fewer than 10, are left without
+    these lines.  A null text is empty and fails; rows without a host form one
+    host; repeated rows are judged alike.
     """
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                        F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    hashed = stored(texts.select("host", "text_hash", "text").mapInArrow(_hash_lines, "host string, text_hash long, lines array<long>"))
-    lines = hashed.select("host", "text_hash", F.explode("lines").alias("line"))
-    common = (lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") > max_documents).select("host", "line"))
-    # Equal texts of a host have the same common lines, whatever their ids.
-    of_text = stored(lines.join(stored(common), ["host", "line"]).groupBy("host", "text_hash").agg(F.collect_set("line").alias("common")))
-    judged = texts.join(small(of_text), ["host", "text_hash"], "left").select("doc_id", "text", "common").mapInArrow(
-        _clean, f"doc_id {id_type}, text string, {', '.join(f'{s} long' for s in STATISTICS)}, boilerplate_words long")
+    facts = _text_facts(docs, host, doc_id, text)
+    removed = stored(_common_lines(facts, max_documents, max_share).groupBy("host", "text_hash").agg(F.sum("words").alias("removed")))
+    judged = facts.drop("lines").join(removed, ["host", "text_hash"], "left").withColumn("boilerplate_words", F.coalesce("removed", F.lit(0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return judged.select("doc_id", "text", *STATISTICS, failed.alias("base_failed"), "boilerplate_words",
+    return judged.select("doc_id", *STATISTICS, failed.alias("base_failed"), "boilerplate_words",
                          (~failed & (left >= MIN_WORDS) & (left >= min_left * F.col("n_words"))).alias("kept"))
 
 
+def without_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
+                        max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+    """The same rows and columns, with the common lines of each host (see :func:`judge`) taken out of the texts."""
+    facts = _text_facts(docs, host, text, text).drop("doc_id")
+    common = stored(_common_lines(facts, max_documents, max_share).groupBy("host", "text_hash").agg(F.collect_set("line").alias("common")))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[host].cast("string"), F.lit("")).alias("host"),
+                       F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"))
+    rows = rows.join(common, ["host", "text_hash"], "left").select("row", "text", "common")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [without_lines(t.as_py(), set(c.as_py() or ())) for t, c in zip(batch.column(1), batch.column(2), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, batch.column(1).type)], ["row", "text"])
+
+    cleaned = rows.mapInArrow(clean, T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("text", T.StringType())]))
+    return cleaned.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for all documents, with the source as host."""
-    return judge(read_documents(spark, tables_dir)).drop("text")
+    return judge(read_documents(spark, tables_dir))

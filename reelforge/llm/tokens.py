@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words whose ids a worker remembers; about 150 bytes each.
+# Distinct words whose ids a worker remembers; about 30 bytes each.
 REMEMBERED_WORDS = 600_000
 # Words encoded in one call, and characters of text handled at a time.
 ENCODE_WORDS = 4_096
@@ -26,7 +27,8 @@ class WordEncoder:
 
     The vocabulary drops white space and never joins characters across it, so
     a text's ids are those of its white-space separated words in order.  Each
-    worker remembers the ids of words it has met, which saves most of the work.
+    worker remembers the ids of words it has met, which saves most of the work;
+    they are kept in a few arrays, since workers live long.
     """
 
     def __init__(self, path: str):
@@ -34,30 +36,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        found = [known.get(w) for w in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for at in range(0, len(missing), ENCODE_WORDS):
-            part = missing[at : at + ENCODE_WORDS]
-            encoded = self._tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)
-            for i, e in zip(part, encoded, strict=True):
-                found[i] = np.array(e.ids, dtype="<u4").tobytes()
-                if len(known) < REMEMBERED_WORDS:
-                    known[words[i]] = found[i]
-        return found
+        self._words = pa.array([], pa.string())
+        self._ids, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many words one after another, and where those of each distinct word start and end."""
+        place = pc.index_in(words, value_set=self._words)
+        unknown = place.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(pa.array(unknown))
+        parts, sizes = [self._ids], []
+        for at in range(0, len(new), ENCODE_WORDS):
+            encoded = self._tokenizer.encode_batch_fast(new.slice(at, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
+            own = [e.ids for e in encoded]
+            sizes += map(len, own)
+            parts.append(np.fromiter(itertools.chain.from_iterable(own), np.uint32))
+        ids, ends = np.concatenate(parts), np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.array(sizes, np.int64))])
+        found = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        found[unknown] = len(self._words) + np.arange(len(new))
+        if len(ends) <= REMEMBERED_WORDS:
+            self._words, self._ids, self._ends = pa.concat_arrays([self._words, new]), ids, ends
+        return ids, ends[found], ends[found + 1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many each text has."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        distinct = self._ids(words.dictionary.to_pylist())
-        sizes = np.fromiter((len(b) // 4 for b in distinct), dtype=np.int64, count=len(distinct))
-        flat = np.frombuffer(b"".join(distinct), dtype="<u4")
+        flat, first, last = self._lookup(words.dictionary)
         index = words.indices.to_numpy(zero_copy_only=False)
-        starts, lengths = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        starts, lengths = first[index], (last - first)[index]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         ids = flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]

@@ -31,6 +31,13 @@ def test_missing_segments_are_reported(spark):
     assert not row["complete"] and row["payload"] is None
 
 
+def test_body_that_is_not_framed_stays():
+    for body in (b"plain text", b"", b"12\r\n", b"face\r\nno chunk", b"<p>a</p>\r\n"):
+        assert archives.unchunked(archives.chunked(body, 4)) == body
+    assert archives.unchunked(b"<p>plain</p>\r\nmore") == b"<p>plain</p>\r\nmore"
+    assert archives.unchunked(b"plain") == b"plain"
+
+
 def test_no_pages(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="reelforge-test-"), "archives")
     archives.write_archives(spark.createDataFrame([], PAGES), path)

@@ -28,11 +28,21 @@ def test_boilerplate_counts_different_texts_of_a_host(spark):
 
 
 def test_texts_lose_the_common_lines_of_their_host(spark):
-    rows = [(i % 4 or None, f"Home | News {i}\n{'abcdefghi'[i]} {PLAIN}\n\n  home | news 7", "h1") for i in range(9)] + [(50, f"Home | News 1\n{PLAIN}", "h2"), (51, None, "h1")]
-    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=5).collect()
-    expected = [(i % 4 or None, f"{'abcdefghi'[i]} {PLAIN}\n", 8) for i in range(9)] + [(50, rows[9][1], 0), (51, None, 0)]
-    assert sorted((r["doc_id"], r["text"], r["boilerplate_words"]) for r in found if r["text"] and r["doc_id"]) == sorted(e for e in expected if e[0] and e[1])
-    assert {(r["doc_id"], r["text"]) for r in found} == {e[:2] for e in expected}
+    rows = [(i % 4 or None, f"Home | News {i}\n{'abcdefghi'[i]} {PLAIN}\n\n  home | news 7", "h1", "c") for i in range(9)]
+    rows += [(50, f"Home | News 1\n{PLAIN}", "h2", None), (51, None, "h1", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, common string")
+    assert [r["boilerplate_words"] for r in quality.judge(docs, max_documents=5).where("doc_id < 50 OR doc_id IS NULL").collect()] == [8] * 9
+    left = quality.without_boilerplate(docs, max_documents=5)
+    assert left.columns == docs.columns
+    expected = [(i % 4 or None, f"{'abcdefghi'[i]} {PLAIN}\n", "h1", "c") for i in range(9)] + rows[9:]
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_line_limit_grows_with_the_host(spark):
+    rows = [(i, f"{'Common line of words' if i < 30 else 'Own'}\ntext {'x' * i}", "h") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = lambda share: quality.judge(docs, max_documents=20, max_share=share).agg({"boilerplate_words": "sum"}).first()[0]
+    assert (found(0.29), found(0.3)) == (30 * 4 + 70, 70)
 
 
 def test_odd_documents(spark):
