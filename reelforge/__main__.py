@@ -4,6 +4,7 @@
     python -m reelforge load-files --records films.json --metadata metadata.csv --ratings ratings.csv --database films
     python -m reelforge refresh-movies --tables ... --target ...
     python -m reelforge resume-ratings --tables ... --target ...
+    python -m reelforge append-ratings --tables ... --target ... --ledger /loads/ratings
     python -m reelforge verify-ratings --tables ... --target ...
     python -m reelforge report data_quality_report --tables ... --output /reports/quality
     python -m reelforge stream-counts --landing /landing/ratings --output ... --checkpoint ...
@@ -51,6 +52,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True, help="folder with one Parquet table per input")
         p.add_argument("--target", required=True, help="folder under which the tables are written")
         p.add_argument("--batch-rows", type=int, default=load.BATCH_ROWS)
+    append = sub.add_parser("append-ratings", help="append all raw ratings in batches; called again, a stopped load goes on")
+    append.add_argument("--tables", required=True)
+    append.add_argument("--target", required=True)
+    append.add_argument("--ledger", required=True, help="folder that records the batches of this load")
+    append.add_argument("--batch-rows", type=int, default=load.BATCH_ROWS)
     raw = sub.add_parser("load-files", help="the full load from its raw files")
     raw.add_argument("--records", required=True, help="JSON array of scraped film records")
     raw.add_argument("--metadata", required=True, help="film metadata CSV with a header")
@@ -91,6 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         results = load.run_etl_from_files(spark, args.records, args.metadata, args.ratings, targets, args.batch_rows)
     elif args.command == "refresh-movies":
         results = [load.refresh(spark, args.tables, load.Targets.under(args.target).movies)]
+    elif args.command == "append-ratings":
+        results = [load.append_ratings(spark, args.tables, load.Targets.under(args.target).ratings, args.batch_rows, args.ledger)]
     elif args.command == "verify-ratings":
         target = load.Targets.under(args.target).ratings
         report = ratings.reconcile_ratings(user_ratings(spark, args.tables), sinks.read_target(spark, target))

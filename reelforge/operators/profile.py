@@ -59,16 +59,14 @@ def value_counts(df: DataFrame, col: Column | str, alias: str, count_alias: str
     return out.groupBy(alias).agg(F.count(F.lit(1)).alias(count_alias)).orderBy(F.desc(count_alias), alias)
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Per column: quantiles interpolated linearly between order statistics at p(n-1).
+def value_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The 0-based ranks that each distinct non-null value takes in its column: ``column_name, x, n, first, last``.
 
     Values are first reduced to (column, value, count) with partial
     aggregation, so a value repeated a third of the time is one row.  The
     distinct values are range-partitioned and each partition's running
     counts are offset by the counts of earlier partitions, which gives every
     distinct value its rank interval without gathering a column in one task.
-    Only the few values at the wanted ranks are kept.
-    Returns ``column_name, n, q0, q1, ...``.
     """
     spark = df.sparkSession
     stacked = df.select(
@@ -93,10 +91,19 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
         ).alias("__off"),
         F.sum("__t").over(Window.partitionBy("column_name")).alias("n"),
     )
-    ranked = in_part.join(offsets, ["column_name", "__pid"]).select(
+    return in_part.join(offsets, ["column_name", "__pid"]).select(
         "column_name", "x", "n", (F.col("__off") + F.col("__cum") - F.col("c")).alias("first"),
         (F.col("__off") + F.col("__cum") - 1).alias("last"),
     )
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Per column: quantiles interpolated linearly between order statistics at p(n-1).
+
+    Only the few values at the wanted ranks (see :func:`value_ranks`) are kept.
+    Returns ``column_name, n, q0, q1, ...``.
+    """
+    ranked = value_ranks(df, cols)
     aggs = []
     for i, p in enumerate(probabilities):
         r = F.lit(float(p)) * (F.col("n") - 1)
@@ -287,3 +294,13 @@ def non_string_values(df: DataFrame, value_col: str) -> DataFrame:
         .otherwise(F.lit("number"))
     )
     return df.filter(v.isNotNull() & ~F.is_variant_null(v) & (schema != "STRING")).withColumn("value_type", kind)
+
+
+def text_formats(df: DataFrame, group: str, text: str) -> DataFrame:
+    """Per group, the formats of its texts: ``format``, how many ``texts`` have it, and the first of them as ``example``.
+
+    A format is the text in lower case, each run of digits as one 9 and each
+    run of white space (no-break spaces included) as one space, none at the ends.
+    """
+    shape = F.trim(F.regexp_replace(F.regexp_replace(F.lower(_q(text)), "[0-9]+", "9"), r"(?U)\s+", " "))
+    return df.groupBy(group, shape.alias("format")).agg(F.count(F.lit(1)).alias("texts"), F.min(text).alias("example"))

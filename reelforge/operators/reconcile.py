@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.operators.profile import value_ranks
+from reelforge.sources.sinks import work_root
+
 
 def join_with_suffixes(
     left: DataFrame,
@@ -111,3 +114,32 @@ def paired_values(df: DataFrame, pairs: Sequence[tuple[str, str, str]], null_as=
         ).alias("p")
     ).select("p.*")
     return stacked.groupBy("field", "wiki_value", "metadata_value").agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def paired_value_grid(df: DataFrame, pairs: Sequence[tuple[str, str, str]], bins: int, null_as=0.0) -> DataFrame:
+    """Counts of (x, y) value pairs per named pair of columns in a grid of at most ``bins`` by ``bins`` cells.
+
+    Each column's values fall into bins of about equally many rows: a value's
+    bin is 1 + floor(bins * r / n) if r of the n rows hold smaller values, so equal
+    values share a bin.  Columns: ``field``, ``x_bin``, ``y_bin``, ``x_low``, ``x_high``,
+    ``y_low``, ``y_high`` (the least and greatest value of each bin) and ``pairs``.
+    Only the bins' edges reach the driver.
+    """
+    work_root(df.sparkSession)
+    names = {f"{axis}{i}": c for i, (_, *columns) in enumerate(pairs) for axis, c in zip("xy", columns, strict=True)}
+    values = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(null_as)).alias(name) for name, c in names.items()]).checkpoint()
+    ranks = value_ranks(values, list(names))
+    edges = ranks.groupBy("column_name", (F.floor(F.col("first") * bins / F.col("n")) + 1).cast("int").alias("bin")).agg(
+        F.min("x").alias("low"), F.max("x").alias("high")).orderBy("column_name", "bin").collect()
+
+    def cell(name: str) -> Column:
+        """The bin of a value and the bin's edges: the last bin that doesn't begin above it."""
+        own = [F.struct(F.lit(e["bin"]).alias("bin"), F.lit(e["low"]).alias("low"), F.lit(e["high"]).alias("high")) for e in edges if e["column_name"] == name]
+        return F.element_at(F.filter(F.array(*own), lambda e: e["low"] <= F.col(name)), -1)
+
+    if not edges:
+        return values.selectExpr("'' AS field", *[f"0 AS {a}_bin" for a in "xy"], *[f"0D AS {a}_{e}" for a in "xy" for e in ("low", "high")], "0L AS pairs")
+    rows = values.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), cell(f"x{i}").alias("x"), cell(f"y{i}").alias("y")) for i, (name, *_) in enumerate(pairs)])).alias("p"))
+    return rows.groupBy("p.field", "p.x", "p.y").agg(F.count(F.lit(1)).alias("pairs")).select(
+        "field", *[F.col(a)["bin"].alias(f"{a}_bin") for a in "xy"], *[F.col(a)[e].alias(f"{a}_{e}") for a in "xy" for e in ("low", "high")], "pairs")

@@ -21,6 +21,7 @@ from reelforge.plans import metadata as meta_plan
 from reelforge.plans.movies import build_movies
 from reelforge.plans.ratings import RATING_COLUMNS, movies_with_ratings
 from reelforge.sources import files, sinks
+from reelforge.sources.ledger import BatchLedger
 from reelforge.sources.tables import (
     METADATA,
     METADATA_SCHEMA,
@@ -179,10 +180,16 @@ def _existing_ratings_target(spark: SparkSession, tables_dir: str, name: str) ->
     return target
 
 
-def append_ratings(spark: SparkSession, tables_dir: str, target: sinks.Target, batch_rows: int = BATCH_ROWS) -> sinks.WriteResult:
-    """Append every raw rating to the target in arrival-order batches, without looking at its content."""
+def append_ratings(spark: SparkSession, tables_dir: str, target: sinks.Target, batch_rows: int = BATCH_ROWS,
+                   ledger: str | None = None) -> sinks.WriteResult:
+    """Append every raw rating to the target in arrival-order batches, without looking at its content.
+
+    ``ledger`` names a folder that records committed batches; a load that was
+    stopped goes on from there when it is called again with the same folder.
+    """
     path = table_path(tables_dir, RATINGS)
-    return sinks.append_files_in_batches(spark, path, target, RATINGS_SCHEMA, batch_rows, "ratings")
+    book = BatchLedger(spark, ledger, batch_rows) if ledger else None
+    return sinks.append_files_in_batches(spark, path, target, RATINGS_SCHEMA, batch_rows, "ratings", book)
 
 
 def append_ratings_csv(spark: SparkSession, csv_path: str, target: sinks.Target, batch_rows: int = BATCH_ROWS) -> sinks.WriteResult:

@@ -47,11 +47,12 @@ CONFLICT_METADATA_BEFORE = "1965-01-01"
 COMPARED_COLUMNS = ("imdb_id", "ordinal", "title", "running_time", "budget", "box_office", "release_date")
 
 
-def joined_pairs(spark: SparkSession, tables_dir: str, wiki_columns: Sequence[str] | None = None) -> DataFrame:
+def joined_pairs(spark: SparkSession, tables_dir: str, wiki_columns: Sequence[str] | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Every pair of cleaned scraped film and cleaned metadata row with the same imdb_id.
 
     Columns present on both sides carry ``_wiki`` / ``_kaggle`` suffixes;
-    ``wiki_columns`` names the scraped columns to keep (default: all).  A metadata value that does not convert fails the job even if its row pairs
+    ``wiki_columns`` names the scraped columns to keep (default: all), ``ids``
+    is a table of the ``imdb_id`` values to pair (default: all).  A metadata value that does not convert fails the job even if its row pairs
     with nothing or its column is not asked for.
     """
     check_metadata_types(spark, tables_dir)
@@ -60,9 +61,10 @@ def joined_pairs(spark: SparkSession, tables_dir: str, wiki_columns: Sequence[st
     # metadata id repeated very many times (a side that inherits the
     # deduplication's partitioning cannot be split).
     work_root(spark)
-    wiki = clean_wiki_movies(spark, tables_dir)
+    wiki = clean_wiki_movies(spark, tables_dir, ids)
     wiki = wiki.select(*(wiki_columns or wiki.columns)).checkpoint(eager=True)
-    meta = clean_metadata(film_metadata(spark, tables_dir))
+    raw = film_metadata(spark, tables_dir)
+    meta = clean_metadata(raw if ids is None else raw.join(ids, "imdb_id", "left_semi"))
     # Scraped ids are always tt plus seven digits, so metadata rows with any
     # other id (0, empty, junk) cannot pair; dropping them before the shuffle
     # also keeps a repeated junk id from becoming one oversized join key.
@@ -105,9 +107,9 @@ def release_conflict():
     )
 
 
-def build_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_movies(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """The movies table: every matched pair, metadata values first, unknown zeros filled from the scraped film."""
-    return movies_from_pairs(joined_pairs(spark, tables_dir))
+    return movies_from_pairs(joined_pairs(spark, tables_dir, ids=ids))
 
 
 def build_movies_without_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,12 +151,22 @@ def fill_zero_from_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Axes of the grid of paired values, and the source on each.
+AXES = (("x", "wiki"), ("y", "metadata"))
+# Fields that both sources state as numbers: name, scraped column, metadata column.
+NUMERIC_PAIRS = (("runtime", "running_time", "runtime"), ("budget", "budget_wiki", "budget_kaggle"), ("revenue", "box_office", "revenue"))
+
+
 def paired_source_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (scraped, metadata) value pairs for runtime, budget and revenue, nulls read as 0."""
-    j = join_wiki_metadata(spark, tables_dir)
-    return reconcile.paired_values(
-        j, [("runtime", "running_time", "runtime"), ("budget", "budget_wiki", "budget_kaggle"), ("revenue", "box_office", "revenue")]
-    )
+    return reconcile.paired_values(join_wiki_metadata(spark, tables_dir), NUMERIC_PAIRS)
+
+
+def source_value_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How scraped and metadata values relate, as a grid of 20 by 20 bins of about equally many films each."""
+    grid = reconcile.paired_value_grid(join_wiki_metadata(spark, tables_dir), NUMERIC_PAIRS, bins=20)
+    bins = [F.col(f"{axis}_bin").alias(f"{source}_bin") for axis, source in AXES]
+    return grid.select("field", *bins, *[F.col(f"{axis}_{edge}").alias(f"{source}_{edge}") for axis, source in AXES for edge in ("low", "high")], "pairs")
 
 
 def paired_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

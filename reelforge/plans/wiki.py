@@ -297,6 +297,21 @@ def unmatched_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.unmatched_values(rows, "value_text", [N.DURATION_PATTERN])
 
 
+def unknown_text_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Formats of the money, date and duration texts that the load can't read: how often each occurs, and an example.
+
+    A format is the text in lower case with every number written 9 and single
+    spaces, so that texts which one new pattern would read fall together.
+    """
+    texts = _field_texts(spark, tables_dir)
+    known = (
+        (W.BOX_OFFICE_KEY, N.prepare_box_office(F.col("box_office_text")), N.MONEY_EITHER), (W.BUDGET_KEY, N.prepare_budget(F.col("budget_text")), N.MONEY_EITHER),
+        ("release_date", F.col("release_date_text"), N.DATE_ANY), ("running_time", F.col("running_time_text"), N.DURATION_PATTERN))
+    lost = [F.when(~text.rlike(pattern), F.struct(F.lit(field).alias("field"), text.alias("value_text"))) for field, text, pattern in known]
+    rows = texts.select(F.explode(F.array_compact(F.array(*lost))).alias("e")).select("e.*")
+    return profile.text_formats(rows, "field", "value_text")
+
+
 def wiki_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many money, date and running-time values contain each known pattern (ignoring case)."""
     t = _field_texts(spark, tables_dir)
@@ -390,14 +405,18 @@ def clean_films(films: DataFrame) -> DataFrame:
     return matches.select(*[typed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS])
 
 
-def clean_wiki_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_wiki_movies(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """One typed row per film id: filtered, folded, merged, parsed and deduplicated.
 
+    ``ids``: a table of the ``imdb_id`` values to clean (default: all records).
+
     Each record is cleaned where it is read, and only the compact typed rows
     are shuffled to keep the first record per id (cleaning is per record, so
     cleaning before or after deduplication gives the same rows).
     """
     films = film_records(spark, tables_dir).withColumn("imdb_id", sql(imdb_id_of()))
+    if ids is not None:
+        films = films.join(ids, "imdb_id", "left_semi")
     return tables.dedup_keep_first(clean_films(films), ["imdb_id"], "ordinal")
 
 

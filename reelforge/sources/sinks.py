@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+if TYPE_CHECKING:
+    from reelforge.sources.ledger import BatchLedger
+
 
 @dataclass(frozen=True)
 class Target:
@@ -166,12 +170,20 @@ def write_counted(df: DataFrame, target: Target, mode: str, table_name: str, bat
 
 
 def replace_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:
-    """Replace the target's whole content with ``df``.
+    """Replace the target's whole content with ``df``, which may read the target.
+
+    A catalog table gets a new version: the rows are written to a folder of
+    their own, and only then is the table pointed at it.  Its name always leads
+    to a whole version, the old one if the write fails.  Folders of old versions
+    stay, since readers may have begun on them.  If the columns change, Spark
+    has to make the table anew, and it is gone for a moment.
 
-    If the target exists, the new rows are computed into the shared work folder
-    first, so a failing job leaves the old table as it was.  ``df`` may read the target.
+    For other targets the new rows are computed into the shared work folder
+    first, so a job that fails while computing leaves the old content.
     """
     spark, name = df.sparkSession, table_name or target.location
+    if target.kind == "table":
+        return _switch_version(df, target.location, name)
     if not target_exists(spark, target):
         return write_counted(df, target, "overwrite", name)
     staging = scratch_dir(spark, "replace-staging")
@@ -182,6 +194,29 @@ def replace_table(df: DataFrame, target: Target, table_name: str | None = None)
         drop_scratch(spark, staging)
 
 
+def _switch_version(df: DataFrame, table: str, name: str) -> WriteResult:
+    spark = df.sparkSession
+    database, _, short = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    version = f"{root}/{short}_versions/{uuid.uuid4().hex}"
+    _scratch.add(version)
+    try:
+        written = write_counted(df, Target.path(version), "errorifexists", name)
+    except Exception:
+        drop_scratch(spark, version)
+        raise
+    _scratch.remove(version)
+    path = version.replace("'", "\\'")
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    elif [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        _write(spark.read.parquet(version), Target.table(table), "overwrite")
+    return replace(written, write_mode="replace")
+
+
 def create_table(df: DataFrame, target: Target, table_name: str | None = None) -> WriteResult:
     """Create the target from ``df``; fail, writing nothing, if it already exists."""
     if target_exists(df.sparkSession, target):
@@ -217,6 +252,7 @@ def append_in_batches(
     position: str,
     batch_rows: int = 1_000_000,
     table_name: str | None = None,
+    ledger: BatchLedger | None = None,
 ) -> WriteResult:
     """Append ``df`` to the target in arrival-order batches of ``batch_rows`` rows.
 
@@ -227,6 +263,10 @@ def append_in_batches(
     target and the raised :class:`LoadError` reports how many rows they hold.
     Nothing already in the target is checked or removed.
 
+    With a ``ledger``, a load that was stopped goes on at its next batch and no
+    row is appended twice; the same rows must be given in the same order.  The
+    result counts the rows appended by this call.
+
     Each batch is one staging folder and one write job, so ``batch_rows``
     should keep the number of batches in the thousands at most (for example
     10^9 rows per batch for trillions of rows).
@@ -236,15 +276,23 @@ def append_in_batches(
     staging = scratch_dir(spark, "append-staging")
     started = time.monotonic()
     appended = 0
+    first = ledger.next_batch() if ledger else 0
     try:
-        staged = df.withColumn("__batch", F.floor(F.col(position) / F.lit(batch_rows)).cast("long"))
+        staged = df.where(F.col(position) >= first * batch_rows).withColumn("__batch", F.floor(F.col(position) / F.lit(batch_rows)).cast("long"))
         staged.write.partitionBy("__batch").parquet(staging)
-        batches = spark.read.parquet(staging).agg(F.max("__batch")).collect()[0][0]
-        for b in range(0 if batches is None else int(batches) + 1):
+        last = spark.read.schema("__batch long").parquet(staging).agg(F.max("__batch")).first()[0]
+        for b in range(first, first if last is None else last + 1):
             spark.sparkContext.setJobDescription(f"append batch {b} to {name}")
-            part = spark.read.parquet(staging).where(F.col("__batch") == b).drop("__batch", position)
+            # Only the batch's own folder is listed.
+            part = spark.read.schema(df.schema).parquet(f"{staging}/__batch={b}").drop(position)
             try:
-                appended += write_counted(part, target, "append", name, batch_rows).rows_written
+                if ledger:
+                    part = ledger.missing(b, part, target)
+                    ledger.begin(b)
+                rows = write_counted(part, target, "append", name, batch_rows).rows_written
+                if ledger:
+                    ledger.commit(b, rows)
+                appended += rows
             except Exception as exc:
                 raise LoadError(f"appending batch {b} to {name} failed after {appended} rows were appended", appended) from exc
     finally:
@@ -261,6 +309,7 @@ def append_files_in_batches(
     schema: T.StructType,
     batch_rows: int = 1_000_000,
     table_name: str | None = None,
+    ledger: BatchLedger | None = None,
 ) -> WriteResult:
     """Append a Parquet table to the target in arrival-order batches of ``batch_rows`` rows.
 
@@ -270,7 +319,7 @@ def append_files_in_batches(
     """
     positioned = file_order_positions(spark, path).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "position")
-    return append_in_batches(positioned, target, "position", batch_rows, table_name)
+    return append_in_batches(positioned, target, "position", batch_rows, table_name, ledger)
 
 
 def audit_table(spark: SparkSession, results: list[WriteResult]) -> DataFrame:
