@@ -144,12 +144,28 @@ def slice_rows(df: DataFrame, order_by: str, start: int, stop: int, position: st
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
+    """Exactly ``min(n, rows)`` rows drawn without replacement; the same seed gives the same rows however the table is split.
 
-    Each row gets a seeded random key and the ``n`` smallest keys win; Spark
-    keeps a top-n per task and merges them, so memory stays bounded by ``n``.
+    A row's chance comes from a seeded hash of its content and, among equal
+    rows, its copy number, so every copy has its own.  Only hashes and counts
+    are shuffled; the few rows drawn are fetched by theirs.  Columns must have
+    types that can be hashed (no maps or variants).
     """
-    return df.withColumn("__key", F.rand(seed)).orderBy("__key").limit(n).drop("__key")
+    spark = df.sparkSession
+    work_root(spark)
+    content = F.struct(*[F.xxhash64(F.lit(k), *[F.col(f"`{c}`") for c in df.columns]).alias(f"h{k}") for k in (0, 1)])
+    copies = df.select(content.alias("content")).groupBy("content").agg(F.count(F.lit(1)).alias("copies"))
+    # A row repeated very often is numbered in chunks, each by another task if need be.
+    chunk = 10_000
+    chunks = copies.select("content", "copies", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk).cast("long"))).alias("chunk"))
+    chunks = chunks.repartition("content", "chunk")
+    last = F.least(F.col("copies"), (F.col("chunk") + 1) * chunk) - 1
+    numbered = chunks.select("content", F.explode(F.sequence(F.col("chunk") * chunk, last)).alias("copy"))
+    drawn = numbered.orderBy(F.xxhash64(F.lit(seed), "content", "copy"), "content", "copy").limit(n)
+    drawn = drawn.groupBy("content").agg(F.count(F.lit(1)).cast("int").alias("times")).checkpoint()
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), content.alias("content"))
+    found = rows.join(F.broadcast(drawn), "content").dropDuplicates(["content"])  # at most n rows
+    return found.select("row", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")).select("row.*")
 
 
 def group_count(df: DataFrame, keys: Sequence[str], col: str, alias: str = "count") -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelforge.functions import json_values as J
 from reelforge.operators import predict, tables
-from reelforge.plans.movies import joined_pairs
+from reelforge.plans.movies import build_movies, joined_pairs
 from reelforge.plans.ratings import PREDICTION_CUTOFF
 from reelforge.sources.tables import user_ratings
 
@@ -87,3 +88,39 @@ def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = user_ratings(spark, tables_dir)
     return recommend(ratings.where(
         F.col("userId").isNotNull() & F.col("movieId").isNotNull() & (F.col("timestamp") < PREDICTION_CUTOFF)))
+
+
+# Movies columns that name people.
+ROLES = ("director", "writers", "producers", "starring", "composers", "cinematography", "editors")
+
+
+def people_named(text: str) -> Column:
+    """The people a credit names: the elements of a JSON array of strings, else the parts between commas; trimmed, none empty."""
+    # In brackets, text behind the array would show as a second element.
+    whole = f"try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')"
+    only = f"(CASE WHEN size({whole}) = 1 THEN get({whole}, 0) END)"
+    names = f"CASE WHEN {J.is_string_list(only)} THEN try_variant_get({only}, '$', 'array<string>') ELSE split({text}, ',') END"
+    trimmed = F.transform(J.column(names), lambda name: F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
+    return F.array_distinct(F.filter(trimmed, lambda name: name != ""))
+
+
+def track_record(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Films, years and ratings of everyone credited, per role.
+
+    Ratings are reduced to one row per film before they meet the credits, so
+    neither a popular film nor a busy person weighs on one task.
+    """
+    credits = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), people_named(role).alias("people")) for role in ROLES])).alias("c")
+    named = movies.where("kaggle_id IS NOT NULL").select("kaggle_id", "release_date", credits).select(
+        F.explode("c.people").alias("person"), "c.role", "kaggle_id", "release_date")
+    films = named.groupBy("person", "role", "kaggle_id").agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
+    per_film = ratings.groupBy(F.col("movieId").alias("kaggle_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated"))
+    return films.join(per_film, "kaggle_id", "left").groupBy("person", "role").agg(
+        F.count(F.lit(1)).alias("films"), F.min("first").alias("first_release"), F.max("last").alias("last_release"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"))
+
+
+def people_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone credited in the movies: how many films they made in each role, over which years, and how audiences rate them."""
+    return track_record(build_movies(spark, tables_dir).select("kaggle_id", "release_date", *ROLES), user_ratings(spark, tables_dir))

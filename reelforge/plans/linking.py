@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions import casts as C
 from reelforge.functions import json_values as J
+from reelforge.operators import similarity
 from reelforge.plans import wiki as W
 from reelforge.plans.metadata import kept_metadata
 from reelforge.sources.sinks import work_root
@@ -45,6 +46,13 @@ def titled_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.select("ordinal", "imdb_id", "wiki_title", whole.alias("year"), title_key(F.col("wiki_title")).alias("__key"))
 
 
+def titled_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept metadata rows with their ids, title, year of release and title key."""
+    return kept_metadata(spark, tables_dir).select(
+        "id", "imdb_id", F.col("title").alias("metadata_title"), F.year(C.convert(F.col("release_date"), "date")).alias("year"),
+        title_key(F.col("title")).alias("__key"))
+
+
 def link_films_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films and metadata rows that no id pairs, paired by equal title and year.
 
@@ -53,13 +61,34 @@ def link_films_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     is a likely match, more need a look.
     """
     work_root(spark)
-    films = titled_films(spark, tables_dir)
-    metadata = kept_metadata(spark, tables_dir).select(
-        "id", "imdb_id", F.col("title").alias("metadata_title"), F.year(C.convert(F.col("release_date"), "date")).alias("year"),
-        title_key(F.col("title")).alias("__key"))
+    films, metadata = titled_films(spark, tables_dir), titled_metadata(spark, tables_dir)
     comparable = F.col("__key").isNotNull() & F.col("year").isNotNull()
     loose = without_partner(metadata.where(comparable), films).drop("imdb_id").checkpoint()
     ids = loose.groupBy("__key", "year").agg(F.count_distinct("id").alias("candidates"))
     loose = loose.join(ids, ["__key", "year"]).checkpoint()
     return without_partner(films.where(comparable), metadata).join(loose, ["__key", "year"]).select(
         "ordinal", "wiki_title", "id", "metadata_title", "year", "candidates")
+
+
+def link_films_by_similar_title(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Films and metadata rows that no id pairs, paired by similar titles and years at most 1 apart.
+
+    Titles are compared as in :func:`link_films_by_title`; the similarity is
+    the share of runs of three characters that both have.  Equal titles are left out.
+    """
+    work_root(spark)
+    films, metadata = titled_films(spark, tables_dir), titled_metadata(spark, tables_dir)
+    comparable = F.col("__key").isNotNull() & F.col("year").isNotNull()
+    loose_films = without_partner(films.where(comparable), metadata).select(
+        "ordinal", "wiki_title", F.col("year").alias("wiki_year"), F.col("__key").alias("film_key")).checkpoint()
+    loose_rows = without_partner(metadata.where(comparable), films).select(
+        "id", "metadata_title", F.col("year").alias("metadata_year"), F.col("__key").alias("row_key")).checkpoint()
+    # Each title is compared once a year, however many rows share it.
+    pairs = similarity.similar_texts(
+        loose_films.select(F.col("film_key").alias("text"), F.col("wiki_year").alias("place")).distinct(),
+        loose_rows.select(F.col("row_key").alias("text"), F.col("metadata_year").alias("place")).distinct(), threshold, reach=1)
+    pairs = pairs.where("left_text != right_text").select(
+        F.col("left_text").alias("film_key"), F.col("left_place").alias("wiki_year"),
+        F.col("right_text").alias("row_key"), F.col("right_place").alias("metadata_year"), "similarity").checkpoint()
+    return loose_films.join(pairs, ["film_key", "wiki_year"]).join(loose_rows, ["row_key", "metadata_year"]).select(
+        "ordinal", "wiki_title", "id", "metadata_title", "wiki_year", "metadata_year", "similarity")

@@ -49,3 +49,16 @@ def stream_daily_rating_volume(spark: SparkSession, tables_dir: str, work_dir: s
     stream = S.ratings_stream(spark, table_path(tables_dir, RATINGS))
     S.daily_volume(stream, f"{work}/changes", f"{work}/checkpoint", lateness).awaitTermination()
     return S.latest_values(spark, f"{work}/changes", ["day"])
+
+
+def stream_current_ratings(spark: SparkSession, tables_dir: str, work_dir: str | None = None, table: str = "current_ratings") -> DataFrame:
+    """Each rater's current rating of each film, kept in a named table; returns the table's content.
+
+    The table gets a new version once the stream has taken in all there is.
+    """
+    work = _work(spark, "stream-current", work_dir)
+    stream = S.ratings_stream(spark, table_path(tables_dir, RATINGS))
+    S.collect_opinions(stream, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    target = sinks.Target.table(table)
+    sinks.replace_table(S.current_opinions(spark, f"{work}/changes"), target)
+    return sinks.read_target(spark, target)

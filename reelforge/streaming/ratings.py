@@ -101,6 +101,35 @@ def running_totals(stream: DataFrame, change_log: str, checkpoint: str, availabl
     return _aggregate_to_change_log(totals, change_log, checkpoint, available_now)
 
 
+def latest_opinions(ratings: DataFrame) -> DataFrame:
+    """Each rater's latest rating of each film (``userId``, ``movieId``, ``rating``, ``rated_at``).
+
+    A rating without a usable time is older than all others; of equal times the
+    highest rating counts.  The choice depends neither on order nor on
+    repetition, so parts may be reduced first and again later.
+    """
+    rank = F.struct(F.col("rated_at").isNotNull().alias("timed"), "rated_at", "rating")
+    known = ratings.where("userId IS NOT NULL AND movieId IS NOT NULL")
+    return known.groupBy("userId", "movieId").agg(F.max(rank).alias("v")).select("userId", "movieId", "v.rating", "v.rated_at")
+
+
+def collect_opinions(stream: DataFrame, change_log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the latest opinions among each micro-batch's ratings to a change log.
+
+    No state is kept: :func:`current_opinions` settles which opinion is the latest
+    of all.  A micro-batch that is replayed overwrites its own part of the log.
+    """
+    timed = stream.withColumn("rated_at", epoch_seconds_to_timestamp(F.col("timestamp")))
+    write = _change_log_writer(change_log)
+    writer = timed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, number: write(latest_opinions(batch), number))
+    return _start(writer, available_now)
+
+
+def current_opinions(spark: SparkSession, change_log: str) -> DataFrame:
+    """Each rater's current rating of each film, from the change log."""
+    return latest_opinions(spark.read.parquet(change_log))
+
+
 def rated_at(stream: DataFrame) -> Column:
     """Rating time as an instant (event-time columns must be TIMESTAMP); null when out of range."""
     in_range = epoch_seconds_to_timestamp(F.col("timestamp")).isNotNull()
