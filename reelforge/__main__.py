@@ -22,7 +22,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelforge.plans import audience, key_synonyms, linking, load, metadata, movies, quality, rating_profiles, ratings, streams, wiki
+from reelforge.plans import audience, key_synonyms, linking, load, metadata, movies, quality, rating_profiles, ratings, source_trust, streams, wiki
 from reelforge.sources import sinks
 from reelforge.sources.tables import user_ratings
 from reelforge.streaming import ratings as S
@@ -30,7 +30,7 @@ from reelforge.streaming import ratings as S
 
 def jobs() -> dict:
     out = {}
-    for module in (wiki, key_synonyms, metadata, movies, linking, ratings, rating_profiles, audience, quality, streams, load):
+    for module in (wiki, key_synonyms, metadata, movies, linking, source_trust, ratings, rating_profiles, audience, quality, streams, load):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
