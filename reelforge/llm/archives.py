@@ -24,10 +24,10 @@ from reelforge.sources.tables import table_path
 END = "\r\n\r\n"
 # Shorter payloads are not worth a revisit record.
 MIN_REVISIT_BYTES = 100
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 15
-# Bounds the archives' size, since readers take them file by file.
-RECORDS_PER_FILE = 5_000
+# Readers take archives file by file, so a file holds at most this much text, however long its pages are.
+ARCHIVE_BYTES = 1 << 29
 BATCH_BYTES = 16 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
@@ -72,8 +72,10 @@ def page_records(page: dict, segment_bytes: int = SEGMENT_BYTES) -> Iterator[str
     """The WARC records of one page, without the blank lines that end them."""
     common = {"WARC_Target_URI": " ".join((page["url"] or "").split()), "WARC_Payload_Digest": f"sha256:{page['digest']}",
               "WARC_Date": "1970-01-01T00:00:00Z"}
-    if page["refers_to"] is not None:
-        yield _record("revisit", page["record_id"], HTTP_HEAD + b"\r\n", WARC_Refers_To=page["refers_to"],
+    if page["page_id"] is not None:
+        common["WARC_Page_ID"] = page["page_id"]
+    if page["html"] is None:
+        yield _record("revisit", page["record_id"], HTTP_HEAD + b"\r\n",
                       WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", **common)
         return
     block = HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(page["html"].encode("utf-8"))
@@ -91,21 +93,21 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     """Write pages (``page_id``, ``url``, ``html``) as gzipped WARC files under ``path``.
 
     Of pages with equal content of 100 bytes or more, that with the smallest id
-    is a response and the others revisit it.  A null html is an empty page.
-    Records are named by page id and content, so rows that repeat both are one
-    record to a reader; among equal pages without ids none revisits another.
+    is a response and the others revisit it, by its payload digest.  A null html
+    is an empty page.  Every row is a record of its own, named by a number; the page's id
+    is in the field ``WARC-Page-ID``.  Rows that repeat the smallest id are all
+    responses, and so are equal pages none of which has an id.
     """
     html = F.coalesce("html", F.lit(""))
     named = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"), (F.octet_length(html) >= MIN_REVISIT_BYTES).alias("long"))
     copies = named.where("long").groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     copies = small(stored(copies.select(F.col("digest").alias("copied"), "first_id")))
 
-    def record_id(page_id: str) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(":"), F.substring("digest", 1, 16), F.lit(">"))
-
-    first = F.when(F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id")), record_id("first_id"))
+    original = F.col("copied").isNull() | F.col("page_id").eqNullSafe(F.col("first_id"))
+    number = F.monotonically_increasing_id().cast("string")
     rows = named.join(copies, named["digest"] == copies["copied"], "left").select(
-        "url", F.when(first.isNull(), F.col("html")).alias("html"), "digest", record_id("page_id").alias("record_id"), first.alias("refers_to"))
+        "url", F.when(original, F.col("html")).alias("html"), "digest", F.col("page_id").cast("string").alias("page_id"),
+        F.concat(F.lit("<urn:page-record:"), number, F.lit(">")).alias("record_id"))
 
     def to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +116,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
                 yield pa.RecordBatch.from_arrays([pa.array(list(page_records(page, segment_bytes)), pa.string())], ["value"])
 
     records = rows.mapInArrow(to_records, "value string")
-    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_BYTES // segment_bytes).text(path)
 
 
 def parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -133,12 +135,12 @@ def parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, stream.read(int(fields["content-length"]))
 
 
-SEGMENTS = ("record_id string, type string, refers_to string, target_uri string, payload_digest string, segment int, total_length long, block binary")
+SEGMENTS = ("record_id string, type string, page_id string, refers_to string, target_uri string, payload_digest string, segment int, total_length long, block binary")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in SEGMENTS.split(", ")]
-    types = [*[pa.string()] * 5, pa.int32(), pa.int64(), pa.binary()]
+    types = [*[pa.string()] * 6, pa.int32(), pa.int64(), pa.binary()]
 
     def made(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
@@ -148,7 +150,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, size = [], 0
             for head, block in parse(file.as_py()):
                 total = head.get("warc-segment-total-length")
-                rows.append((head.get("warc-segment-origin-id", head["warc-record-id"]), head["warc-type"], head.get("warc-refers-to"),
+                rows.append((head.get("warc-segment-origin-id", head["warc-record-id"]), head["warc-type"], head.get("warc-page-id"), head.get("warc-refers-to"),
                              head.get("warc-target-uri"), head.get("warc-payload-digest"), int(head.get("warc-segment-number", 1)),
                              int(total) if total else None, block))
                 size += len(block)
@@ -162,7 +164,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads, whole = [], []
-        for parts, total in zip(batch.column(5), batch.column(6).to_pylist(), strict=True):
+        for parts, total in zip(batch.column(6), batch.column(7).to_pylist(), strict=True):
             numbered = {p["segment"]: p["block"] for p in parts.as_py()}  # a segment met twice counts once
             block = b"".join(numbered[n] for n in sorted(numbered))
             complete = sorted(numbered) == list(range(1, len(numbered) + 1)) and (len(block) == total if total is not None else len(numbered) == 1)
@@ -171,21 +173,21 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 body = unchunked(body)
             payloads.append(body if complete else None)
             whole.append(complete)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(whole), pa.array(payloads, pa.binary())],
-                                         ["record_id", "type", "refers_to", "target_uri", "payload_digest", "complete", "payload"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(whole), pa.array(payloads, pa.binary())],
+                                         ["record_id", "type", "page_id", "refers_to", "target_uri", "payload_digest", "complete", "payload"])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under ``path``, with its segments put together again.
 
     ``payload`` is the content without HTTP header and chunk framing; for a
-    revisit it is empty.  A record whose segments are missing or do not add up
+    revisit it is empty, and the response with the same ``payload_digest`` holds the content.  A record whose segments are missing or do not add up
     to its stated length has ``complete`` false and a null payload.
     """
     segments = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read, SEGMENTS)
-    first = [F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("type", "refers_to", "target_uri", "payload_digest")]
+    first = [F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("type", "page_id", "refers_to", "target_uri", "payload_digest")]
     records = segments.groupBy("record_id").agg(*first, F.collect_list(F.struct("segment", "block")).alias("parts"), F.max("total_length").alias("total_length"))
-    return records.mapInArrow(_assemble, "record_id string, type string, refers_to string, target_uri string, payload_digest string, complete boolean, payload binary")
+    return records.mapInArrow(_assemble, "record_id string, type string, page_id string, refers_to string, target_uri string, payload_digest string, complete boolean, payload binary")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,16 +196,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "archives")
     write_archives(pages, path)
 
-    def page_id(record: str) -> Column:
-        return F.nullif(F.split_part(record, F.lit(":"), F.lit(3)), F.lit("")).cast(pages.schema["page_id"].dataType)
-
     records = stored(read_archives(spark, path).select(
-        page_id("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest"),
-        F.col("type").alias("record_type"), page_id("refers_to").alias("refers_to"), F.element_at(F.split("payload_digest", ":"), -1).alias("stated")))
+        F.col("page_id").cast(pages.schema["page_id"].dataType).alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"),
+        F.sha2("payload", 256).alias("own_digest"), F.col("type").alias("record_type"), F.element_at(F.split("payload_digest", ":"), -1).alias("stated")))
     drop_scratch(spark, path)
-    originals = records.where(F.col("record_type") == "response").select(F.col("page_id").alias("original"), "own_bytes", "own_digest")
-    revisits = records.where(F.col("record_type") == "revisit").select("page_id", "refers_to", "stated")
-    resolved = revisits.join(originals, (revisits["refers_to"] == originals["original"]) & (revisits["stated"] == originals["own_digest"]))
-    columns = ["page_id", F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest")]
-    return records.where(F.col("record_type") == "response").select(*columns, "record_type", "refers_to").unionByName(
-        resolved.select(*columns, F.lit("revisit").alias("record_type"), "refers_to"))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = stored(responses.where(F.col("own_bytes") >= MIN_REVISIT_BYTES).groupBy("own_digest").agg(
+        F.min("page_id").alias("refers_to"), F.first("own_bytes").alias("own_bytes")))
+    resolved = revisits.select("page_id", "record_type", "stated").join(originals, F.col("stated") == F.col("own_digest"))
+    columns = ["page_id", F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest"), "record_type"]
+    none = F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to")
+    return responses.select(*columns, none).unionByName(resolved.select(*columns, "refers_to"))
