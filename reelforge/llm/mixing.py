@@ -135,9 +135,10 @@ def mixed_rows(docs: DataFrame, weighted=cycling_weights, max_epochs: float = MA
     """The mixed corpus itself: each document's row as often as the mix takes it, with the columns of ``docs``."""
     sources = stored(plan(stored(_sized(docs, seed)), weighted, max_epochs))
     rule = small(sources.select(F.struct("*").alias("mix_rule")))
-    draw = F.struct(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("draw"))
-    joined = docs.join(rule, docs["source"].eqNullSafe(F.col("mix_rule.source"))).select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), draw["draw"].alias("draw"), "mix_rule.*")
+    # The row is kept apart, as its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(rule, F.col("row.source").eqNullSafe(F.col("mix_rule.source"))).select(
+        "row", F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("draw"), "mix_rule.*")
     return joined.select("row", F.explode(F.array_repeat(F.lit(0), repetitions()))).select("row.*")
 
 

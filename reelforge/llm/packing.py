@@ -5,6 +5,7 @@ sequences are range-sorted together by size.  In that order every gap meets the
 pieces that fit it on its left, so one distributed sweep gives each gap the
 largest fitting piece that no smaller gap has taken.  The gaps shrink, and the
 next round sorts again, until nothing fits; what is left opens new sequences.
+A gap takes one piece a round, so very short pieces of equal size are bundled first.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from reelforge.llm.tables import read_documents, stored
 from reelforge.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
+# Pieces of at most 1/64 of a sequence are packed in bundles of up to 1/8 of one.
+SHORT, BUNDLE = 64, 8
 BOARD = "id long, size long, is_gap boolean"
 
 
@@ -74,6 +77,19 @@ def _new_gaps(spark: SparkSession, tokens: int, capacity: int, opened: int) -> t
     return gaps, opened + n
 
 
+def _bundled(lengths: DataFrame, capacity: int) -> DataFrame:
+    """Short pieces with the ``bundle`` each belongs to (its first piece's id), their place ``at`` in it and its size.
+
+    Pieces are numbered within each partition and size, so no group grows with the corpus.
+    """
+    short = lengths.where(F.col("size") * SHORT <= capacity).withColumn("part", F.spark_partition_id())
+    most = F.floor(F.lit(capacity // BUNDLE) / F.col("size"))
+    place = F.row_number().over(Window.partitionBy("part", "size").orderBy("id")) - 1
+    together = Window.partitionBy("part", "size", "chunk")
+    return short.withColumn("place", place).withColumn("chunk", F.floor(F.col("place") / most)).select(
+        "id", F.min("id").over(together).alias("bundle"), (F.col("place") % most * F.col("size")).alias("at"), F.sum("size").over(together).alias("bundle_size"))
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, item: str = "item", length: str = "length") -> DataFrame:
     """Assign pieces to sequences of at most ``capacity`` tokens, filling them gaplessly from offset 0.
 
@@ -83,6 +99,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, item: str = "item",
     """
     spark = pieces.sparkSession
     lengths = pieces.select(F.col(item).alias("id"), F.col(length).cast("long").alias("size"))
+    bundled = stored(_bundled(lengths, capacity))
+    lengths = lengths.where(F.col("size") * SHORT > capacity).unionByName(
+        bundled.where("at = 0").select("id", F.col("bundle_size").alias("size")))
     placed = [lengths.where(F.col("size") == capacity).select(
         F.col("id").alias("item"), F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
     loose, gaps, opened = lengths.where(F.col("size") < capacity).withColumn("is_gap", F.lit(False)), None, 0
@@ -102,7 +121,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, item: str = "item",
         loose = swept.where(~F.col("is_gap") & ~taken).select("id", "size", "is_gap")
         gaps = swept.where("is_gap").select(
             "id", (F.col("size") - F.coalesce(F.col("partner_size"), F.lit(0))).alias("size"), "is_gap")
-    return reduce(DataFrame.unionByName, placed)
+    inside = bundled.select("bundle", "id", "at")
+    return reduce(DataFrame.unionByName, placed).join(inside, F.col("item") == F.col("bundle"), "left").select(
+        F.coalesce("id", "item").alias("item"), "sequence_id", (F.col("offset") + F.coalesce("at", F.lit(0))).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:

@@ -172,9 +172,9 @@ def disclosing_terms(docs: DataFrame, min_lines: int = MIN_LINES, threshold: flo
 
 def find_personal_data(docs: DataFrame, min_lines: int = MIN_LINES, generalise_above: float = GENERALISE_ABOVE,
                        remove_above: float = REMOVE_ABOVE) -> DataFrame:
-    """``docs`` with ``found``: a struct of ``base`` spans, all ``spans`` and the ``clean_text``.
+    """Each row of ``docs`` as the struct ``row``, with ``found``: a struct of ``base`` spans, all ``spans`` and the ``clean_text``.
 
-    All columns stay, whatever their names; ``found`` is added last.  A null
+    The row's columns may have any names.  A null
     text has no spans and stays null.  Clean texts show ``<EMAIL>``, ``<IP>``,
     ``<CARD>`` and ``<PHONE>`` for values and ``<TERM>`` for disclosing terms,
     or nothing where a term reveals more than ``remove_above``.
@@ -189,7 +189,7 @@ def find_personal_data(docs: DataFrame, min_lines: int = MIN_LINES, generalise_a
     either = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms.all", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     rows = rows.withColumn("spans", F.when(F.col("terms").isNull(), F.col("base")).otherwise(
         F.array_sort(F.concat("base", _located(text, either, len(PATTERNS))))))
-    return rows.select("row.*", F.struct("base", "spans", _cleaned(text, F.col("spans"), F.col("terms.removed")).alias("clean_text")).alias("found"))
+    return rows.select("row", F.struct("base", "spans", _cleaned(text, F.col("spans"), F.col("terms.removed")).alias("clean_text")).alias("found"))
 
 
 def _cleaned(text: Column, spans: Column, removed: Column) -> Column:
@@ -209,12 +209,12 @@ def _cleaned(text: Column, spans: Column, removed: Column) -> Column:
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing terms taken out of ``text``; all other columns unchanged."""
     found = find_personal_data(docs)
-    text = F.when(F.col("text").isNotNull(), F.col("found.clean_text")).alias("text")
-    return found.select(*[text if c == "text" else found[c] for c in docs.columns])
+    text = F.when(F.col("row.text").isNotNull(), F.col("found.clean_text")).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind, a digest of the pattern spans, and all spans."""
     found = find_personal_data(read_documents(spark, tables_dir).select("doc_id", "text"))
     counts = [F.size(F.filter("found.base", _of_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
+    return found.select("row.doc_id", *counts, F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))

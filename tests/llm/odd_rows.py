@@ -1,6 +1,6 @@
 """Small document tables with the odd cases every text operator must take."""
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, size int, bits string, piece string"
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, size int, bits string, piece string, found string, mix_rule string, row int, draw int, base int, spans int"
 
 PLAIN = "the quick brown fox jumps over the lazy dog while seven bright birds watch from a tall green tree near the river"
 TEXTS = [
@@ -11,8 +11,8 @@ TEXTS = [
 
 def odd_documents(spark):
     """Nulls in every column, repeated rows, ties, a very long word and text, and extra columns whose names clash."""
-    rows = [(i, t, "en" if i % 2 else None, f"s{i % 3}" if i % 4 else None, None, 7, "b", "p") for i, t in enumerate(TEXTS)]
-    rows += [rows[0], rows[6], (None, PLAIN, None, None, None, None, None, None), (None, None, None, None, None, None, None, None)]
+    rows = [(i, t, "en" if i % 2 else None, f"s{i % 3}" if i % 4 else None, None, 7, "b", "p", "f", "m", 1, 2, 3, 4) for i, t in enumerate(TEXTS)]
+    rows += [rows[0], rows[6], (None, PLAIN, *[None] * 12), (*[None] * 14,)]
     return spark.createDataFrame(rows, DOCUMENTS)
 
 

@@ -46,6 +46,17 @@ def test_random_pieces_fill_sequences_without_gaps(spark):
     assert used <= 1.01 * best_fit_decreasing(sizes, 100)
 
 
+def test_very_short_pieces_take_few_rounds(spark, monkeypatch):
+    sweeps = []
+    sweep = packing._sweep
+    monkeypatch.setattr(packing, "_sweep", lambda board: sweeps.append(1) or sweep(board))
+    pieces = spark.range(100_000).select(F.col("id").alias("item"), F.lit(1).alias("length"))
+    rows = packing.pack(pieces, 2048).withColumn("length", F.lit(1)).collect()
+    assert len({r["item"] for r in rows}) == len(rows) == 100_000
+    assert check_layout(rows, 2048) == -(-100_000 // 2048)
+    assert len(sweeps) <= 20
+
+
 @needs_vocabulary
 def test_odd_documents_keep_every_token(spark):
     from tokenizers import Tokenizer
