@@ -94,32 +94,15 @@ def _spanning_links(bits: np.ndarray, distance: int) -> tuple[list[int], list[in
 
 
 def _link_buckets(distance: int):
-    """Links inside the buckets of a partition sorted by bucket; a bucket may span batches."""
+    """Links inside buckets, each given as one row with all its fingerprints."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-
-        def flush(rows: np.ndarray, a: list[int], b: list[int]) -> None:
-            more = _spanning_links(rows[2], distance)
-            a += more[0]
-            b += more[1]
-
         for batch in batches:
-            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
-            if not rows.shape[1]:
-                continue
-            ends = np.flatnonzero((rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])) + 1
-            parts = np.split(rows, ends, axis=1)
-            a, b = [], []
-            for part in parts:
-                if waiting and (waiting[0][:2, 0] != part[:2, 0]).any():
-                    flush(np.concatenate(waiting, axis=1), a, b)
-                    waiting = []
-                waiting.append(part)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-        if waiting:
             a, b = [], []
-            flush(np.concatenate(waiting, axis=1), a, b)
+            for bucket in batch.column(0):
+                more = _spanning_links(bucket.values.to_numpy(), distance)
+                a += more[0]
+                b += more[1]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return link
@@ -140,7 +123,10 @@ def near_links(distinct: DataFrame, distance: int, bits: str = "bits") -> DataFr
         .where(F.col("n") > 1).where((F.col("n") > 2) | (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)))
     two = filled.where(F.col("n") == 2).select("a", "b")
     fuller = keys.join(filled.where(F.col("n") > 2).select("mask", "key"), ["mask", "key"])
-    more = fuller.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(_link_buckets(distance), "a long, b long")
+    # Only an aggregation makes sure that a bucket stays whole: a repartitioning by the join's keys is dropped
+    # as needless, also where the join then turns into a broadcast that leaves rows where they lie.
+    buckets = fuller.groupBy("mask", "key").agg(F.collect_list("bits").alias("bits")).select("bits")
+    more = buckets.mapInArrow(_link_buckets(distance), "a long, b long")
     return two.unionByName(more)
 
 

@@ -42,6 +42,22 @@ def test_links_connect_all_near_fingerprints(spark):
     assert {n: found.get(n, n) for n in signed} == expected
 
 
+def test_large_group_of_near_fingerprints_stays_whole(spark):
+    """Fingerprints around one centre are all linked, also where buckets are spread over tasks and joined by broadcast."""
+    draw = random.Random(5)
+    centre = draw.getrandbits(63)
+    prints = {centre} | {centre ^ sum(1 << b for b in draw.sample(range(63), 3)) for _ in range(3000)}
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        distinct = spark.createDataFrame([(p,) for p in prints], "bits long")
+        found = connected_components(simhash.near_links(distinct, 3), "a", "b").collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert {r["node"] for r in found} == prints
+    assert {r["root"] for r in found} == {min(prints)}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
     assert {r["root"] for r in connected_components(links, "a", "b").collect()} == {0}
