@@ -1,11 +1,22 @@
 import itertools
 import random
 
+import pytest
+
 from reelforge.llm import simhash
 from reelforge.llm.components import connected_components
 from tests.llm.odd_rows import no_documents, odd_documents
 
 
+@pytest.fixture()
+def many_tasks(spark):
+    """Small tables stay spread over several tasks, as large ones are."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    yield
+    spark.conf.unset(coalesce)
+
+
 def brute_components(nodes, linked):
     root = {n: n for n in nodes}
 
@@ -42,22 +53,35 @@ def test_links_connect_all_near_fingerprints(spark):
     assert {n: found.get(n, n) for n in signed} == expected
 
 
-def test_large_group_of_near_fingerprints_stays_whole(spark):
+def test_large_group_of_near_fingerprints_stays_whole(spark, many_tasks):
     """Fingerprints around one centre are all linked, also where buckets are spread over tasks and joined by broadcast."""
     draw = random.Random(5)
     centre = draw.getrandbits(63)
     prints = {centre} | {centre ^ sum(1 << b for b in draw.sample(range(63), 3)) for _ in range(3000)}
-    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(coalesce, "false")
-    try:
-        distinct = spark.createDataFrame([(p,) for p in prints], "bits long")
-        found = connected_components(simhash.near_links(distinct, 3), "a", "b").collect()
-    finally:
-        spark.conf.unset(coalesce)
+    distinct = spark.createDataFrame([(p,) for p in prints], "bits long")
+    found = connected_components(simhash.near_links(distinct, 3), "a", "b").collect()
     assert {r["node"] for r in found} == prints
     assert {r["root"] for r in found} == {min(prints)}
 
 
+def test_near_copies_are_found_within_a_large_group_of_copies(spark, many_tasks):
+    """Texts made up for the test: copies of one text, most of them with one word changed."""
+    draw = random.Random(6)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(1200)]
+    texts = [" ".join(words)] * 50
+    for n in range(500):
+        at = draw.randrange(len(words))
+        texts.append(" ".join([*words[:at], f"changed{n}", *words[at + 1 :]]))
+    prints = [simhash.fingerprint(t, 3) % (1 << 64) for t in texts]
+    root = brute_components(sorted(set(prints)), lambda a, b: (a ^ b).bit_count() <= 3)
+    first = {}
+    for i, p in enumerate(prints):
+        first.setdefault(root[p], i)
+    rows = simhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: first[root[p]] for i, p in enumerate(prints)}
+    assert len(set(prints)) > 100 and sum(r["component_id"] == 0 for r in rows) > 400
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
     assert {r["root"] for r in connected_components(links, "a", "b").collect()} == {0}
