@@ -32,11 +32,20 @@ class BiasModel:
         are left out (only rows whose film and user were both trained on).
         """
         how = "inner" if known_only else "left"
-        joined = df.join(self.film_bias, "movieId", how).join(self.user_bias, "userId", how)
+        joined = with_bias(with_bias(df, self.film_bias, "movieId", how), self.user_bias, "userId", how)
         raw = F.lit(self.mean) + F.coalesce(F.col("b_film"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0))
         return joined.withColumn(out, F.least(F.greatest(raw, F.lit(self.low)), F.lit(self.high))).drop("b_film", "b_user")
 
 
+def with_bias(ratings: DataFrame, biases: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Ratings with the columns that ``biases`` has for each ``key``.
+
+    A hash join looks each rating up as it passes.  A sort-merge join would hold
+    all ratings of a very popular film in one task's memory to sort them.
+    """
+    return ratings.join(biases.hint("shuffle_hash"), key, how)
+
+
 def fit_bias_model(
     train: DataFrame,
     film_shrinkage: float = 10.0,
@@ -58,12 +67,12 @@ def fit_bias_model(
     user_bias = train.select("userId").limit(0).withColumn("b_user", F.lit(0.0))
     film_bias = None
     for _ in range(rounds):
-        with_user = train.join(user_bias, "userId", "left")
+        with_user = with_bias(train, user_bias, "userId")
         resid = F.col("rating") - F.lit(mean) - F.coalesce(F.col("b_user"), F.lit(0.0))
         film_bias = with_user.groupBy("movieId").agg(
             (F.sum(resid) / (F.count(F.lit(1)) + F.lit(film_shrinkage))).alias("b_film")
         ).checkpoint()
-        with_film = train.join(film_bias, "movieId", "left")
+        with_film = with_bias(train, film_bias, "movieId")
         resid = F.col("rating") - F.lit(mean) - F.coalesce(F.col("b_film"), F.lit(0.0))
         user_bias = with_film.groupBy("userId").agg(
             (F.sum(resid) / (F.count(F.lit(1)) + F.lit(user_shrinkage))).alias("b_user")

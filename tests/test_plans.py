@@ -84,6 +84,11 @@ def test_hot_film_is_split_in_the_prediction_joins(spark, sf001):
     assert "skew=true" in final_plan_with_small_skew_thresholds(spark, R.predict_ratings(spark, sf001))
 
 
+def test_ratings_are_not_sorted_to_meet_the_biases(spark, sf0001):
+    plan = final_plan_with_small_skew_thresholds(spark, ratings.predict_ratings(spark, sf0001))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_repeated_metadata_id_can_be_split_in_the_film_join(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
