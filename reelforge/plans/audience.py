@@ -66,7 +66,7 @@ def recommend(train: DataFrame, k: int = 10) -> DataFrame:
     best_first = model.film_bias.withColumn("best_first", F.struct((-F.col("b_film")).alias("bias"), "movieId"))
     ranking = tables.with_positions(best_first, "best_first", "place").select("movieId", "place", "b_film").checkpoint()
     end = ranking.count()
-    rated = train.select("userId", "movieId").distinct().join(ranking, "movieId").select(
+    rated = predict.with_bias(train.select("userId", "movieId").distinct(), ranking, "movieId", "inner").select(
         "userId", "place", F.lit(None).cast("double").alias("b_user"))
     # One more row per rater closes the gap behind their last film.
     rated = rated.unionByName(model.user_bias.select("userId", F.lit(end).cast("long").alias("place"), "b_user"))
@@ -78,7 +78,7 @@ def recommend(train: DataFrame, k: int = 10) -> DataFrame:
     gaps = gaps.withColumn("take", F.least(F.col("place") - F.col("last") - 1, F.lit(k) - F.col("before"))).where("take > 0")
     chosen = gaps.select("userId", "b_user", "before", F.posexplode(F.sequence(F.col("last") + 1, F.col("last") + F.col("take"))).alias("i", "place"))
     liking = F.lit(model.mean) + F.col("b_film") + F.col("b_user")
-    return chosen.join(ranking, "place").select(
+    return predict.with_bias(chosen, ranking, "place", "inner").select(
         "userId", (F.col("before") + F.col("i") + 1).cast("int").alias("rank_no"), "movieId",
         F.least(F.greatest(liking, F.lit(model.low)), F.lit(model.high)).alias("score"))
 

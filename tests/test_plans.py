@@ -89,6 +89,13 @@ def test_ratings_are_not_sorted_to_meet_the_biases(spark, sf0001):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_recommendations_do_not_sort_ratings_by_film(spark, sf0001):
+    from reelforge.plans import audience
+
+    plan = final_plan_with_small_skew_thresholds(spark, audience.recommend_films(spark, sf0001))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_repeated_metadata_id_can_be_split_in_the_film_join(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
