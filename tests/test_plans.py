@@ -96,6 +96,10 @@ def test_recommendations_do_not_sort_ratings_by_film(spark, sf0001):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_rows_of_a_film_are_near_each_other_before_sketches_are_made(spark, sf0001):
+    assert "rangepartitioning(movieId" in plan_text(ratings.approx_distinct_raters(spark, sf0001))
+
+
 def test_repeated_metadata_id_can_be_split_in_the_film_join(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
