@@ -10,19 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.sources.sinks import work_root
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` value.
 
@@ -77,17 +70,14 @@ def multiset_difference(left: DataFrame, right: DataFrame, cols: Sequence[str],
     """Rows of ``left`` minus rows of ``right`` as multisets (nulls equal).
 
     Each distinct row appears ``max(0, copies in left - copies in right)``
-    times.  Both sides are reduced to per-row counts with partial aggregation,
-    and copies are regenerated in chunks of at most ``chunk_rows`` rows, so a
-    row repeated millions of times is spread over many tasks instead of being
-    expanded inside one.
+    times.  One aggregation with partial counts takes both sides together, so a
+    distinct row is shuffled once to be compared.  Copies are regenerated in
+    chunks of at most ``chunk_rows`` rows, so a row repeated millions of times
+    is spread over many tasks instead of being expanded inside one.
     """
-    lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("__l"))
-    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("__r"))
-    joined = lc.join(rc, on=null_safe_join_condition(lc, rc, cols), how="left").select(
-        *[lc[c] for c in cols], (lc["__l"] - F.coalesce(rc["__r"], F.lit(0))).alias("__missing")
-    )
-    need = joined.filter(F.col("__missing") > 0)
+    signed = left.select(*cols, F.lit(1).alias("__n")).unionAll(right.select(*cols, F.lit(-1).alias("__n")))
+    counted = signed.groupBy(*cols).agg(F.sum("__n").alias("__missing"))
+    need = counted.filter(F.col("__missing") > 0)
     chunks = need.select(
         *cols,
         F.col("__missing"),

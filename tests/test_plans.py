@@ -100,6 +100,14 @@ def test_rows_of_a_film_are_near_each_other_before_sketches_are_made(spark, sf00
     assert "rangepartitioning(movieId" in plan_text(ratings.approx_distinct_raters(spark, sf0001))
 
 
+def test_missing_ratings_are_found_without_a_join(spark, sf0001):
+    from reelforge.operators.tables import multiset_difference
+    from reelforge.sources.tables import loaded_ratings, user_ratings
+
+    text = plan_text(multiset_difference(user_ratings(spark, sf0001), loaded_ratings(spark, sf0001), ratings.RATING_COLUMNS))
+    assert "Join" not in text and "HashAggregate" in text
+
+
 def test_repeated_metadata_id_can_be_split_in_the_film_join(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
