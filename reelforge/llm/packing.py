@@ -1,21 +1,18 @@
 """Pack token pieces into as few fixed-size training sequences as possible.
 
-Best-fit packing in bulk-synchronous rounds.  Loose pieces and the gaps of open
-sequences are range-sorted together by size.  In that order every gap meets the
-pieces that fit it on its left, so one distributed sweep gives each gap the
-largest fitting piece that no smaller gap has taken.  The gaps shrink, and the
-next round sorts again, until nothing fits; what is left opens new sequences.
-A gap takes one piece a round, so very short pieces of equal size are bundled first.
+Best fit, largest piece first: every piece goes to the fullest sequence that
+still has room for it.  Pieces of one size are alike to this rule, so it is
+worked out on the number of pieces of each size, at most one number per token
+of a sequence however large the corpus is.  The outcome says where the first,
+second, ... piece of each size goes; all pieces are then numbered within their
+size and placed at once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import reduce
+from bisect import bisect_left, insort
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,71 +20,37 @@ from reelforge.llm.tables import read_documents, stored
 from reelforge.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
-# Pieces of at most 1/64 of a sequence are packed in bundles of up to 1/8 of one.
-SHORT, BUNDLE = 64, 8
-BOARD = "id long, size long, is_gap boolean"
+# Where pieces of a size go: ``n`` of them, from number ``first`` on, ``together`` in each sequence.
+PLAN = "size long, first long, n long, together long, sequence long, at long"
 
 
-def _heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running balance of a sorted partition: a piece counts +1, a gap -1, the row itself included."""
-    height = 0
-    for batch in batches:
-        steps = np.where(batch.column(2).to_numpy(zero_copy_only=False), -1, 1).astype(np.int64)
-        heights = height + np.cumsum(steps)
-        height = int(heights[-1]) if len(heights) else height
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(heights)], [*batch.schema.names, "height"])
+def _sweep(board: list[int]) -> list[tuple[int, ...]]:
+    """Best fit for ``board[size]`` pieces of each size, largest first; sequences are as long as the largest size.
 
-
-def _sweep(board: DataFrame) -> DataFrame:
-    """Pair pieces and gaps; both partners of a pair get the other's ``id`` and ``size``.
-
-    Sorted by size (pieces before gaps of equal size), pieces act as opening
-    and gaps as closing brackets: a gap's partner is the bracket it closes.
-    Brackets that can pair share a level of the running balance, on which
-    pieces and gaps alternate.  Sizes are whole numbers up to the sequence
-    length, so a level has at most two rows per size, however many rows tie.
-    """
-    ranged = board.repartitionByRange(F.col("size"), F.col("is_gap"), F.col("id")).sortWithinPartitions("size", "is_gap", "id")
-    swept = stored(
-        ranged.mapInArrow(_heights, BOARD + ", height long").withColumn("part", F.spark_partition_id())
-    )
-    # One row per partition: the balance of all partitions before it.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = swept.groupBy("part").agg(F.sum(F.when(F.col("is_gap"), -1).otherwise(1)).alias("total")).select(
-        "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")
-    )
-    level = F.col("base") + F.col("height") + F.when(F.col("is_gap"), 1).otherwise(0)
-    on_level = Window.partitionBy("level").orderBy("size", "is_gap", "id")
-    row = F.struct("id", "size", "is_gap")
-    neighbour = F.when(F.col("is_gap"), F.lag(row).over(on_level)).otherwise(F.lead(row).over(on_level))
-    return (
-        swept.join(F.broadcast(totals), "part")
-        .withColumn("level", level)
-        .withColumn("near", neighbour)
-        .withColumn("partner", F.when(F.col("near.is_gap") != F.col("is_gap"), F.col("near")))
-        .select("id", "size", "is_gap", F.col("partner.id").alias("partner"), F.col("partner.size").alias("partner_size"))
-    )
-
-
-def _new_gaps(spark: SparkSession, tokens: int, capacity: int, opened: int) -> tuple[DataFrame, int]:
-    """Empty sequences enough for ``tokens`` tokens; their ids continue downwards from -1."""
-    n = -(-tokens // capacity)
-    gaps = spark.range(opened, opened + n).select(
-        (-F.col("id") - 1).alias("id"), F.lit(capacity).cast("long").alias("size"), F.lit(True).alias("is_gap"))
-    return gaps, opened + n
-
-
-def _bundled(lengths: DataFrame, capacity: int) -> DataFrame:
-    """Short pieces with the ``bundle`` each belongs to (its first piece's id), their place ``at`` in it and its size.
-
-    Pieces are numbered within each partition and size, so no group grows with the corpus.
+    Sequences that are filled alike lie side by side and are handled as one
+    group, so the steps depend on the sizes and not on how many pieces there are.
     """
-    short = lengths.where(F.col("size") * SHORT <= capacity).withColumn("part", F.spark_partition_id())
-    most = F.floor(F.lit(capacity // BUNDLE) / F.col("size"))
-    place = F.row_number().over(Window.partitionBy("part", "size").orderBy("id")) - 1
-    together = Window.partitionBy("part", "size", "chunk")
-    return short.withColumn("place", place).withColumn("chunk", F.floor(F.col("place") / most)).select(
-        "id", F.min("id").over(together).alias("bundle"), (F.col("place") % most * F.col("size")).alias("at"), F.sum("size").over(together).alias("bundle_size"))
+    capacity = len(board) - 1
+    gaps, opened, plan = [], 0, []  # gaps: tokens free, first sequence, sequences
+    for size in range(capacity, 0, -1):
+        first, left = 0, board[size]
+        while left:
+            at = bisect_left(gaps, (size,))
+            if at < len(gaps):
+                free, sequence, n = gaps.pop(at)
+            else:
+                free, sequence, n = capacity, opened, -(-left // (capacity // size))
+                opened += n
+            # All sequences of the group that can be filled up, or else one with what is left.
+            together = min(free // size, left)
+            filled = min(n, left // together)
+            plan.append((size, first, filled * together, together, sequence, capacity - free))
+            first, left = first + filled * together, left - filled * together
+            if free > together * size:
+                insort(gaps, (free - together * size, sequence, filled))
+            if n > filled:
+                insort(gaps, (free, sequence + filled, n - filled))
+    return plan
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, item: str = "item", length: str = "length") -> DataFrame:
@@ -97,33 +60,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, item: str = "item",
     unique and whose ``length`` lies between 1 and ``capacity``.  Returns
     ``item``, ``sequence_id`` and ``offset`` for every piece; no pieces give no rows.
     """
-    spark = pieces.sparkSession
-    lengths = pieces.select(F.col(item).alias("id"), F.col(length).cast("long").alias("size"))
-    bundled = stored(_bundled(lengths, capacity))
-    lengths = lengths.where(F.col("size") * SHORT > capacity).unionByName(
-        bundled.where("at = 0").select("id", F.col("bundle_size").alias("size")))
-    placed = [lengths.where(F.col("size") == capacity).select(
-        F.col("id").alias("item"), F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    loose, gaps, opened = lengths.where(F.col("size") < capacity).withColumn("is_gap", F.lit(False)), None, 0
-    while True:
-        left = loose.agg(F.sum("size"), F.min("size")).first()
-        if left[0] is None:
-            break
-        if gaps is None or gaps.where(F.col("size") >= left[1]).isEmpty():
-            fresh, opened = _new_gaps(spark, left[0], capacity, opened)
-            gaps = fresh  # older gaps are smaller than every loose piece
-        board = loose.unionByName(gaps.where(F.col("size") >= left[1]))
-        swept = stored(_sweep(board))
-        taken = F.col("partner").isNotNull()
-        placed.append(swept.where(~F.col("is_gap") & taken).select(
-            F.col("id").alias("item"), F.col("partner").alias("sequence_id"),
-            (F.lit(capacity) - F.col("partner_size")).alias("offset")))
-        loose = swept.where(~F.col("is_gap") & ~taken).select("id", "size", "is_gap")
-        gaps = swept.where("is_gap").select(
-            "id", (F.col("size") - F.coalesce(F.col("partner_size"), F.lit(0))).alias("size"), "is_gap")
-    inside = bundled.select("bundle", "id", "at")
-    return reduce(DataFrame.unionByName, placed).join(inside, F.col("item") == F.col("bundle"), "left").select(
-        F.coalesce("id", "item").alias("item"), "sequence_id", (F.col("offset") + F.coalesce("at", F.lit(0))).alias("offset"))
+    # Numbered within each partition and size, so no group grows with the corpus.
+    own = F.row_number().over(Window.partitionBy("part", "size").orderBy("item")) - 1
+    numbered = stored(pieces.select(F.col(item).alias("item"), F.col(length).cast("long").alias("size"),
+                                    F.spark_partition_id().alias("part")).withColumn("own", own))
+    runs = stored(numbered.groupBy("part", "size").agg(F.count(F.lit(1)).alias("run")))
+    board = [0] * (capacity + 1)
+    for size, n in runs.groupBy("size").agg(F.sum("run")).collect():
+        board[size] = n
+    plan = pieces.sparkSession.createDataFrame(_sweep(board), PLAN)
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = runs.select("part", "size", F.coalesce(F.sum("run").over(earlier), F.lit(0)).alias("before"))
+    ranked = numbered.join(before, ["part", "size"]).select("item", "size", (F.col("before") + F.col("own")).alias("rank"))
+    step = F.col("rank") - F.col("first")
+    return ranked.join(F.broadcast(plan), "size").where((step >= 0) & (step < F.col("n"))).select(
+        "item", (F.col("sequence") + F.floor(step / F.col("together"))).alias("sequence_id"),
+        (F.col("at") + step % F.col("together") * F.col("size")).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:

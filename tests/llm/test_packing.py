@@ -57,6 +57,22 @@ def test_very_short_pieces_take_few_rounds(spark, monkeypatch):
     assert len(sweeps) <= 20
 
 
+def test_packing_takes_as_few_jobs_for_many_sizes_as_for_one(spark):
+    def jobs(sizes, group):
+        pieces = spark.createDataFrame(list(enumerate(sizes)), "item long, length long")
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            rows = packing.pack(pieces, 500).join(pieces, "item").collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(r["item"] for r in rows) == list(range(len(sizes)))
+        assert check_layout(rows, 500) == best_fit_decreasing(sizes, 500)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    many = np.random.default_rng(2).integers(1, 200, 5000).tolist()
+    assert jobs(many, "many sizes") <= jobs([500] * 50, "one size") + 3
+
+
 @needs_vocabulary
 def test_odd_documents_keep_every_token(spark):
     from tokenizers import Tokenizer
