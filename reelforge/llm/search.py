@@ -4,7 +4,10 @@ Every shard indexes the documents of one part of the table.  A query first adds
 up its rare terms, whose postings are short.  Documents lie in blocks, and a
 common term states the most it adds in each block; only blocks whose best sum
 plus these maxima can still reach the k-th best score so far have their common
-terms looked up, for all queries that ask for the block at once.  Scores use
+terms looked up, for all queries that ask for the block at once.  Documents
+with the same very frequent terms lie together, which keeps these maxima low for
+most queries.  Common terms are first added up in single precision; documents that
+can be among the best within its error are then scored exactly.  Scores use
 statistics of the whole corpus and whole numbers, so the best of all shards are
 the exact result, ties included.
 """
@@ -30,10 +33,12 @@ SHARD_CHARS, SHARD_DOCUMENTS = 24_000_000, 20_000
 # Terms in more than this share of a shard's documents are common.
 COMMON_SHARE = 1 / 16
 BLOCK = 64
-# Queries sent to the shards at a time.
-QUERIES = 2_000
+# Documents of a shard are ordered by which of this many most frequent terms they hold.
+ORDER_TERMS = 16
+# Queries sent to the shards at a time, and terms that they may have in all: shards are made ready once for each such block.
+QUERIES, QUERY_TERMS = 8_000, 3_000_000
 # Queries that a shard scores together.
-TOGETHER = 64
+TOGETHER = 256
 WORDS = re.compile(r"[^\W_]+")
 
 SHARD = "doc_ids array<{id}>, lengths array<int>, terms array<long>, sizes array<int>, rows array<int>, counts array<int>"
@@ -91,51 +96,81 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 class Shard:
-    """A shard ready for queries: postings with their saturated term frequencies, common terms as rows of a matrix."""
+    """A shard ready for queries: postings with what they add to a score, common terms as rows of a matrix.
 
-    def __init__(self, row: dict[str, np.ndarray], mean_length: float):
-        self.ids, self.terms, self.sizes, self.rows = row["doc_ids"], row["terms"], row["sizes"], row["rows"]
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        norm = K1 * (1 - B + B * row["lengths"] / max(mean_length, 1e-9))
+    ``idf`` holds the inverse document frequency of each of the shard's terms, 0 for terms that no query has.
+    """
+
+    def __init__(self, row: dict[str, np.ndarray], mean_length: float, idf: np.ndarray):
+        self.idf, self.sizes, rows, lengths = idf, row["sizes"], row["rows"], row["lengths"]
+        ends = np.cumsum(self.sizes, dtype=np.int64)
+        self.starts = ends - self.sizes
+        norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
         counts = row["counts"].astype(np.float64)
-        self.gain = np.rint(counts * (K1 + 1) / (counts + norm[self.rows]) * TF_STEPS)
-        n = len(self.ids)
+        gain = np.rint(counts * (K1 + 1) / (counts + norm[rows]) * TF_STEPS)
+        n = len(lengths)
         common = np.flatnonzero(self.sizes > max(BLOCK, n * COMMON_SHARE))
-        self.common = np.full(len(self.terms), -1)
+        self.common = np.full(len(self.sizes), -1)
         self.common[common] = np.arange(len(common))
-        matrix = np.zeros((len(common), -(-n // BLOCK) * BLOCK))
+        held = np.zeros(n, np.int64)
+        for t in common[np.argsort(-self.sizes[common], kind="stable")][:ORDER_TERMS]:
+            held *= 2
+            held[rows[self.starts[t] : ends[t]]] += 1
+        order = np.lexsort((lengths, held))
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n)
+        self.ids, self.rows = row["doc_ids"][order], place[rows]
+        matrix = np.zeros((len(common), -(-n // BLOCK) * BLOCK), np.float32)
         for i, t in enumerate(common):
-            at = slice(self.starts[t], self.starts[t] + self.sizes[t])
-            matrix[i, self.rows[at]] = self.gain[at]
-        # Blocks of documents, each with its common terms as rows; and the most that each term adds in each block.
-        self.blocks = np.ascontiguousarray(matrix.reshape(len(common), -(-n // BLOCK), BLOCK).swapaxes(0, 1))
-        self.block_max = self.blocks.max(axis=2).T
-
-    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            at = slice(self.starts[t], ends[t])
+            matrix[i, self.rows[at]] = gain[at]
+        # Blocks of documents, each document with its common terms; and the most that each term adds in each block.
+        self.blocks = np.ascontiguousarray(matrix.reshape(len(common), -(-n // BLOCK), BLOCK).transpose(1, 2, 0))
+        self.block_max = np.ascontiguousarray(self.blocks.max(axis=1).T)
+        self.worth = gain * np.repeat(idf, self.sizes)
+        # Relative error of sums over the common terms in single precision, at most.
+        self.error = (len(common) + 4) * 2.0**-23
+
+    def search(self, queries: list[np.ndarray], k: int, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query, rows and scores of documents that can be among its ``k`` best.
 
-        A query is the positions of its terms in this shard and their inverse
-        document frequencies; documents below its ``least`` may be left out.
+        A query is the positions of its terms in this shard; documents below
+        its ``least`` may be left out.
         """
-        n, weights = len(self.ids), np.zeros((len(queries), self.blocks.shape[1]))
-        scores = np.zeros((len(queries), len(self.blocks), BLOCK))
-        for i, (at, idf) in enumerate(queries):
+        blocks, _, terms = self.blocks.shape
+        weights = np.zeros((len(queries), terms), np.float32)
+        rare_scores = np.zeros((len(queries), blocks * BLOCK))
+        for i, at in enumerate(queries):
             common = self.common[at]
-            weights[i, common[common >= 0]] = idf[common >= 0]
-            rare, sizes = at[common < 0], self.sizes[at[common < 0]]
-            ends = np.cumsum(sizes)
-            postings = np.repeat(self.starts[rare] - (ends - sizes), sizes) + np.arange(sizes.sum())
-            scores[i].flat = np.bincount(self.rows[postings], self.gain[postings] * np.repeat(idf[common < 0], sizes), minlength=scores[i].size)
-        flat = scores.reshape(len(queries), -1)
-        if n > k:
-            least = np.maximum(least, np.partition(flat[:, :n], n - k, axis=1)[:, n - k])
-        able = scores.max(axis=2) + weights @ self.block_max >= least[:, None]
+            weights[i, common[common >= 0]] = self.idf[at[common >= 0]]
+            rare = at[common < 0]
+            sizes = self.sizes[rare]
+            postings = np.repeat(self.starts[rare] - (np.cumsum(sizes) - sizes), sizes)
+            postings += np.arange(len(postings))
+            # "clip" spares a copy; all positions are valid.
+            rare_scores[i] = np.bincount(self.rows.take(postings, mode="clip"), self.worth.take(postings, mode="clip"), minlength=blocks * BLOCK)
+        scores = rare_scores.astype(np.float32).reshape(len(queries), blocks, BLOCK)
+        above = 1 + self.error
+
+        def reached(best: np.ndarray) -> np.ndarray:
+            """Scores that k documents reach: the best of k blocks."""
+            return np.maximum(least, np.partition(best, -k, axis=1)[:, -k] / above) if blocks >= k else least
+
+        best = scores.max(axis=2).astype(np.float64)
+        least = reached(best)
+        able = (best + weights @ self.block_max) * above >= least[:, None]
         for b, block in enumerate(self.blocks):
             asking = np.flatnonzero(able[:, b])
-            scores[asking, b] += weights[asking] @ block
-        for own, low in zip(flat, least, strict=True):
-            rows = np.flatnonzero((own >= low) & (own > 0))
-            yield rows, own[rows]
+            if len(asking):
+                scores[asking, b] += weights[asking] @ block.T
+        best = scores.max(axis=2).astype(np.float64)
+        least = reached(best)
+        documents = self.blocks.reshape(blocks * BLOCK, terms)
+        for i, low in enumerate(least):
+            near = np.flatnonzero(able[i] & (best[i] * above >= low))
+            rows = (near[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            rows = rows[(scores[i, near].ravel() * above >= low) & (scores[i, near].ravel() > 0)]
+            yield rows, rare_scores[i, rows] + documents[rows].astype(np.float64) @ weights[i].astype(np.float64)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -174,14 +209,15 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
         known, idf, own_terms = sent.value
         found: list[list[tuple]] = [[] for _ in own_terms]
         for row in _shards(batches):
-            shard = Shard(row, mean_length)
-            _, in_known, in_shard = np.intersect1d(known, shard.terms, assume_unique=True, return_indices=True)
+            _, in_known, in_shard = np.intersect1d(known, row["terms"], assume_unique=True, return_indices=True)
+            own_idf = np.zeros(len(row["terms"]))
+            own_idf[in_shard] = idf[in_known]
+            shard = Shard(row, mean_length, own_idf)
             place = np.full(len(known), -1)
             place[in_known] = in_shard
-            held = [own[place[own] >= 0] for own in own_terms]
             least = np.array([-hits[k - 1][0] if len(hits) >= k else 0.0 for hits in found])
-            hits = (hit for at in range(0, len(held), TOGETHER)
-                    for hit in shard.search([(place[own], idf[own]) for own in held[at : at + TOGETHER]], k, least[at : at + TOGETHER]))
+            hits = (hit for at in range(0, len(own_terms), TOGETHER)
+                    for hit in shard.search([held[held >= 0] for held in (place[own] for own in own_terms[at : at + TOGETHER])], k, least[at : at + TOGETHER]))
             for i, (rows, scores) in enumerate(hits):
                 if len(rows) > k:  # keep all that tie with the k-th
                     keep = scores >= np.partition(scores, -k)[-k]
@@ -199,7 +235,8 @@ def _search_block(index: DataFrame, queries: list[tuple], k: int, documents: int
     arrow_id = to_arrow_type(index.schema["doc_ids"].dataType.elementType)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last()))
     names = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(queries)], f"query int, query_id {id_type}")
-    hits = index.mapInArrow(best, f"query int, doc_id {id_type}, score double").withColumn("rank", rank).where(F.col("rank") <= k)
+    # Each task returns k documents a query: no more tasks than run at once, however many shards there are.
+    hits = index.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(best, f"query int, doc_id {id_type}, score double").withColumn("rank", rank).where(F.col("rank") <= k)
     return hits.join(F.broadcast(names), "query").select("query_id", "rank", "doc_id", "score")
 
 
@@ -223,15 +260,15 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     of its words.  Ties go to the smaller id.  Documents that share no word with
     a query are no results, so queries without words give no row.
 
-    Queries visit the shards in blocks of 2,000, which bounds what the driver
-    holds and sends.
+    Queries visit the shards in blocks of at most 8,000, fewer if they are
+    long, which bounds what the driver holds and sends.
     """
     from functools import reduce
 
     index = stored(build_index(docs))
     documents, words = index.select(F.sum(F.size("lengths")), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    results, block = [], []
+    results, block, terms = [], [], 0
 
     def run() -> None:
         if block and documents:
@@ -240,8 +277,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     for row in _asked(queries).toLocalIterator(prefetchPartitions=True):
         block.append((row["doc_id"], np.array(row["terms"], dtype=np.int64)))
-        if len(block) == QUERIES:
+        terms += len(row["terms"])
+        if len(block) == QUERIES or terms >= QUERY_TERMS:
             run()
+            terms = 0
     run()
     empty = docs.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, doc_id {id_type}, score double")
     return reduce(DataFrame.unionByName, results, empty)

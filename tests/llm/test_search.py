@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from reelforge.llm import search
 from tests.llm.odd_rows import no_documents, odd_documents
 
@@ -44,3 +46,23 @@ def test_odd_documents(spark):
     assert 3 not in asked and 5 not in asked and 6 in asked
     assert search.search(no_documents(spark), docs).collect() == []
     assert search.search(docs, no_documents(spark)).collect() == []
+
+
+def shard_of(texts):
+    """The index row of documents given as lists of term numbers."""
+    terms = sorted({t for text in texts for t in text})
+    rows = [[i for i, text in enumerate(texts) if t in text] for t in terms]
+    return {
+        "doc_ids": np.arange(len(texts)), "lengths": np.array([len(t) for t in texts], np.int32), "terms": np.array(terms),
+        "sizes": np.array([len(r) for r in rows], np.int32), "rows": np.concatenate(rows).astype(np.int32),
+        "counts": np.ones(sum(map(len, rows)), np.int32),
+    }
+
+
+def test_blocks_hold_like_documents():
+    # Two languages by turns: no block that lacks a query's frequent words has to be looked at for them.
+    texts = [[0, 1, 2] if i % 2 else [3, 4, 5] for i in range(20 * search.BLOCK)]
+    shard = search.Shard(shard_of(texts), 3.0, np.ones(6))
+    assert ((shard.block_max[:3].sum(axis=0) > 0) ^ (shard.block_max[3:].sum(axis=0) > 0)).all()
+    (rows, scores), = shard.search([np.array([0, 1])], 10, np.zeros(1))
+    assert sorted(shard.ids[rows]) == [i for i in range(len(texts)) if i % 2] and len(set(scores)) == 1
