@@ -1,6 +1,7 @@
 """Load jobs: replace, create, batched append, resume and reload of the ratings target."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +201,36 @@ def test_failed_replace_keeps_the_old_table(spark, workdir):
     assert sinks.read_target(spark, target).count() == 5
     sinks.replace_table(sinks.read_target(spark, target).where("id < 2"), target)  # may read what it replaces
     assert sinks.read_target(spark, target).count() == 2
+
+
+def test_later_batches_do_not_list_the_whole_table(spark, monkeypatch):
+    """An append by name lists all files of a table, so only the first batch goes by name."""
+    table, places, real_write = f"batches_{uuid.uuid4().hex}", [], sinks.write_counted
+
+    def noted(df, to, *rest):
+        places.append(to.kind)
+        return real_write(df, to, *rest)
+
+    monkeypatch.setattr(sinks, "write_counted", noted)
+    numbers = spark.range(50).select((F.col("id") % 7).alias("value"), F.col("id").alias("position"))
+    try:
+        for times in (1, 2):
+            assert sinks.append_in_batches(numbers, sinks.Target.table(table), "position", 20).rows_written == 50
+            assert sorted(r["value"] for r in spark.table(table).collect()) == sorted([i % 7 for i in range(50)] * times)
+        assert places == ["table", "path", "path"] * 2
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_staged_batches_use_all_cores(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "STAGED_FILE_ROWS", 1)
+    tasks, real_write = [], sinks.write_counted
+
+    def noted(df, *rest):
+        tasks.append(df.rdd.getNumPartitions())
+        return real_write(df, *rest)
+
+    monkeypatch.setattr(sinks, "write_counted", noted)
+    numbers = spark.range(0, 2000, 1, 1).select(F.col("id").alias("value"), F.col("id").alias("position"))
+    sinks.append_in_batches(numbers, sinks.Target.path(f"{workdir}/numbers"), "position", 1000)
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
